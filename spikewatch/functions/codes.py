@@ -37,7 +37,7 @@ def lookup(mapping: dict[str, str], key: Column | str) -> Column:
     """Literal map lookup; a key outside the map gives NULL."""
     k = F.col(key) if isinstance(key, str) else key
     m = F.create_map(*[F.lit(x) for x in chain.from_iterable(mapping.items())])
-    return m.getItem(k)
+    return m[k]
 
 
 def severity(ratio: Column | str) -> Column:
