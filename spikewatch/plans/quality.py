@@ -80,12 +80,12 @@ def snapshot_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SNAPSHOT_DUPLICATE_REPORT_SQL = """
 WITH k AS (
-  SELECT id, timezone('UTC', CAST(ingested_at AS TIMESTAMPTZ)) AS at, count(*) AS n,
+  SELECT id, timezone('UTC', CAST(ingested_at AS TIMESTAMPTZ)) AS stamp, count(*) AS n,
          count(*) FILTER (WHERE current_price IS NULL) AS nulls, count(current_price) AS known,
          count(DISTINCT CASE WHEN isnan(current_price) THEN 'nan' ELSE CAST(current_price AS VARCHAR) END) AS kinds,
          count(*) FILTER (WHERE current_price IS NOT NULL AND NOT isnan(current_price)) AS priced
   FROM market_snapshots GROUP BY 1, 2)
-SELECT CAST(at AS DATE) AS day, sum(n) AS rows, count(*) AS keys,
+SELECT CAST(stamp AS DATE) AS day, sum(n) AS rows, count(*) AS keys,
        count(*) FILTER (WHERE n >= 2) AS repeated_keys,
        count(*) FILTER (WHERE (nulls > 0 AND known > 0) OR kinds > 1) AS conflicting_keys,
        count(*) FILTER (WHERE priced = 0) AS unpriced_keys
@@ -98,11 +98,11 @@ def candle_revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CANDLE_REVISION_AUDIT_SQL = """
-WITH t AS (SELECT *, timezone('UTC', CAST(ingested_at AS TIMESTAMPTZ)) AS at FROM price_candles)
+WITH t AS (SELECT *, timezone('UTC', CAST(ingested_at AS TIMESTAMPTZ)) AS stamp FROM price_candles)
 SELECT symbol, "interval", open_time, count(*) AS fetches,
        count(DISTINCT {'o': open, 'h': high, 'l': low, 'c': close, 'v': volume, 'n': num_trades}) AS versions,
-       min(at) AS first_seen, max(at) AS last_seen,
-       CAST(min(at) AS DATE) <> CAST(max(at) AS DATE) AS day_moved
+       min(stamp) AS first_seen, max(stamp) AS last_seen,
+       CAST(min(stamp) AS DATE) <> CAST(max(stamp) AS DATE) AS day_moved
 FROM t GROUP BY symbol, "interval", open_time"""
 
 
@@ -114,10 +114,10 @@ def macro_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 MACRO_REVISION_HISTORY_SQL = """
 WITH t AS (SELECT series_id, CAST(date AS DATE) AS date,
                   CASE WHEN isnan(value) THEN NULL ELSE value END AS v,
-                  timezone('UTC', CAST(ingested_at AS TIMESTAMPTZ)) AS at FROM macro_observations),
+                  timezone('UTC', CAST(ingested_at AS TIMESTAMPTZ)) AS stamp FROM macro_observations),
 a AS (SELECT series_id, date, count(*) AS deliveries, count(DISTINCT v) AS "values",
-             arg_min(v, at) FILTER (WHERE v IS NOT NULL) AS first_value,
-             max({'at': at, 'v': v}) FILTER (WHERE v IS NOT NULL) AS fin
+             arg_min(v, stamp) FILTER (WHERE v IS NOT NULL) AS first_value,
+             max({'at': stamp, 'v': v}) FILTER (WHERE v IS NOT NULL) AS fin
       FROM t GROUP BY series_id, date)
 SELECT series_id, date, deliveries, "values", first_value, fin.v AS final_value,
        coalesce(first_value <> fin.v, false) AS revised FROM a"""
@@ -136,11 +136,11 @@ def ingest_cadence_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INGEST_CADENCE_REPORT_SQL = """
 WITH r AS (
-  SELECT DISTINCT 'snapshots' AS feed, timezone('UTC', CAST(ingested_at AS TIMESTAMPTZ)) AS at FROM market_snapshots
+  SELECT DISTINCT 'snapshots' AS feed, timezone('UTC', CAST(ingested_at AS TIMESTAMPTZ)) AS stamp FROM market_snapshots
   UNION SELECT DISTINCT 'candles', timezone('UTC', CAST(ingested_at AS TIMESTAMPTZ)) FROM price_candles
   UNION SELECT DISTINCT 'macro', timezone('UTC', CAST(ingested_at AS TIMESTAMPTZ)) FROM macro_observations),
-g AS (SELECT feed, at, (epoch_us(at) - epoch_us(lag(at) OVER (PARTITION BY feed ORDER BY at))) / 1e6 AS gap FROM r)
-SELECT feed, CAST(at AS DATE) AS day, count(*) AS runs, max(gap) AS max_gap_seconds FROM g GROUP BY 1, 2"""
+g AS (SELECT feed, stamp, (epoch_us(stamp) - epoch_us(lag(stamp) OVER (PARTITION BY feed ORDER BY stamp))) / 1e6 AS gap FROM r)
+SELECT feed, CAST(stamp AS DATE) AS day, count(*) AS runs, max(gap) AS max_gap_seconds FROM g GROUP BY 1, 2"""
 
 
 def approx_distinct_coins_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
