@@ -109,6 +109,86 @@ def add_mcap_dominance(df: DataFrame) -> DataFrame:
     )
 
 
+def _rate_struct(t: Column, at: Column, rate: Column) -> Column:
+    return F.when(rate.isNotNull(), F.struct(t.alias("t"), at.alias("at"), rate.alias("r")))
+
+
+def _gain(chg: Column) -> Column:
+    return F.when(chg > 0, chg).otherwise(F.lit(0.0))
+
+
+def _loss(chg: Column) -> Column:
+    return F.when(chg < 0, -chg).otherwise(F.lit(0.0))
+
+
+VOLUME_PARTS = ("_vi", "_vf", "_vn", "_vpos", "_vneg")
+
+
+def _slice_context(base: DataFrame, row_order: list[Column], back: int, R: int) -> DataFrame:
+    """One row per (coin, slice) with everything the slice needs from earlier slices.
+
+    Built from narrow aggregates of the input (combined map-side, so the
+    shuffle carries about one row per coin, slice and map task) and from the
+    last ``R`` rows of each slice (``row_number`` filter, limited map-side
+    too), then carried forward with per-coin windows over this small table.
+    """
+    order_struct = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(row_order)])
+    per_slice = base.groupBy(KEY, "_s").agg(
+        *[_sum0(F.col(c)).alias(f"_t{c}") for c in VOLUME_PARTS],
+        F.count(F.lit(1)).alias("_n"),
+        F.min(F.struct(order_struct.alias("o"), F.col("current_price").alias("p"))).alias("_first"),
+        F.max(F.struct(order_struct.alias("o"), F.col("current_price").alias("p"), F.col("_t").alias("t"))).alias("_last"),
+        F.max(_rate_struct(F.col("_t"), F.col("ingested_at"), F.col("_rate"))).alias("_lastrate"),
+    )
+    newest = Window.partitionBy(KEY, "_s").orderBy(F.col("o").desc())
+    tails = (
+        base.select(KEY, "_s", order_struct.alias("o"), F.col("current_price").alias("p"))
+        .withColumn("_rd", F.row_number().over(newest))
+        .where(F.col("_rd") <= R)
+        .groupBy(KEY, "_s")
+        .agg(F.array_sort(F.collect_list(F.struct("o", "p"))).alias("_tail"))
+    )
+    ctx = per_slice.join(tails, [KEY, "_s"])
+
+    by_slice = Window.partitionBy(KEY).orderBy("_s")
+    prev = F.lag("_last").over(by_slice)
+    ctx = ctx.select(
+        KEY,
+        "_s",
+        "_n",
+        "_first",
+        "_tail",
+        *[F.sum(f"_t{c}").over(by_slice.rangeBetween(-back, -1)).alias(f"_w{c}") for c in VOLUME_PARTS],
+        prev.alias("_prev"),
+        F.max("_lastrate").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)).alias("_raterun"),
+    )
+    # Gain and loss of the slice's first row, against the previous slice's last row.
+    first_chg = F.col("_first.p") - F.col("_prev.p")
+    ctx = ctx.withColumns({"_fg": _gain(first_chg), "_fl": _loss(first_chg)})
+    # Gains and losses between consecutive rows of the tail; the tail's first
+    # element is the slice's first row only when the slice has at most R rows.
+    tail = F.col("_tail")
+    pairs = F.transform(
+        F.sequence(F.lit(2), F.greatest(F.size(tail), F.lit(2))),
+        lambda i: F.struct(
+            _gain(F.element_at(tail, i)["p"] - F.element_at(tail, i - 1)["p"]).alias("g"),
+            _loss(F.element_at(tail, i)["p"] - F.element_at(tail, i - 1)["p"]).alias("l"),
+        ),
+    )
+    pairs = F.when(F.size(tail) >= 2, pairs).otherwise(F.array().cast("array<struct<g:double,l:double>>"))
+    head = F.array(F.struct(F.col("_fg").alias("g"), F.col("_fl").alias("l")))
+    moves = F.when(F.col("_n") <= R, F.concat(head, pairs)).otherwise(pairs)
+    ctx = ctx.withColumn("_moves", moves)
+    # The last R-1 moves before the slice, oldest first.
+    before = F.flatten(F.collect_list("_moves").over(by_slice.rowsBetween(-(R - 1), -1)))
+    ctx = ctx.withColumn("_before", before)
+    ctx = ctx.withColumn(
+        "_before",
+        F.slice("_before", F.greatest(F.size("_before") - (R - 2), F.lit(1)), R - 1),
+    )
+    return ctx.drop("_tail", "_moves", "_first", "_n")
+
+
 def _coin_indicators(
     df: DataFrame,
     order: list[Column],
@@ -122,6 +202,7 @@ def _coin_indicators(
     t = F.unix_seconds("ingested_at")
     vol = F.col("total_volume")
     rate = F.col(rate_col) if rate_col else F.lit(None).cast("double")
+    row_order = [F.col("ingested_at"), *order]
 
     base = df.withColumns(
         {
@@ -136,58 +217,38 @@ def _coin_indicators(
             "_vneg": (vol < 0).cast("long"),
         }
     )
-
-    # ---- per-slice table: totals, first/last rows, latest rate -------------
-    row_order = [F.col("ingested_at"), *order]
-    order_struct = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(row_order)])
-    per_slice = base.groupBy(KEY, "_s").agg(
-        _sum0(F.col("_vi")).alias("_tvi"),
-        _sum0(F.col("_vf")).alias("_tvf"),
-        _sum0(F.col("_vn")).alias("_tvn"),
-        _sum0(F.col("_vpos")).alias("_tvpos"),
-        _sum0(F.col("_vneg")).alias("_tvneg"),
-        F.count(F.lit(1)).alias("_n"),
-        F.min(F.struct(order_struct.alias("o"), F.col("current_price").alias("p"))).alias("_first"),
-        F.max(F.struct(order_struct.alias("o"), F.col("current_price").alias("p"), F.col("_t").alias("t"))).alias("_last"),
-        F.max(
-            F.when(
-                F.col("_rate").isNotNull(),
-                F.struct(F.col("_t").alias("t"), F.col("ingested_at").alias("at"), F.col("_rate").alias("r")),
-            )
-        ).alias("_lastrate"),
-    )
-
-    by_slice = Window.partitionBy(KEY).orderBy("_s")
-    frame_back = by_slice.rangeBetween(-back, -1)
-    carried = per_slice.select(
-        KEY,
-        "_s",
-        "_first",
-        "_n",
-        *[F.sum(c).over(frame_back).alias(f"_w{c}") for c in ("_tvi", "_tvf", "_tvn", "_tvpos", "_tvneg")],
-        F.lag("_last").over(by_slice).alias("_prev"),
-        F.max("_lastrate").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)).alias("_raterun"),
+    ctx = _slice_context(base, row_order, back, R)
+
+    # ---- one pass over the rows: each row plus its replay 30 days later ----
+    # The replay ("ghost") lands in the slice ``back`` slices later, keyed one
+    # second after t + W, and carries only the volume parts.
+    payload = [c for c in base.columns if c not in ("_s",)]
+    real = F.struct(
+        F.col("_s").alias("_s"),
+        F.col("_t").alias("_k"),
+        F.lit(False).alias("_ghost"),
+        F.struct(*[F.col(c) for c in payload]).alias("_row"),
     )
-
-    # ---- 30-day mean: running sums of real rows and of replayed rows --------
-    reals = base.withColumns(
-        {"_k": F.col("_t"), "_ghost": F.lit(False)}
-    )
-    ghosts = base.where(vol.isNotNull()).select(
-        KEY,
+    ghost = F.struct(
         (F.col("_s") + back).alias("_s"),
         (F.col("_t") + W + 1).alias("_k"),
         F.lit(True).alias("_ghost"),
-        F.col("_vi"),
-        F.col("_vf"),
-        F.col("_vn"),
-        F.col("_vpos"),
-        F.col("_vneg"),
+        F.struct(
+            *[F.col(c) if c in VOLUME_PARTS or c == KEY else F.lit(None).cast(base.schema[c].dataType).alias(c) for c in payload]
+        ).alias("_row"),
     )
-    u = reals.unionByName(ghosts, allowMissingColumns=True)
+    twin = F.when(vol.isNotNull(), F.array(real, ghost)).otherwise(F.array(real))
+    u = base.select(F.explode(twin).alias("_u")).select(
+        F.col("_u._row").getField(KEY).alias(KEY),
+        "_u._s",
+        "_u._k",
+        "_u._ghost",
+        *[F.col("_u._row").getField(c).alias(c) for c in payload if c != KEY],
+    )
+
     run = Window.partitionBy(KEY, "_s").orderBy("_k").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     sums = {}
-    for c in ("_vi", "_vf", "_vn", "_vpos", "_vneg"):
+    for c in VOLUME_PARTS:
         sums[f"_a{c}"] = F.coalesce(F.sum(F.when(~F.col("_ghost"), F.col(c))).over(run), F.lit(0))
         sums[f"_b{c}"] = F.coalesce(F.sum(F.when(F.col("_ghost"), F.col(c))).over(run), F.lit(0))
     u = u.withColumns(sums).where(~F.col("_ghost")).drop("_ghost", "_k")
@@ -202,75 +263,29 @@ def _coin_indicators(
         }
     )
     chg = F.col("current_price") - F.col("_lp")
-    local = local.withColumns(
-        {
-            "_g": F.when(chg > 0, chg).otherwise(F.lit(0.0)),
-            "_l": F.when(chg < 0, -chg).otherwise(F.lit(0.0)),
-        }
-    )
+    local = local.withColumns({"_g": _gain(chg), "_l": _loss(chg)})
     rsi_frame = in_slice.rowsBetween(-(R - 1), 0)
     local = local.withColumns(
         {
             "_sg": F.sum("_g").over(rsi_frame),
             "_sl": F.sum("_l").over(rsi_frame),
-            "_ratelocal": F.max(
-                F.when(
-                    F.col("_rate").isNotNull(),
-                    F.struct(F.col("_t").alias("t"), F.col("ingested_at").alias("at"), F.col("_rate").alias("r")),
-                )
-            ).over(Window.partitionBy(KEY, "_s").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)),
+            "_ratelocal": F.max(_rate_struct(F.col("_t"), F.col("ingested_at"), F.col("_rate"))).over(
+                Window.partitionBy(KEY, "_s").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+            ),
         }
     )
 
-    # ---- tails: last R-1 gains and losses of each slice, first row fixed -----
-    n_in_slice = F.count(F.lit(1)).over(Window.partitionBy(KEY, "_s"))
-    tails = (
-        local.select(KEY, "_s", "_rn", "_g", "_l", n_in_slice.alias("_cnt"))
-        .where(F.col("_rn") > F.col("_cnt") - (R - 1))
-        .groupBy(KEY, "_s")
-        .agg(F.array_sort(F.collect_list(F.struct("_rn", "_g", "_l"))).alias("_tail"))
-    )
-    first_chg = F.col("_first.p") - F.col("_prev.p")
-    fixed_g = F.when(first_chg > 0, first_chg).otherwise(F.lit(0.0))
-    fixed_l = F.when(first_chg < 0, -first_chg).otherwise(F.lit(0.0))
-    slice_ctx = carried.join(tails, [KEY, "_s"], "left").withColumns(
-        {
-            "_fg": fixed_g,
-            "_fl": fixed_l,
-        }
-    )
-    slice_ctx = slice_ctx.withColumn(
-        "_tail",
-        F.transform(
-            F.coalesce(F.col("_tail"), F.array().cast("array<struct<_rn:int,_g:double,_l:double>>")),
-            lambda e: F.when(
-                e["_rn"] == 1,
-                F.struct(e["_rn"].alias("_rn"), F.col("_fg").alias("_g"), F.col("_fl").alias("_l")),
-            ).otherwise(e),
-        ),
-    )
-    before = F.flatten(F.collect_list("_tail").over(by_slice.rowsBetween(-(R - 1), -1)))
-    slice_ctx = slice_ctx.withColumn("_before", before).withColumn(
-        "_before",
-        F.slice(
-            F.col("_before"),
-            F.greatest(F.size("_before") - (R - 2), F.lit(1)),
-            R - 1,
-        ),
-    ).drop("_tail", "_first", "_n")
-
-    # ---- join the per-slice context back and finish row-local ---------------
-    j = local.join(slice_ctx, [KEY, "_s"], "left")
-
-    # 30-day mean.
-    tot_i = F.col("_a_vi") + F.coalesce(F.col("_w_tvi"), F.lit(0)) - F.col("_b_vi")
-    tot_f = F.col("_a_vf") + F.coalesce(F.col("_w_tvf"), F.lit(0.0)) - F.col("_b_vf")
-    tot_n = F.col("_a_vn") + F.coalesce(F.col("_w_tvn"), F.lit(0)) - F.col("_b_vn")
-    tot_pos = F.col("_a_vpos") + F.coalesce(F.col("_w_tvpos"), F.lit(0)) - F.col("_b_vpos")
-    tot_neg = F.col("_a_vneg") + F.coalesce(F.col("_w_tvneg"), F.lit(0)) - F.col("_b_vneg")
-    total = tot_i.cast("double") + tot_f
-    mean = F.try_divide(total, tot_n.cast("double"))
-    positive = F.when(tot_neg == 0, tot_pos > 0).otherwise(total > 0)
+    # ---- join the per-slice context and finish row-local ---------------------
+    j = local.join(ctx, [KEY, "_s"], "left")
+
+    def total(c: str, zero) -> Column:
+        return F.col(f"_a{c}") + F.coalesce(F.col(f"_w{c}"), F.lit(zero)) - F.col(f"_b{c}")
+
+    tot_i, tot_f, tot_n = total("_vi", 0), total("_vf", 0.0), total("_vn", 0)
+    tot_pos, tot_neg = total("_vpos", 0), total("_vneg", 0)
+    summed = tot_i.cast("double") + tot_f
+    mean = F.try_divide(summed, tot_n.cast("double"))
+    positive = F.when(tot_neg == 0, tot_pos > 0).otherwise(summed > 0)
     ratio = F.when(vol.isNotNull() & (tot_n > 0) & positive, vol / mean)
 
     # Previous row: inside the slice, else the last row of the previous slice.
@@ -282,16 +297,17 @@ def _coin_indicators(
         (F.col("current_price") - prev_p) / prev_p * 100.0 / minutes,
     )
 
-    # RSI: in-slice frame + first-row fix + rows carried from earlier slices.
+    # RSI: in-slice frame + first-row fix + moves carried from earlier slices.
     need = F.greatest(F.lit(R) - F.col("_rn"), F.lit(0))
     avail = F.size("_before")
     take = F.least(need, avail)
     spill = F.slice("_before", avail - take + 1, take)
-    spill_g = F.aggregate(spill, F.lit(0.0), lambda acc, e: acc + e["_g"])
-    spill_l = F.aggregate(spill, F.lit(0.0), lambda acc, e: acc + e["_l"])
+    spill_g = F.aggregate(spill, F.lit(0.0), lambda acc, e: acc + e["g"])
+    spill_l = F.aggregate(spill, F.lit(0.0), lambda acc, e: acc + e["l"])
     has_first = F.col("_rn") <= R
-    sg = F.col("_sg") + F.when(has_first, F.col("_fg")).otherwise(F.lit(0.0)) + F.when(take > 0, spill_g).otherwise(F.lit(0.0))
-    sl = F.col("_sl") + F.when(has_first, F.col("_fl")).otherwise(F.lit(0.0)) + F.when(take > 0, spill_l).otherwise(F.lit(0.0))
+    zero = F.lit(0.0)
+    sg = F.col("_sg") + F.when(has_first, F.col("_fg")).otherwise(zero) + F.when(take > 0, spill_g).otherwise(zero)
+    sl = F.col("_sl") + F.when(has_first, F.col("_fl")).otherwise(zero) + F.when(take > 0, spill_l).otherwise(zero)
     cnt = F.least(F.col("_rn"), F.lit(R)) + take
     g_mean = sg / cnt
     l_mean = sl / cnt
@@ -300,9 +316,7 @@ def _coin_indicators(
     # Rate carry: latest earlier rate, at most RW seconds old.
     prev_rate = F.greatest(F.col("_ratelocal"), F.col("_raterun"))
     delta = F.when(
-        F.col("_rate").isNotNull()
-        & prev_rate.isNotNull()
-        & (prev_rate["t"] >= F.col("_t") - RW),
+        F.col("_rate").isNotNull() & prev_rate.isNotNull() & (prev_rate["t"] >= F.col("_t") - RW),
         F.col("_rate") - prev_rate["r"],
     )
 

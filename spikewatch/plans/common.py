@@ -5,12 +5,14 @@ Everything here is lazy; nothing is computed until a caller runs an action.
 
 from __future__ import annotations
 
+import os
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikewatch import schemas
+from spikewatch import schemas, session
 from spikewatch.operators import conform, enrich, indicators
 from spikewatch.sources import tables
 
@@ -19,6 +21,21 @@ from spikewatch.sources import tables
 DEFAULT_AS_OF = datetime(2026, 3, 2, tzinfo=timezone.utc)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    The indicators read their input several times (row pass, per-slice
+    context, per-slice tails); reading a written copy avoids repeating the
+    cleaning shuffle for each read, and the lineage ends at the written files,
+    so a lost executor never recomputes the cleaning.  The jobs get the same
+    effect by writing the enriched table before computing features from it.
+    """
+    spark = df.sparkSession
+    path = os.path.join(session.checkpoint_dir(spark), "spikewatch-stages", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.clean_snapshots(tables.raw_snapshots(spark, data_dir))
 
@@ -63,7 +80,7 @@ def joined_grain_features(enriched: DataFrame) -> DataFrame:
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows as the rebuild job computes them (joined grain)."""
-    return joined_grain_features(enriched_rows(spark, data_dir))
+    return joined_grain_features(materialize(enriched_rows(spark, data_dir)))
 
 
 SNAPSHOT_FEATURE_COLUMNS = (
@@ -75,7 +92,7 @@ SNAPSHOT_FEATURE_COLUMNS = (
 
 def snapshot_features_from(snapshots: DataFrame, wide: DataFrame) -> DataFrame:
     """One row per clean snapshot with its exact-date macro values and indicators."""
-    with_macro = enrich.attach_macro(snapshots, wide)
+    with_macro = materialize(enrich.attach_macro(snapshots, wide))
     return indicators.add_indicators(with_macro).select(*SNAPSHOT_FEATURE_COLUMNS)
 
 
@@ -85,7 +102,7 @@ def snapshot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean snapshots with the indicators that need no macro data."""
-    return indicators.add_indicators(clean_snapshots(spark, data_dir), rate_col=None)
+    return indicators.add_indicators(materialize(clean_snapshots(spark, data_dir)), rate_col=None)
 
 
 def snapshot_grain_features_from(snap_features: DataFrame, candles: DataFrame) -> DataFrame:
