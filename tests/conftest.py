@@ -47,3 +47,13 @@ def spark():
         s.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield s
     s.stop()
+
+
+def run_folder(spark, name: str) -> str:
+    """A fresh, never-used folder under the session's checkpoint folder."""
+    import uuid
+
+    base = spark.sparkContext.getCheckpointDir()
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
