@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch.functions.codes import AMBER_RATIO, severity
-from spikewatch.operators import monitor
+from spikewatch.operators import anomaly, monitor
 from spikewatch.plans import common
 from spikewatch.plans.oracle_sql import (
     SNAPSHOT_FEATURES_CTE,
@@ -17,6 +17,10 @@ from spikewatch.plans.oracle_sql import (
 )
 
 
+# Snapshots of the last two weeks before ``as_of`` are scored, not trained on.
+ANOMALY_HOLDOUT = timedelta(days=14)
+
+
 def _one(spark: SparkSession, data_dir: str, col: str, with_macro: bool = False) -> DataFrame:
     df = common.snapshot_features(spark, data_dir) if with_macro else common.snapshot_indicators(spark, data_dir)
     return df.select("coin_id", "ingested_at", col)
@@ -129,3 +133,20 @@ FROM snapshot_ind
 WHERE vol_spike_ratio > {AMBER_RATIO} AND {window("7 DAY")}
 ORDER BY ingested_at DESC, vol_spike_ratio DESC, coin_id ASC
 LIMIT 100"""
+
+
+def volume_anomaly_scores(
+    spark: SparkSession, data_dir: str, as_of: datetime = common.DEFAULT_AS_OF
+) -> DataFrame:
+    """Learned anomaly score of every snapshot.
+
+    The per-coin model is fitted on the snapshots stamped more than two weeks
+    before ``as_of`` and applied to every snapshot, so the last two weeks are
+    scored out of sample.
+    """
+    # Written once: the model is fitted on these rows and then scores them.
+    rows = common.materialize(
+        anomaly.feature_rows(common.snapshot_indicators(spark, data_dir), common.clean_candles(spark, data_dir))
+    )
+    per_coin, pooled = anomaly.fit(rows, monitor.utc(as_of) - ANOMALY_HOLDOUT)
+    return anomaly.score(rows, per_coin, pooled)
