@@ -1,6 +1,6 @@
 """Dashboard datasets and alert feeds, evaluated as of a moment.
 
-The four reference panels (price tracker, spike heatmap, dominance trend,
+The four dashboard panels (price tracker, spike heatmap, dominance trend,
 spike alert table) read the joined-grain feature rows, where a snapshot is
 repeated once per hourly candle of its day.  The ``*_snapshot_grain`` and
 ``*_latest`` variants and the alert feeds read the snapshot-grain serving rows.

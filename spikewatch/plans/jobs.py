@@ -279,7 +279,7 @@ def refresh_into(spark: SparkSession, snapshots: DataFrame, candles: DataFrame,
     return rebuild_features_into(spark, enriched, lake)
 
 
-def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def read_raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
         tables.raw_snapshots(spark, data_dir),
         tables.raw_candles(spark, data_dir),
@@ -289,7 +289,7 @@ def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Data
 
 def rebuild_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the enriched table from all raw rows (in a fresh lake) and return it."""
-    return rebuild_enriched_into(spark, *_raw(spark, data_dir), fresh_lake(spark, "enriched"))
+    return rebuild_enriched_into(spark, *read_raw(spark, data_dir), fresh_lake(spark, "enriched"))
 
 
 def rebuild_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,7 +311,7 @@ def rebuild_features_snapshot_grain(spark: SparkSession, data_dir: str) -> DataF
 
 def refresh_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transform entry point: enriched, then features from it, in one run."""
-    return refresh_into(spark, *_raw(spark, data_dir), fresh_lake(spark, "refresh"))
+    return refresh_into(spark, *read_raw(spark, data_dir), fresh_lake(spark, "refresh"))
 
 
 # --------------------------------------------------------------- incremental

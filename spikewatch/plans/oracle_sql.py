@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries, used by the tests as an independent check.
+"""Independent SQL statements (DuckDB dialect) stating what each query returns; the tests compare.
 
 Each statement reads the raw tables registered as views under their own names
 (``market_snapshots``, ``price_candles``, ``macro_observations``) and states the
