@@ -78,6 +78,16 @@ def joined_grain_features(enriched: DataFrame) -> DataFrame:
     return indicators.add_indicators(enriched, order=[F.col("open_time")]).select(*schemas.FEATURE_COLUMNS)
 
 
+def enriched_with_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched rows with their batch dominance share only.
+
+    Feature rows are the enriched rows plus indicator columns, one to one, so
+    a query that reads no indicator other than the dominance share gets the
+    same rows without the per-coin indicator work.
+    """
+    return indicators.add_mcap_dominance(enriched_rows(spark, data_dir))
+
+
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows as the rebuild job computes them (joined grain)."""
     return joined_grain_features(materialize(enriched_rows(spark, data_dir)))

@@ -25,8 +25,11 @@ AS_OF = common.DEFAULT_AS_OF
 
 
 def price_history(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Price tracker: every feature row of the last 24 hours, oldest first."""
-    return monitor.price_history(common.feature_rows(spark, data_dir), as_of)
+    """Price tracker: every feature row of the last 24 hours, oldest first.
+
+    Reads no indicator, so it reads the enriched rows the features are built on.
+    """
+    return monitor.price_history(common.enriched_rows(spark, data_dir), as_of)
 
 
 PRICE_HISTORY_SQL = f"""
@@ -70,7 +73,7 @@ SPIKE_HEATMAP_LATEST_SQL = _heatmap_sql(
 
 def dominance_trend(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Hourly mean dominance of bitcoin and ethereum over 7 days (joined-grain rows)."""
-    return monitor.dominance_trend(common.feature_rows(spark, data_dir), as_of)
+    return monitor.dominance_trend(common.enriched_with_dominance(spark, data_dir), as_of)
 
 
 def dominance_trend_snapshot_grain(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -373,3 +373,145 @@ SELECT f.coin_id, f.symbol, f.current_price, f.market_cap, f.total_volume, f.pri
        f.vol_spike_ratio, f.price_velocity, f.rsi_14, f.macro_delta_rate, f.mcap_dominance_pct
 FROM snapshot_features f
 LEFT JOIN clean_candles c ON c.coin_id = f.coin_id AND c.ingestion_date = f.ingestion_date"""
+
+
+# ------------------------------------------------- SQL statements of the decoders
+# Validity is restated with DuckDB's JSON functions; ranks follow the reason
+# order invalid_json(1), unknown_series(2), wrong_shape(3), bad_element(4),
+# bad_number(5); 99 means valid.
+
+_NUMBER_KINDS = "('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')"
+_DECIMAL_TEXT = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_REASON_NAMES = """CASE rk WHEN 1 THEN 'invalid_json' WHEN 2 THEN 'unknown_series' WHEN 3 THEN 'wrong_shape'
+                   WHEN 4 THEN 'bad_element' WHEN 5 THEN 'bad_number' END"""
+
+
+def _market_numbers_ok() -> str:
+    return " AND ".join(
+        f"coalesce(json_type(e, '$.{f}') IN {_NUMBER_KINDS} OR json_type(e, '$.{f}') = 'NULL', true)"
+        for f in schemas.SNAPSHOT_PAYLOAD_NUMERICS
+    )
+
+
+MARKET_RANKS_CTE = f"""
+mp AS (SELECT response_id, landed_at, payload, json_valid(payload) AS ok FROM market_pages),
+me AS (SELECT mp.response_id, mp.landed_at, g.pos, json_extract(mp.payload, '$[' || g.pos || ']') AS e
+       FROM mp, LATERAL (SELECT unnest(range(CAST(json_array_length(mp.payload) AS BIGINT))) AS pos) g
+       WHERE mp.ok AND json_type(mp.payload) = 'ARRAY'),
+mer AS (SELECT response_id, pos, e,
+          CASE WHEN json_type(e) <> 'OBJECT' OR coalesce(json_type(e, '$.id') <> 'VARCHAR', true)
+                    OR json_extract_string(e, '$.id') = '' THEN 4
+               WHEN NOT ({_market_numbers_ok()}) THEN 5 ELSE 99 END AS rk
+        FROM me),
+mr AS (SELECT mp.response_id, mp.landed_at,
+         CASE WHEN NOT mp.ok THEN 1 WHEN json_type(mp.payload) <> 'ARRAY' THEN 3
+              ELSE coalesce((SELECT min(rk) FROM mer WHERE mer.response_id = mp.response_id), 99) END AS rk
+       FROM mp)"""
+
+_SNAPSHOT_FIELDS = ", ".join(
+    [f"json_extract_string(e, '$.{f}') AS {f}" for f in schemas.SNAPSHOT_PAYLOAD_TEXT]
+    + [f"CAST(json_extract(e, '$.{f}') AS DOUBLE) AS {f}" for f in schemas.SNAPSHOT_PAYLOAD_NUMERICS]
+    + [
+        """json_transform(json_extract(e, '$.roi'), '{"times":"DOUBLE","currency":"VARCHAR","percentage":"DOUBLE"}') AS roi""",
+        "json_extract_string(e, '$.last_updated') AS last_updated",
+    ]
+)
+
+DECODE_SNAPSHOTS_SQL = f"""
+WITH {MARKET_RANKS_CTE}
+SELECT mer.response_id, CAST(mer.pos AS INTEGER) AS position, {_SNAPSHOT_FIELDS}
+FROM mer JOIN mr USING (response_id) WHERE mr.rk = 99"""
+
+INGEST_MARKET_PAGES_SQL = f"""
+WITH {MARKET_RANKS_CTE}
+SELECT mer.response_id, {_SNAPSHOT_FIELDS},
+       timezone('UTC', mr.landed_at) AS ingested_at, CAST(timezone('UTC', mr.landed_at) AS DATE) AS ingestion_date
+FROM mer JOIN mr USING (response_id) WHERE mr.rk = 99"""
+
+
+def _slot_is_integral(i: int) -> str:
+    return f"coalesce(json_type(e, '$[{i}]') IN ('UBIGINT', 'BIGINT', 'HUGEINT'), false)"
+
+
+def _slot_is_decimal(i: int) -> str:
+    return (
+        f"coalesce(json_type(e, '$[{i}]') IN {_NUMBER_KINDS} OR (json_type(e, '$[{i}]') = 'VARCHAR' "
+        f"AND regexp_full_match(json_extract_string(e, '$[{i}]'), '{_DECIMAL_TEXT}')), false)"
+    )
+
+
+CANDLE_RANKS_CTE = f"""
+cp AS (SELECT response_id, landed_at, symbol, "interval", payload, json_valid(payload) AS ok FROM candle_responses),
+ce AS (SELECT cp.response_id, g.pos, json_extract(cp.payload, '$[' || g.pos || ']') AS e
+       FROM cp, LATERAL (SELECT unnest(range(CAST(json_array_length(cp.payload) AS BIGINT))) AS pos) g
+       WHERE cp.ok AND json_type(cp.payload) = 'ARRAY'),
+cer AS (SELECT response_id, pos, e,
+          CASE WHEN json_type(e) <> 'ARRAY' OR json_array_length(e) < 9 THEN 4
+               WHEN NOT ({' AND '.join([_slot_is_integral(i) for i in (0, 6, 8)] + [_slot_is_decimal(i) for i in (1, 2, 3, 4, 5, 7)])}) THEN 5
+               ELSE 99 END AS rk
+        FROM ce),
+cr AS (SELECT cp.response_id, cp.landed_at, cp.symbol, cp."interval",
+         CASE WHEN NOT cp.ok THEN 1 WHEN json_type(cp.payload) <> 'ARRAY' THEN 3
+              ELSE coalesce((SELECT min(rk) FROM cer WHERE cer.response_id = cp.response_id), 99) END AS rk
+       FROM cp)"""
+
+_CANDLE_FIELDS = """CAST(json_extract(e, '$[0]') AS BIGINT) AS open_time,
+       CAST(json_extract_string(e, '$[1]') AS DOUBLE) AS open, CAST(json_extract_string(e, '$[2]') AS DOUBLE) AS high,
+       CAST(json_extract_string(e, '$[3]') AS DOUBLE) AS low, CAST(json_extract_string(e, '$[4]') AS DOUBLE) AS close,
+       CAST(json_extract_string(e, '$[5]') AS DOUBLE) AS volume, CAST(json_extract(e, '$[6]') AS BIGINT) AS close_time,
+       CAST(json_extract_string(e, '$[7]') AS DOUBLE) AS quote_asset_volume, CAST(json_extract(e, '$[8]') AS BIGINT) AS num_trades"""
+
+DECODE_CANDLES_SQL = f"""
+WITH {CANDLE_RANKS_CTE}
+SELECT cer.response_id, CAST(cer.pos AS INTEGER) AS position, cr.symbol, cr."interval", {_CANDLE_FIELDS}
+FROM cer JOIN cr USING (response_id) WHERE cr.rk = 99"""
+
+INGEST_CANDLE_RESPONSES_SQL = f"""
+WITH {CANDLE_RANKS_CTE}
+SELECT cer.response_id, cr.symbol, cr."interval", {_CANDLE_FIELDS},
+       timezone('UTC', cr.landed_at) AS ingested_at, CAST(timezone('UTC', cr.landed_at) AS DATE) AS ingestion_date
+FROM cer JOIN cr USING (response_id) WHERE cr.rk = 99"""
+
+MACRO_RANKS_CTE = f"""
+xp AS (SELECT response_id, landed_at, series_id, payload, json_valid(payload) AS ok FROM macro_responses),
+xe AS (SELECT xp.response_id, g.pos, json_extract(xp.payload, '$.observations[' || g.pos || ']') AS e
+       FROM xp, LATERAL (SELECT unnest(range(CAST(json_array_length(xp.payload, '$.observations') AS BIGINT))) AS pos) g
+       WHERE xp.ok AND json_type(xp.payload, '$.observations') = 'ARRAY'),
+xer AS (SELECT response_id, pos, e,
+          CASE WHEN json_type(e) <> 'OBJECT' OR coalesce(json_type(e, '$.date') <> 'VARCHAR', true)
+                    OR NOT regexp_full_match(json_extract_string(e, '$.date'), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                    OR TRY_CAST(json_extract_string(e, '$.date') AS DATE) IS NULL
+                    OR coalesce(json_type(e, '$.value') = 'NULL', true) THEN 4
+               WHEN NOT coalesce(json_type(e, '$.value') = 'VARCHAR' AND (json_extract_string(e, '$.value') = '.'
+                    OR regexp_full_match(json_extract_string(e, '$.value'), '{_DECIMAL_TEXT}')), false) THEN 5
+               ELSE 99 END AS rk
+        FROM xe),
+xr AS (SELECT xp.response_id, xp.landed_at, xp.series_id,
+         CASE WHEN NOT xp.ok THEN 1 WHEN xp.series_id NOT IN ('FEDFUNDS', 'CPIAUCSL', 'DGS10') THEN 2
+              WHEN json_type(xp.payload) <> 'OBJECT' OR coalesce(json_type(xp.payload, '$.observations') <> 'ARRAY', true) THEN 3
+              ELSE coalesce((SELECT min(rk) FROM xer WHERE xer.response_id = xp.response_id), 99) END AS rk
+       FROM xp)"""
+
+_MACRO_FIELDS = """xr.series_id,
+       CASE xr.series_id WHEN 'FEDFUNDS' THEN 'fed_funds_rate' WHEN 'CPIAUCSL' THEN 'cpi' WHEN 'DGS10' THEN 'treasury_10y' END AS indicator,
+       CAST(json_extract_string(e, '$.date') AS DATE) AS date,
+       CASE WHEN json_extract_string(e, '$.value') = '.' THEN NULL ELSE CAST(json_extract_string(e, '$.value') AS DOUBLE) END AS value"""
+
+DECODE_MACRO_SQL = f"""
+WITH {MACRO_RANKS_CTE}
+SELECT xer.response_id, CAST(xer.pos AS INTEGER) AS position, {_MACRO_FIELDS}
+FROM xer JOIN xr USING (response_id) WHERE xr.rk = 99"""
+
+INGEST_MACRO_RESPONSES_SQL = f"""
+WITH {MACRO_RANKS_CTE}
+SELECT xer.response_id, {_MACRO_FIELDS},
+       timezone('UTC', xr.landed_at) AS ingested_at, CAST(timezone('UTC', xr.landed_at) AS DATE) AS ingestion_date
+FROM xer JOIN xr USING (response_id) WHERE xr.rk = 99"""
+
+QUARANTINE_BAD_PAYLOADS_SQL = f"""
+WITH {MARKET_RANKS_CTE}, {CANDLE_RANKS_CTE}, {MACRO_RANKS_CTE}
+SELECT 'market_pages' AS source, response_id, timezone('UTC', landed_at) AS landed_at, {_REASON_NAMES} AS reason FROM mr WHERE rk < 99
+UNION ALL
+SELECT 'candle_responses', response_id, timezone('UTC', landed_at), {_REASON_NAMES} FROM cr WHERE rk < 99
+UNION ALL
+SELECT 'macro_responses', response_id, timezone('UTC', landed_at), {_REASON_NAMES} FROM xr WHERE rk < 99"""

@@ -19,7 +19,8 @@ def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             "candles": tables.raw_candles(spark, data_dir),
             "macro": tables.raw_macro(spark, data_dir),
             "enriched": common.enriched_rows(spark, data_dir),
-            "features": common.feature_rows(spark, data_dir),
+            # Feature rows are the enriched rows one to one.
+            "features": common.enriched_with_dominance(spark, data_dir),
         }
     )
 
@@ -62,7 +63,7 @@ SELECT 'rsi_out_of_range' AS "check", CAST(n AS DOUBLE) AS observed, n = 0 AS pa
 
 def check_share_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dominance shares of every ingest batch add up to 100 percent."""
-    return q.share_totals_check(common.feature_rows(spark, data_dir))
+    return q.share_totals_check(common.enriched_with_dominance(spark, data_dir))
 
 
 CHECK_SHARE_TOTALS_SQL = f"""

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("market_snapshots", "price_candles", "macro_observations")
+TABLES = ("market_snapshots", "price_candles", "macro_observations", "market_pages", "candle_responses", "macro_responses")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:
