@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spikewatch.functions.codes import PAIR_TO_COIN, lookup
 from spikewatch.functions.stamps import nan_to_null, parse_day, parse_instant
@@ -34,6 +37,26 @@ def keep_one_per_key(df: DataFrame, keys: Sequence[str], prefer: Sequence[Column
     ).select(*df.columns)
 
 
+def widen_numerics(df: DataFrame) -> DataFrame:
+    """Cast every top-level numeric column to double and leave the others as they are.
+
+    Keeps a batch of whole numbers from giving a column an integer type that a
+    later batch with fractions would contradict.  Integers up to 2**53 widen
+    exactly.
+    """
+    return df.select(
+        *[
+            F.col(f.name).cast("double").alias(f.name) if isinstance(f.dataType, T.NumericType) else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Concatenate per-request batches by column name, keeping every row (duplicates too)."""
+    return reduce(DataFrame.unionByName, batches)
+
+
 def typed_snapshots(raw: DataFrame) -> DataFrame:
     """Raw snapshots with ``ingested_at`` as an instant and ``ingestion_date`` as a date.
 

@@ -134,3 +134,12 @@ def test_attach_candles_multiplies_rows(spark):
     assert sorted((r.coin_id, r.open_time) for r in out) == [
         ("bitcoin", 0), ("bitcoin", 3_600_000), ("bitcoin", 7_200_000), ("solana", None)
     ]
+
+
+def test_widen_numerics_and_union(spark):
+    a = spark.createDataFrame([(1, 2**40, "x", 1.5)], "i int, l long, s string, d double")
+    w = conform.widen_numerics(a)
+    assert [f.dataType.simpleString() for f in w.schema.fields] == ["double", "double", "string", "double"]
+    assert w.first().l == float(2**40)
+    u = conform.union_batches(w, w, w.select("s", "d", "i", "l"))
+    assert u.count() == 3 and u.columns == w.columns
