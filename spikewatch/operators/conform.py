@@ -9,7 +9,6 @@ a key repeated millions of times costs one row per map task downstream.
 from __future__ import annotations
 
 from collections.abc import Sequence
-
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame

@@ -11,11 +11,12 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spikewatch import schemas, session
 from spikewatch.functions.stamps import utc_date
+from spikewatch.operators import indicators
 from spikewatch.plans import common
 from spikewatch.plans.oracle_sql import CLEAN_CANDLES_CTE, FEATURES_CTE, SNAPSHOT_FEATURES_CTE
 from spikewatch.sources import payloads, sinks, tables
@@ -317,24 +318,30 @@ def refresh_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- incremental
 
 
-def _fingerprints(df: DataFrame) -> DataFrame:
-    """Per day partition: row count and an order-independent hash of its rows."""
-    h = F.xxhash64(*[F.col(c) for c in df.columns if c != sinks.PARTITION])
-    return df.groupBy(sinks.PARTITION).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(h.cast("decimal(38,0)")).alias("_h")
-    )
+def _row_hash(df: DataFrame, skip: tuple[str, ...] = ()) -> Column:
+    return F.xxhash64(*[F.col(c) for c in df.columns if c not in skip]).cast("decimal(38,0)")
 
 
-def changed_partitions(new: DataFrame, old: DataFrame | None) -> DataFrame:
-    """Days whose rows differ between ``new`` and ``old`` (one row per day, small)."""
-    fn = _fingerprints(new)
+def _fingerprints(df: DataFrame, keys: tuple[str, ...] = (sinks.PARTITION,)) -> DataFrame:
+    """Per key (a day by default): row count and an order-independent hash of its rows."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.sum(_row_hash(df)).alias("_h"))
+
+
+def _differing(new: DataFrame, old: DataFrame | None, keys: tuple[str, ...]) -> DataFrame:
+    """Keys whose rows differ between ``new`` and ``old`` (present in ``new``)."""
+    fn = _fingerprints(new, keys)
     if old is None:
-        return fn.select(sinks.PARTITION)
-    fo = _fingerprints(old).withColumnsRenamed({"_n": "_on", "_h": "_oh"})
-    j = fn.join(fo, sinks.PARTITION, "left")
+        return fn.select(*keys)
+    fo = _fingerprints(old, keys).withColumnsRenamed({"_n": "_on", "_h": "_oh"})
+    j = fn.join(fo, list(keys), "left")
     return j.where(
         F.col("_on").isNull() | (F.col("_n") != F.col("_on")) | (F.col("_h") != F.col("_oh"))
-    ).select(sinks.PARTITION)
+    ).select(*keys)
+
+
+def changed_partitions(new: DataFrame, old: DataFrame | None) -> DataFrame:
+    """Days whose rows differ between ``new`` and ``old`` (one row per day, small)."""
+    return _differing(new, old, (sinks.PARTITION,))
 
 
 def _write_changed(spark: SparkSession, new: DataFrame, path: str) -> None:
@@ -344,21 +351,76 @@ def _write_changed(spark: SparkSession, new: DataFrame, path: str) -> None:
     sinks.replace_partitions(new.join(F.broadcast(days), sinks.PARTITION, "left_semi"), path)
 
 
+# Days of history a row's indicators can reach back (30-day mean, plus one
+# day of slack for the day boundary), and rows (RSI frame and previous row).
+REACH_DAYS = 31
+REACH_ROWS = 14
+
+
+def _affected_features(spark: SparkSession, enriched: DataFrame, starts: DataFrame, old_features: DataFrame) -> DataFrame:
+    """Feature rows of every day from the earliest changed day on.
+
+    ``starts`` holds, per coin, the first day whose enriched rows changed.
+    Those coins' indicators are recomputed from that day on, over the history
+    their rows can reach; other coins keep their stored values.  Dominance is
+    recomputed for every rewritten day, since a batch spans coins.
+    """
+    day = F.col(sinks.PARTITION)
+    first_day = starts.agg(F.min("_d0")).first()[0]
+    with_start = enriched.join(starts, "coin_id")
+    recent = with_start.where(day >= F.date_sub("_d0", REACH_DAYS))
+    newest_first = Window.partitionBy("coin_id").orderBy(
+        F.col("ingested_at").desc(), F.col("open_time").desc_nulls_last()
+    )
+    earlier = (
+        with_start.where(day < F.date_sub("_d0", REACH_DAYS))
+        .withColumn("_r", F.row_number().over(newest_first))
+        .where(F.col("_r") <= REACH_ROWS)
+        .drop("_r")
+    )
+    history = common.materialize(recent.unionByName(earlier))
+    fresh = common.joined_grain_features(history.drop("_d0")).join(
+        starts, "coin_id"
+    ).where(day >= F.col("_d0")).drop("_d0")
+    kept = (
+        old_features.where(day >= F.lit(first_day))
+        .join(starts, "coin_id", "left")
+        .where(F.col("_d0").isNull() | (day < F.col("_d0")))
+        .drop("_d0")
+    )
+    rows = fresh.unionByName(kept).drop("mcap_dominance_pct")
+    return indicators.add_mcap_dominance(rows).select(*schemas.FEATURE_COLUMNS)
+
+
 def incremental_refresh(
     spark: SparkSession, snapshots: DataFrame, candles: DataFrame, macro: DataFrame, lake: Lake
 ) -> DataFrame:
     """Bring existing enriched and feature tables up to date with the raw rows.
 
-    The new state is computed from all raw rows (new rows can change older
-    days: a re-fetched candle moves to a later day, a revised macro value
-    replaces an older one, and the indicator frames reach back 30 days), but
-    only day partitions whose content changed are rewritten.  Each step is a
-    partition overwrite, so a run stopped part-way is completed by the next.
+    New rows can change older days: a re-fetched candle moves to a later day,
+    a revised macro value replaces an older one, and the indicator frames
+    reach back 30 days and 14 rows.  The enriched rows are rebuilt from the raw
+    tables (aggregates with map-side combining), compared with the stored ones
+    per coin and day, and indicators are recomputed only for each coin from
+    its first changed day on.  Only day partitions whose content changed are
+    rewritten, each as a partition overwrite, so a run stopped part-way is
+    completed by the next one.
     """
-    enriched = common.enriched_from_raw(snapshots, candles, macro)
+    enriched = common.materialize(common.enriched_from_raw(snapshots, candles, macro))
+    have_features = sinks.exists(spark, lake.features) and sinks.exists(spark, lake.enriched)
+    if have_features:
+        old = common.materialize(read_enriched(spark, lake))
+        starts = common.materialize(
+            _differing(enriched, old, ("coin_id", sinks.PARTITION))
+            .groupBy("coin_id")
+            .agg(F.min(sinks.PARTITION).alias("_d0"))
+        )
     _write_changed(spark, enriched, lake.enriched)
-    written = read_enriched(spark, lake)
-    _write_changed(spark, common.joined_grain_features(written), lake.features)
+    if not have_features:
+        _write_changed(spark, common.joined_grain_features(read_enriched(spark, lake)), lake.features)
+    elif not starts.isEmpty():
+        old_features = common.materialize(read_features(spark, lake))
+        _write_changed(spark, _affected_features(spark, read_enriched(spark, lake), starts, old_features), lake.features)
     return read_features(spark, lake)
 
 
