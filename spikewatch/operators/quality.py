@@ -119,17 +119,29 @@ def macro_revisions(typed: DataFrame) -> DataFrame:
 def ingest_cadence(runs_by_feed: dict[str, DataFrame]) -> DataFrame:
     """Per feed and UTC day: distinct ingest runs and the longest gap to the feed's previous run.
 
-    Runs are first reduced to distinct instants (one row per run, not per
-    row), so the per-feed ordering works on a table whose size is the number
-    of runs.
+    Runs are reduced to distinct instants first.  Gaps inside a day come from
+    a window partitioned by (feed, day); the gap before a day's first run uses
+    the last run of the feed's previous day with runs, carried over a per-day
+    table (one row per feed and day), so no feed's whole history is ordered
+    in one task.
     """
     runs = union_all(
         [df.select(F.lit(feed).alias("feed"), "ingested_at").distinct() for feed, df in runs_by_feed.items()]
+    ).withColumn("day", utc_date("ingested_at"))
+    micros = F.unix_micros("ingested_at")
+    in_day = Window.partitionBy("feed", "day").orderBy("ingested_at")
+    per_day = (
+        runs.withColumn("_gap", (micros - F.unix_micros(F.lag("ingested_at").over(in_day))) / 1e6)
+        .groupBy("feed", "day")
+        .agg(
+            F.count(F.lit(1)).alias("runs"),
+            F.max("_gap").alias("_inner"),
+            F.min("ingested_at").alias("_first"),
+            F.max("ingested_at").alias("_last"),
+        )
     )
-    w = Window.partitionBy("feed").orderBy("ingested_at")
-    gap = (F.unix_micros("ingested_at") - F.unix_micros(F.lag("ingested_at").over(w))) / 1e6
-    return (
-        runs.withColumn("gap", gap)
-        .groupBy("feed", utc_date("ingested_at").alias("day"))
-        .agg(F.count(F.lit(1)).alias("runs"), F.max("gap").alias("max_gap_seconds"))
+    by_day = Window.partitionBy("feed").orderBy("day")
+    before = (F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(by_day))) / 1e6
+    return per_day.select(
+        "feed", "day", "runs", F.greatest(F.col("_inner"), before).alias("max_gap_seconds")
     )
