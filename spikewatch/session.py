@@ -7,6 +7,7 @@ a UTC session keeps displayed timestamps equal to the stored instants.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,10 +32,18 @@ def build_session(master: str = "local[*]", app: str = "spikewatch", **conf: str
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names, or an error if none is set."""
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder the session names.
+
+    Read from the session (``spark.checkpoint.dir`` or ``setCheckpointDir``).
+    When none is set and Spark runs in local mode, where every task shares one
+    machine, a fresh local folder is set; on a cluster a missing setting is an
+    error, since a machine-local folder would not be shared by the executors.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not d and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="spikewatch-checkpoints-"))
+        d = sc.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir (or call "
