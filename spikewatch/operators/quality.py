@@ -145,3 +145,44 @@ def ingest_cadence(runs_by_feed: dict[str, DataFrame]) -> DataFrame:
     return per_day.select(
         "feed", "day", "runs", F.greatest(F.col("_inner"), before).alias("max_gap_seconds")
     )
+
+
+INTERVAL_MS = {"1m": 60_000, "1h": 3_600_000}
+DAY_MS = 86_400_000
+
+
+def candle_gaps(revisions: DataFrame, intervals: dict[str, int] = INTERVAL_MS) -> DataFrame:
+    """Per pair, interval and UTC day of open time: expected, present and missing candles.
+
+    Expected candles are the interval starts of the day that lie between the
+    pair's first and last candle of that interval, so a pair's history is not
+    charged for days before it was listed or after its last fetch.  Counts are
+    aggregates, so no pair's history is ordered in one task.
+    """
+    step_of = F.create_map(*[x for k, v in intervals.items() for x in (F.lit(k), F.lit(v))])
+    rows = revisions.where(F.col("interval").isin(list(intervals))).withColumn("_step", step_of[F.col("interval")])
+    span = rows.groupBy("symbol", "interval").agg(F.min("open_time").alias("_lo"), F.max("open_time").alias("_hi"))
+    per_day = rows.groupBy("symbol", "interval", "_step", F.floor(F.col("open_time") / DAY_MS).alias("_d")).agg(
+        F.count_distinct("open_time").alias("present")
+    )
+    j = per_day.join(span, ["symbol", "interval"])
+    day_lo = F.greatest(F.col("_d") * DAY_MS, F.col("_lo"))
+    day_hi = F.least(F.col("_d") * DAY_MS + DAY_MS - 1, F.col("_hi"))
+    # Interval starts in [day_lo, day_hi], counted on the pair's own grid.
+    first = F.col("_lo") + F.ceil((day_lo - F.col("_lo")) / F.col("_step")) * F.col("_step")
+    expected = F.floor((day_hi - first) / F.col("_step")) + 1
+    return j.select(
+        "symbol",
+        "interval",
+        F.date_from_unix_date(F.col("_d").cast("int")).alias("day"),
+        expected.cast("long").alias("expected"),
+        F.col("present"),
+        (expected - F.col("present")).cast("long").alias("missing"),
+    )
+
+
+def rejection_trend(rejected: DataFrame) -> DataFrame:
+    """Per landing day, source and reason: how many landed responses were set aside."""
+    return rejected.groupBy(utc_date("landed_at").alias("day"), "source", "reason").agg(
+        F.count(F.lit(1)).alias("responses")
+    )

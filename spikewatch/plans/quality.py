@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spikewatch.operators import approx, conform
 from spikewatch.operators import quality as q
-from spikewatch.plans import common
+from spikewatch.plans import common, jobs
 from spikewatch.plans.oracle_sql import ENRICHED_CTE, FEATURES_CTE
 from spikewatch.sources import tables
 
@@ -152,3 +152,33 @@ def approx_distinct_coins_per_day(spark: SparkSession, data_dir: str) -> DataFra
 def approx_spike_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 of each coin's spike ratio, with the exact count."""
     return approx.spike_ratio_quantiles(common.snapshot_features(spark, data_dir))
+
+
+def candle_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair, interval and day: candles expected on the pair's grid, present and missing."""
+    return q.candle_gaps(conform.latest_candle_revisions(tables.raw_candles(spark, data_dir)))
+
+
+CANDLE_GAP_REPORT_SQL = """
+WITH c AS (SELECT DISTINCT symbol, "interval", open_time,
+                  CASE "interval" WHEN '1m' THEN 60000 WHEN '1h' THEN 3600000 END AS step
+           FROM price_candles WHERE "interval" IN ('1m', '1h')),
+s AS (SELECT symbol, "interval", min(open_time) AS lo, max(open_time) AS hi FROM c GROUP BY ALL),
+d AS (SELECT symbol, "interval", step, floor(open_time / 86400000) AS dn, count(*) AS present FROM c GROUP BY ALL),
+e AS (SELECT d.*, s.lo, s.hi,
+             greatest(dn * 86400000, lo) AS day_lo, least(dn * 86400000 + 86399999, hi) AS day_hi FROM d JOIN s USING (symbol, "interval")),
+f AS (SELECT *, lo + ceil((day_lo - lo) / step) * step AS first_start FROM e)
+SELECT symbol, "interval", CAST(to_timestamp(dn * 86400) AS DATE) AS day,
+       CAST(floor((day_hi - first_start) / step) + 1 AS BIGINT) AS expected, present,
+       CAST(floor((day_hi - first_start) / step) + 1 - present AS BIGINT) AS missing
+FROM f"""
+
+
+def quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day, source and reason: responses set aside by the ingest jobs."""
+    return q.rejection_trend(jobs.quarantine_bad_payloads(spark, data_dir))
+
+
+QUARANTINE_TREND_SQL = f"""
+WITH qb AS ({jobs.QUARANTINE_BAD_PAYLOADS_SQL})
+SELECT CAST(landed_at AS DATE) AS day, source, reason, count(*) AS responses FROM qb GROUP BY ALL"""
