@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spikewatch import schemas, session
 from spikewatch.functions.stamps import utc_date
-from spikewatch.operators import indicators
+from spikewatch.operators import conform, enrich, indicators
 from spikewatch.plans import common
 from spikewatch.plans.oracle_sql import CLEAN_CANDLES_CTE, FEATURES_CTE, SNAPSHOT_FEATURES_CTE
 from spikewatch.sources import payloads, sinks, tables
@@ -277,7 +278,10 @@ def refresh_into(spark: SparkSession, snapshots: DataFrame, candles: DataFrame,
     table is touched.
     """
     enriched = rebuild_enriched_into(spark, snapshots, candles, macro, lake)
-    return rebuild_features_into(spark, enriched, lake)
+    features = rebuild_features_into(spark, enriched, lake)
+    # Raw-day fingerprints let a later incremental run find what changed.
+    sinks.replace(raw_day_fingerprints(snapshots, candles, macro), lake.path("state/raw_days"), partition=None)
+    return features
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -368,7 +372,10 @@ def _affected_features(spark: SparkSession, enriched: DataFrame, starts: DataFra
     day = F.col(sinks.PARTITION)
     first_day = starts.agg(F.min("_d0")).first()[0]
     with_start = enriched.join(starts, "coin_id")
-    recent = with_start.where(day >= F.date_sub("_d0", REACH_DAYS))
+    # The static bound lets a date-partitioned table skip older partitions.
+    recent = with_start.where(
+        (day >= F.lit(first_day - timedelta(days=REACH_DAYS))) & (day >= F.date_sub("_d0", REACH_DAYS))
+    )
     newest_first = Window.partitionBy("coin_id").orderBy(
         F.col("ingested_at").desc(), F.col("open_time").desc_nulls_last()
     )
@@ -392,35 +399,105 @@ def _affected_features(spark: SparkSession, enriched: DataFrame, starts: DataFra
     return indicators.add_mcap_dominance(rows).select(*schemas.FEATURE_COLUMNS)
 
 
+RAW_TABLE_NAMES = ("snapshots", "candles", "macro")
+
+
+def raw_day_fingerprints(snapshots: DataFrame, candles: DataFrame, macro: DataFrame) -> DataFrame:
+    """``(table, ingestion_date, rows, hash)`` of the raw tables: one row per table and day."""
+    parts = []
+    for name, df in zip(RAW_TABLE_NAMES, (snapshots, candles, macro)):
+        parts.append(
+            df.groupBy(F.col("ingestion_date").alias("day"))
+            .agg(F.count(F.lit(1)).alias("_n"), F.sum(_row_hash(df)).alias("_h"))
+            .withColumn("table", F.lit(name))
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).select("table", "day", "_n", "_h")
+
+
+def _changed_raw_days(spark: SparkSession, fingerprints: DataFrame, state: str) -> dict[str, list[str]]:
+    """Raw days per table whose rows differ from the fingerprints stored by the last run."""
+    old = sinks.read(spark, state).withColumnsRenamed({"_n": "_on", "_h": "_oh"})
+    diff = fingerprints.join(old, ["table", "day"], "left").where(
+        F.col("_on").isNull() | (F.col("_n") != F.col("_on")) | (F.col("_h") != F.col("_oh"))
+    )
+    out: dict[str, list[str]] = {t: [] for t in RAW_TABLE_NAMES}
+    # At most one row per table and calendar day.
+    for r in diff.select("table", "day").collect():
+        out[r["table"]].append(r["day"])
+    return out
+
+
+def _affected_enriched_days(
+    spark: SparkSession, changed: dict[str, list[str]], candles: DataFrame, macro: DataFrame,
+    clean_candles: DataFrame, old_enriched: DataFrame,
+) -> list:
+    """Enriched days whose rows can change: new snapshot days, the old and new day of
+    every candle fetched on a changed day, and the dates of macro observations
+    delivered on a changed day."""
+    days = {date.fromisoformat(t) for t in changed["snapshots"]}
+    if changed["candles"]:
+        touched = (
+            candles.where(F.col("ingestion_date").isin(changed["candles"]))
+            .select("symbol", "open_time")
+            .distinct()
+        )
+        new_days = clean_candles.join(touched, ["symbol", "open_time"], "left_semi").select("ingestion_date")
+        keys = clean_candles.join(touched, ["symbol", "open_time"], "left_semi").select("coin_id", "open_time")
+        old_days = old_enriched.join(keys, ["coin_id", "open_time"], "left_semi").select("ingestion_date")
+        days |= {r[0] for r in new_days.unionByName(old_days).distinct().collect()}
+    if changed["macro"]:
+        dates = macro.where(F.col("ingestion_date").isin(changed["macro"])).select(F.col("date").cast("date")).distinct()
+        days |= {r[0] for r in dates.collect()}
+    return sorted(days)
+
+
 def incremental_refresh(
     spark: SparkSession, snapshots: DataFrame, candles: DataFrame, macro: DataFrame, lake: Lake
 ) -> DataFrame:
     """Bring existing enriched and feature tables up to date with the raw rows.
 
-    New rows can change older days: a re-fetched candle moves to a later day,
-    a revised macro value replaces an older one, and the indicator frames
-    reach back 30 days and 14 rows.  The enriched rows are rebuilt from the raw
-    tables (aggregates with map-side combining), compared with the stored ones
-    per coin and day, and indicators are recomputed only for each coin from
-    its first changed day on.  Only day partitions whose content changed are
-    rewritten, each as a partition overwrite, so a run stopped part-way is
-    completed by the next one.
+    Each run stores per-day fingerprints of the raw tables.  The next run
+    compares them (a cheap aggregate, combined map-side) to find the raw days
+    that changed, and rebuilds enriched rows only for the days those changes
+    can reach: the changed snapshot days, the old and new day of every candle
+    fetched on a changed day (a re-fetched candle moves to its newest fetch's
+    day), and the dates of macro observations delivered on a changed day.
+    Indicators are then recomputed per coin from its first changed day on,
+    with the history its rows can reach (30 days and 14 rows).  Only day
+    partitions whose content changed are rewritten, each as a partition
+    overwrite, and the fingerprints are stored last, so a run stopped part-way
+    is completed by the next one.
     """
-    enriched = common.materialize(common.enriched_from_raw(snapshots, candles, macro))
-    have_features = sinks.exists(spark, lake.features) and sinks.exists(spark, lake.enriched)
-    if have_features:
-        old = common.materialize(read_enriched(spark, lake))
+    state = lake.path("state/raw_days")
+    fingerprints = common.materialize(raw_day_fingerprints(snapshots, candles, macro))
+    ready = all(sinks.exists(spark, p) for p in (lake.enriched, lake.features, state))
+    if not ready:
+        enriched = common.materialize(common.enriched_from_raw(snapshots, candles, macro))
+        _write_changed(spark, enriched, lake.enriched)
+        _write_changed(spark, common.joined_grain_features(read_enriched(spark, lake)), lake.features)
+        sinks.replace(fingerprints, state, partition=None)
+        return read_features(spark, lake)
+
+    changed = _changed_raw_days(spark, fingerprints, state)
+    clean_candles = common.materialize(conform.clean_candles(candles))
+    wide = common.materialize(enrich.pivot_macro(conform.clean_macro(macro)))
+    old_all = read_enriched(spark, lake)
+    days = _affected_enriched_days(spark, changed, candles, macro, clean_candles, old_all)
+    if days:
+        day = F.col(sinks.PARTITION)
+        snaps = snapshots.where(F.col("ingestion_date").isin([d.isoformat() for d in days]))
+        new = common.materialize(enrich.enriched(conform.clean_snapshots(snaps), clean_candles, wide))
+        old = common.materialize(old_all.where(day.isin(days)))
         starts = common.materialize(
-            _differing(enriched, old, ("coin_id", sinks.PARTITION))
-            .groupBy("coin_id")
-            .agg(F.min(sinks.PARTITION).alias("_d0"))
+            _differing(new, old, ("coin_id", sinks.PARTITION)).groupBy("coin_id").agg(F.min(sinks.PARTITION).alias("_d0"))
         )
-    _write_changed(spark, enriched, lake.enriched)
-    if not have_features:
-        _write_changed(spark, common.joined_grain_features(read_enriched(spark, lake)), lake.features)
-    elif not starts.isEmpty():
-        old_features = common.materialize(read_features(spark, lake))
-        _write_changed(spark, _affected_features(spark, read_enriched(spark, lake), starts, old_features), lake.features)
+        rewrite = changed_partitions(new, old)
+        sinks.replace_partitions(new.join(F.broadcast(rewrite), sinks.PARTITION, "left_semi"), lake.enriched)
+        if not starts.isEmpty():
+            old_features = common.materialize(read_features(spark, lake))
+            rows = _affected_features(spark, read_enriched(spark, lake), starts, old_features)
+            _write_changed(spark, rows, lake.features)
+    sinks.replace(fingerprints, state, partition=None)
     return read_features(spark, lake)
 
 

@@ -91,3 +91,14 @@ def test_feature_table_untouched_when_enriched_write_fails(spark, tiny_dir):
     except Exception:
         pass
     assert jobs.read_features(spark, lake).count() == before
+
+
+def test_incremental_absorbs_late_rows_on_old_days(spark, tiny_dir):
+    """Rows held back from every day arrive later; the catch-up equals a full rebuild."""
+    lake = fresh(spark)
+    raw = (tables.raw_snapshots(spark, tiny_dir), tables.raw_candles(spark, tiny_dir), tables.raw_macro(spark, tiny_dir))
+    held_back = [df.where(F.xxhash64(*df.columns) % 7 != 0) for df in raw]
+    jobs.refresh_into(spark, *held_back, lake)
+    got = jobs.incremental_refresh(spark, *raw, lake)
+    want = jobs.refresh_into(spark, *raw, fresh(spark))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
