@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import os
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spikewatch import schemas, session
+from spikewatch.functions.stamps import parse_instant
 from spikewatch.operators import conform, enrich, indicators
 from spikewatch.sources import tables
 
@@ -121,3 +122,53 @@ def snapshot_grain_features_from(snap_features: DataFrame, candles: DataFrame) -
     return snap_features.join(F.broadcast(right), ["coin_id", "ingestion_date"], "left").select(
         *schemas.FEATURE_COLUMNS
     )
+
+
+# History the indicators of a row can reach: its 30-day volume frame (plus a
+# day for the day boundary) and the 13 rows before it plus the previous row.
+HISTORY_DAYS = 31
+HISTORY_ROWS = 14
+
+
+def raw_snapshots_since(spark: SparkSession, data_dir: str, since: datetime) -> DataFrame:
+    """The raw snapshot rows needed to compute exact indicators for rows stamped at or after ``since``.
+
+    Every row from ``HISTORY_DAYS`` days before ``since`` (a day filter that
+    reaches the Parquet scan), plus, per coin, the rows of its last
+    ``HISTORY_ROWS`` priced instants before that (a ``dense_rank`` top-k that
+    Spark limits map-side).  A coin and instant always falls on one day, so
+    cleaning sees whole keys.
+    """
+    raw = tables.raw_snapshots(spark, data_dir)
+    since = since.astimezone(timezone.utc) if since.tzinfo else since.replace(tzinfo=timezone.utc)
+    cutoff = (since - timedelta(days=HISTORY_DAYS)).date().isoformat()
+    recent = raw.where(F.col("ingestion_date") >= cutoff)
+    priced = F.col("current_price").isNotNull() & ~F.isnan("current_price")
+    newest = Window.partitionBy("id").orderBy(parse_instant("ingested_at").desc())
+    tail = (
+        raw.where((F.col("ingestion_date") < cutoff) & priced)
+        .withColumn("_k", F.dense_rank().over(newest))
+        .where(F.col("_k") <= HISTORY_ROWS)
+        .drop("_k")
+    )
+    return recent.unionByName(tail)
+
+
+def feature_rows_since(spark: SparkSession, data_dir: str, since: datetime) -> DataFrame:
+    """Joined-grain feature rows, exact for rows stamped at or after ``since``."""
+    enriched = enriched_from_raw(
+        raw_snapshots_since(spark, data_dir, since), tables.raw_candles(spark, data_dir), tables.raw_macro(spark, data_dir)
+    )
+    return joined_grain_features(materialize(enriched))
+
+
+def snapshot_indicators_since(spark: SparkSession, data_dir: str, since: datetime) -> DataFrame:
+    """Snapshot-grain indicators (no macro), exact for rows stamped at or after ``since``."""
+    clean = conform.clean_snapshots(raw_snapshots_since(spark, data_dir, since))
+    return indicators.add_indicators(materialize(clean), rate_col=None)
+
+
+def snapshot_features_since(spark: SparkSession, data_dir: str, since: datetime) -> DataFrame:
+    """Snapshot-grain serving rows, exact for rows stamped at or after ``since``."""
+    clean = conform.clean_snapshots(raw_snapshots_since(spark, data_dir, since))
+    return snapshot_features_from(clean, wide_macro(spark, data_dir))

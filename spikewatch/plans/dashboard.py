@@ -4,6 +4,10 @@ The four dashboard panels (price tracker, spike heatmap, dominance trend,
 spike alert table) read the joined-grain feature rows, where a snapshot is
 repeated once per hourly candle of its day.  The ``*_snapshot_grain`` and
 ``*_latest`` variants and the alert feeds read the snapshot-grain serving rows.
+
+Panels over a window compute indicators only from the raw rows that window can
+reach (see ``common.raw_snapshots_since``), so their cost follows the window,
+not the length of the history.
 """
 
 from __future__ import annotations
@@ -40,7 +44,7 @@ WHERE {window("24 HOUR")} ORDER BY ingested_at"""
 
 def spike_heatmap(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Per coin and symbol seen in 24 h, the highest spike ratio over 1, 4 and 24 hours."""
-    return monitor.spike_heatmap(common.feature_rows(spark, data_dir), as_of)
+    return monitor.spike_heatmap(common.feature_rows_since(spark, data_dir, as_of - monitor.DAY), as_of)
 
 
 def _heatmap_sql(cte: str, src: str, agg: str) -> str:
@@ -61,7 +65,7 @@ SPIKE_HEATMAP_SQL = _heatmap_sql(
 
 def spike_heatmap_latest(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Per coin and symbol, the ratio of its latest snapshot within 1, 4 and 24 hours."""
-    return monitor.spike_heatmap_latest(common.snapshot_features(spark, data_dir), as_of)
+    return monitor.spike_heatmap_latest(common.snapshot_features_since(spark, data_dir, as_of - monitor.DAY), as_of)
 
 
 SPIKE_HEATMAP_LATEST_SQL = _heatmap_sql(
@@ -95,12 +99,12 @@ DOMINANCE_TREND_SNAPSHOT_GRAIN_SQL = _dominance_sql(SNAPSHOT_FEATURES_CTE, "snap
 
 def spike_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The 100 newest feature rows of the last day whose spike ratio exceeds 2.5."""
-    return monitor.spike_alerts(common.feature_rows(spark, data_dir), as_of)
+    return monitor.spike_alerts(common.feature_rows_since(spark, data_dir, as_of - monitor.DAY), as_of)
 
 
 def spike_alerts_rounded(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Deployed alert table: ratio and RSI also rounded for display."""
-    return monitor.spike_alerts(common.feature_rows(spark, data_dir), as_of, rounded=True)
+    return monitor.spike_alerts(common.feature_rows_since(spark, data_dir, as_of - monitor.DAY), as_of, rounded=True)
 
 
 SPIKE_ALERTS_SQL = f"""
@@ -122,7 +126,7 @@ LIMIT 100"""
 
 def alert_severity_feed(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every amber or red snapshot of the last 24 hours, graded, without a row limit."""
-    return monitor.alert_severity_feed(common.snapshot_features(spark, data_dir), as_of)
+    return monitor.alert_severity_feed(common.snapshot_features_since(spark, data_dir, as_of - monitor.DAY), as_of)
 
 
 ALERT_SEVERITY_FEED_SQL = f"""

@@ -121,7 +121,7 @@ def flagship_spike_alerts(
     Reads only the snapshot feed: clean snapshots, spike ratio and RSI, then
     the 100 newest alerts (highest ratio first among equal stamps).
     """
-    rows = common.snapshot_indicators(spark, data_dir)
+    rows = common.snapshot_indicators_since(spark, data_dir, as_of - monitor.WEEK)
     return monitor.spike_alerts(rows, as_of, span=monitor.WEEK)
 
 
