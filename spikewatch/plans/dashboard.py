@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spikewatch import session
 from spikewatch.functions.codes import AMBER_RATIO, RED_RATIO
-from spikewatch.operators import monitor
+from spikewatch.operators import indicators, monitor
 from spikewatch.plans import common
 from spikewatch.plans.oracle_sql import FEATURES_CTE, SNAPSHOT_FEATURES_CTE, window
 from spikewatch.sources import sinks
@@ -81,8 +81,12 @@ def dominance_trend(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 
 def dominance_trend_snapshot_grain(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Hourly mean dominance of bitcoin and ethereum over 7 days, each snapshot counted once."""
-    return monitor.dominance_trend(common.snapshot_features(spark, data_dir), as_of)
+    """Hourly mean dominance of bitcoin and ethereum over 7 days, each snapshot counted once.
+
+    Reads no indicator but the batch share, so only that one is computed.
+    """
+    shares = indicators.add_mcap_dominance(common.clean_snapshots(spark, data_dir))
+    return monitor.dominance_trend(shares, as_of)
 
 
 def _dominance_sql(cte: str, src: str) -> str:

@@ -93,7 +93,7 @@ def latest_features_per_coin(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["symbol", "current_price", "total_volume", "vol_spike_ratio", "price_velocity", "rsi_14", "mcap_dominance_pct"]
     best = F.max(F.struct(F.col("ingested_at"), *[F.col(c) for c in cols])).alias("_b")
     return (
-        common.snapshot_features(spark, data_dir)
+        common.snapshot_indicators(spark, data_dir)
         .groupBy("coin_id")
         .agg(best)
         .select(

@@ -151,7 +151,7 @@ def approx_distinct_coins_per_day(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_spike_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 of each coin's spike ratio, with the exact count."""
-    return approx.spike_ratio_quantiles(common.snapshot_features(spark, data_dir))
+    return approx.spike_ratio_quantiles(common.snapshot_indicators(spark, data_dir))
 
 
 def candle_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
