@@ -21,7 +21,7 @@ PARTITION = "ingestion_date"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when a table folder has committed data."""
+    """True when the table folder exists (it may hold no committed file yet)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
