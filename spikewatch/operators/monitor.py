@@ -179,3 +179,22 @@ def daily_alert_counts(snapshot_rows: DataFrame) -> DataFrame:
         )
         .orderBy("day")
     )
+
+
+def activity_profile(snapshot_rows: DataFrame) -> DataFrame:
+    """Per coin and UTC hour of day: how busy the coin usually is and how often it spikes.
+
+    ``snapshots`` and ``mean_volume`` describe the coin's daily rhythm;
+    ``mean_ratio``, ``max_ratio`` and ``alert_share`` (share of snapshots
+    with a ratio above 2.5) show whether spikes cluster at certain hours.
+    Plain aggregates, combined map-side.
+    """
+    r = F.col("vol_spike_ratio")
+    hour = (F.floor(F.unix_seconds("ingested_at") / 3600) % 24).cast("int")
+    return snapshot_rows.groupBy("coin_id", hour.alias("hour_of_day")).agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.avg("total_volume").alias("mean_volume"),
+        F.avg(r).alias("mean_ratio"),
+        F.max(r).alias("max_ratio"),
+        (F.count(F.when(r > AMBER_RATIO, 1)) / F.count(F.lit(1))).alias("alert_share"),
+    )

@@ -150,3 +150,16 @@ def volume_anomaly_scores(
     )
     per_coin, pooled = anomaly.fit(rows, monitor.utc(as_of) - ANOMALY_HOLDOUT)
     return anomaly.score(rows, per_coin, pooled)
+
+
+def coin_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coin and UTC hour of day: snapshots, mean volume, mean and max spike ratio, alert share."""
+    return monitor.activity_profile(common.snapshot_indicators(spark, data_dir))
+
+
+COIN_ACTIVITY_PROFILE_SQL = f"""
+WITH {SNAPSHOT_INDICATORS_CTE}
+SELECT coin_id, CAST(hour(ingested_at) AS INTEGER) AS hour_of_day, count(*) AS snapshots,
+       avg(total_volume) AS mean_volume, avg(vol_spike_ratio) AS mean_ratio, max(vol_spike_ratio) AS max_ratio,
+       count(*) FILTER (WHERE vol_spike_ratio > {AMBER_RATIO}) / count(*) AS alert_share
+FROM snapshot_ind GROUP BY 1, 2"""
