@@ -174,3 +174,15 @@ def test_tie_break_order_column(spark):
     want = brute.indicators(df, order=[F.col("open_time")]).orderBy("ingested_at", F.col("open_time").asc_nulls_first()).collect()
     assert [r["rsi_14"] for r in got] == pytest.approx([r["rsi_14"] for r in want])
     assert [r["price_velocity"] for r in got][1] is not None and [r["price_velocity"] for r in got][2] is None
+
+
+def test_independent_of_input_partitioning(spark):
+    df = frame(spark, _random_rows(9, 300))
+    cols = ["coin_id", "ingested_at", "vol_spike_ratio", "price_velocity", "rsi_14", "macro_delta_rate", "mcap_dominance_pct"]
+
+    def result(d):
+        return sorted(tuple(r) for r in add_indicators(d).select(*cols).collect())
+
+    base = result(df)
+    assert result(df.repartition(7)) == base
+    assert result(df.orderBy(F.rand(3)).coalesce(1)) == base
