@@ -198,3 +198,37 @@ def activity_profile(snapshot_rows: DataFrame) -> DataFrame:
         F.max(r).alias("max_ratio"),
         (F.count(F.when(r > AMBER_RATIO, 1)) / F.count(F.lit(1))).alias("alert_share"),
     )
+
+
+def price_divergence(snapshots: DataFrame, candles: DataFrame) -> DataFrame:
+    """Per coin priced by candles and UTC hour: snapshot prices against the hour's candle close.
+
+    ``candles`` are clean hourly candles (one row per pair and hour, a bounded
+    table, so it is broadcast).  ``max_gap_pct`` is the largest absolute gap
+    between a snapshot price of the hour and the close, in percent of the
+    close; NULL when the hour has no candle or its close is not positive.
+    """
+    hour_ms = F.floor(F.unix_seconds("ingested_at") / 3600) * 3_600_000
+    c = candles.select("coin_id", F.col("open_time").alias("hour_ms"), F.col("close").alias("candle_close"))
+    priced_by_candles = candles.select("coin_id").distinct()
+    rows = snapshots.join(F.broadcast(priced_by_candles), "coin_id", "left_semi").withColumn("hour_ms", hour_ms)
+    gap = F.when(F.col("candle_close") > 0, F.abs(F.col("current_price") - F.col("candle_close")) / F.col("candle_close") * 100.0)
+    return (
+        rows.join(F.broadcast(c), ["coin_id", "hour_ms"], "left")
+        .groupBy("coin_id", "hour_ms", "candle_close")
+        .agg(
+            F.count(F.lit(1)).alias("snapshots"),
+            F.min("current_price").alias("min_price"),
+            F.max("current_price").alias("max_price"),
+            F.max(gap).alias("max_gap_pct"),
+        )
+        .select(
+            "coin_id",
+            F.timestamp_seconds((F.col("hour_ms") / 1000).cast("long")).alias("hour"),
+            "snapshots",
+            "min_price",
+            "max_price",
+            "candle_close",
+            "max_gap_pct",
+        )
+    )

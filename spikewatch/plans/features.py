@@ -11,6 +11,8 @@ from spikewatch.functions.codes import AMBER_RATIO, severity
 from spikewatch.operators import anomaly, monitor
 from spikewatch.plans import common
 from spikewatch.plans.oracle_sql import (
+    CLEAN_CANDLES_CTE,
+    CLEAN_SNAPSHOTS_CTE,
     SNAPSHOT_FEATURES_CTE,
     SNAPSHOT_INDICATORS_CTE,
     window,
@@ -163,3 +165,19 @@ SELECT coin_id, CAST(hour(ingested_at) AS INTEGER) AS hour_of_day, count(*) AS s
        avg(total_volume) AS mean_volume, avg(vol_spike_ratio) AS mean_ratio, max(vol_spike_ratio) AS max_ratio,
        count(*) FILTER (WHERE vol_spike_ratio > {AMBER_RATIO}) / count(*) AS alert_share
 FROM snapshot_ind GROUP BY 1, 2"""
+
+
+def price_divergence_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coin priced by candles and hour: snapshot prices against the exchange candle close."""
+    return monitor.price_divergence(common.clean_snapshots(spark, data_dir), common.clean_candles(spark, data_dir))
+
+
+PRICE_DIVERGENCE_MONITOR_SQL = f"""
+WITH {CLEAN_SNAPSHOTS_CTE}, {CLEAN_CANDLES_CTE},
+s AS (SELECT *, CAST(floor(epoch(ingested_at) / 3600) AS BIGINT) * 3600000 AS hour_ms FROM clean_snapshots
+      WHERE coin_id IN (SELECT DISTINCT coin_id FROM clean_candles))
+SELECT s.coin_id, to_timestamp(s.hour_ms / 1000)::TIMESTAMP AS hour, count(*) AS snapshots, min(s.current_price) AS min_price, max(s.current_price) AS max_price,
+       c.close AS candle_close,
+       max(CASE WHEN c.close > 0 THEN abs(s.current_price - c.close) / c.close * 100.0 END) AS max_gap_pct
+FROM s LEFT JOIN clean_candles c ON c.coin_id = s.coin_id AND c.open_time = s.hour_ms
+GROUP BY s.coin_id, s.hour_ms, c.close"""
