@@ -246,11 +246,17 @@ def _coin_indicators(
         *[F.col("_u._row").getField(c).alias(c) for c in payload if c != KEY],
     )
 
-    run = Window.partitionBy(KEY, "_s").orderBy("_k").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {}
-    for c in VOLUME_PARTS:
-        sums[f"_a{c}"] = F.coalesce(F.sum(F.when(~F.col("_ghost"), F.col(c))).over(run), F.lit(0))
-        sums[f"_b{c}"] = F.coalesce(F.sum(F.when(F.col("_ghost"), F.col(c))).over(run), F.lit(0))
+    # Real rows count positively and replayed rows negatively, so one running
+    # sum per volume part gives (in-slice part) - (replayed part).  Replayed
+    # rows carry no rate, so the same sort also yields the latest earlier rate
+    # inside the slice (keys of real rows are their whole seconds).
+    by_key = Window.partitionBy(KEY, "_s").orderBy("_k")
+    run = by_key.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    sign = F.when(F.col("_ghost"), F.lit(-1)).otherwise(F.lit(1))
+    sums = {f"_d{c}": F.coalesce(F.sum(F.col(c) * sign).over(run), F.lit(0)) for c in VOLUME_PARTS}
+    sums["_ratelocal"] = F.max(_rate_struct(F.col("_t"), F.col("ingested_at"), F.col("_rate"))).over(
+        by_key.rangeBetween(Window.unboundedPreceding, -1)
+    )
     u = u.withColumns(sums).where(~F.col("_ghost")).drop("_ghost", "_k")
 
     # ---- row windows inside the slice ---------------------------------------
@@ -265,21 +271,13 @@ def _coin_indicators(
     chg = F.col("current_price") - F.col("_lp")
     local = local.withColumns({"_g": _gain(chg), "_l": _loss(chg)})
     rsi_frame = in_slice.rowsBetween(-(R - 1), 0)
-    local = local.withColumns(
-        {
-            "_sg": F.sum("_g").over(rsi_frame),
-            "_sl": F.sum("_l").over(rsi_frame),
-            "_ratelocal": F.max(_rate_struct(F.col("_t"), F.col("ingested_at"), F.col("_rate"))).over(
-                Window.partitionBy(KEY, "_s").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-            ),
-        }
-    )
+    local = local.withColumns({"_sg": F.sum("_g").over(rsi_frame), "_sl": F.sum("_l").over(rsi_frame)})
 
     # ---- join the per-slice context and finish row-local ---------------------
     j = local.join(ctx, [KEY, "_s"], "left")
 
     def total(c: str, zero) -> Column:
-        return F.col(f"_a{c}") + F.coalesce(F.col(f"_w{c}"), F.lit(zero)) - F.col(f"_b{c}")
+        return F.col(f"_d{c}") + F.coalesce(F.col(f"_w{c}"), F.lit(zero))
 
     tot_i, tot_f, tot_n = total("_vi", 0), total("_vf", 0.0), total("_vn", 0)
     tot_pos, tot_neg = total("_vpos", 0), total("_vneg", 0)
