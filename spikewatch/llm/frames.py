@@ -14,18 +14,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from spikewatch import session
 
 
-def map_arrow(df: DataFrame, work: Callable[[pa.RecordBatch], Iterable[dict]], schema: str) -> DataFrame:
-    """Apply ``work`` to every Arrow batch; it yields the columns of the result as dicts of arrays."""
+def map_parts(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str) -> DataFrame:
+    """Apply ``work`` to the Arrow batches of each partition; it yields columns of the result as dicts of arrays."""
     columns = to_arrow_schema(T.StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for out in work(batch):
-                yield record_batch(out, columns)
+        return (record_batch(out, columns) for out in work(batches))
 
     return df.mapInArrow(run, schema)
 
 
+def map_arrow(df: DataFrame, work: Callable[[pa.RecordBatch], Iterable[dict]], schema: str) -> DataFrame:
+    """Like :func:`map_parts`, for work that needs one batch at a time."""
+    return map_parts(df, lambda batches: (out for batch in batches for out in work(batch)), schema)
+
+
 def record_batch(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
     """A batch of ``schema`` from arrays by column name."""
     return pa.RecordBatch.from_arrays([x if isinstance(x := columns[f.name], pa.Array) else pa.array(x, f.type) for f in schema], schema=schema)

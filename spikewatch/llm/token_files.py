@@ -41,29 +41,25 @@ def write_tokens(docs: DataFrame, path: str, model: bytes, end_id: int = 0, spec
     so it has only the end id; documents with the same ``doc_id`` are all
     written, in the order of their texts.  Other columns are ignored.
     """
-    columns = frames.to_arrow_schema(frames.T.StructType.fromDDL(SCHEMA))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         memo, part, start = pieces.piece_memo(model, special_as_text), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in slices(batch):
                 ids, bounds = memo.encode(*column_bytes(rows.column("text")))
                 ids = np.insert(ids, bounds[1:], end_id).astype(np.int32)
                 bounds = bounds + np.arange(len(bounds))
-                yield frames.record_batch(
-                    {
-                        "doc_id": rows.column("doc_id"),
-                        "part": np.full(rows.num_rows, part, np.int32),
-                        "start_in_part": start + bounds[:-1],
-                        "n_tokens": np.diff(bounds),
-                        "ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)),
-                    },
-                    columns,
-                )
+                yield {
+                    "doc_id": rows.column("doc_id"),
+                    "part": np.full(rows.num_rows, part, np.int32),
+                    "start_in_part": start + bounds[:-1],
+                    "n_tokens": np.diff(bounds),
+                    "ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)),
+                }
                 start += int(bounds[-1])
 
     ordered = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(encode, SCHEMA).write.options(**FORMAT).parquet(path)
+    frames.map_parts(ordered, encode, SCHEMA).write.options(**FORMAT).parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
