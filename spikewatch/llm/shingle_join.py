@@ -5,8 +5,9 @@ So, with all shingles in one order, rare ones first, they must share something
 near the front: a rare shingle, or two frequent ones of the same class.  A
 prefix is made as long as that needs (one more shingle for every class of which
 two are asked), its rare shingles are indexed one by one and its frequent ones
-as pairs, which are far rarer than either.  Sets that meet in the index form
-candidate clusters, and every cluster is then verified on the whole sets.
+as pairs, which are far rarer than either.  Sets that meet in the index and
+have like sketches form candidate clusters, and every cluster is then verified
+on the whole sets.
 
 A class of frequent shingles can always lose one without a pair, so a prefix is
 complete when its rare shingles, and those of each class but one, outnumber the
@@ -36,6 +37,15 @@ TILE = 1024
 #: Shingles of a tile that are compared at once.
 COLUMNS = 8192
 
+#: A sketch has a bit for each of so many ranges of hashes, drawn from the
+#: smallest shingle of the range.  A shingle that only one of two sets has
+#: changes one bit at most, half of the time.  Sets at the threshold thus differ
+#: in about 10 bits; more than UNLIKE happens to one such pair in 10 ** 8.
+SKETCH_BITS = 128
+UNLIKE = 32
+
+_ENTRY = np.dtype([("signature", "<u8"), ("key", "<i8"), ("n", "<u4"), ("low", "<u8"), ("high", "<u8")])
+
 _TAG = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -122,8 +132,44 @@ def signatures(bounds: np.ndarray, values: np.ndarray, frequent: np.ndarray, tim
     return np.concatenate(sets), np.concatenate(found)
 
 
+def _sketches(bounds: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Two 64-bit words for each set."""
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    place = owner * SKETCH_BITS + (values >> np.uint64(57)).astype(np.int64)
+    first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]])[: len(place)])
+    bits = np.zeros((len(bounds) - 1) * SKETCH_BITS, np.uint8)
+    bits[place[first]] = (mix(values[first]) & np.uint64(1)).astype(np.uint8)
+    return np.packbits(bits).view("<u8").reshape(-1, 2)
+
+
+def _alike(entry: np.ndarray, run: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links between entries of the same run whose sketches are like; ``run`` is ascending.
+
+    Only what connects a run matters, so one that is connected is left alone.
+    """
+    ends = np.searchsorted(run, run, "right")
+    active, links, root = np.arange(len(entry)), [], np.arange(len(entry))
+    for step in range(1, len(entry)):
+        active = active[active + step < ends[active]]
+        if not len(active):
+            break
+        a, b = entry[active], entry[active + step]
+        differ = np.bitwise_count(a["low"] ^ b["low"]).astype(np.int64) + np.bitwise_count(a["high"] ^ b["high"])
+        # At the threshold the sets lack (100 - p) / (100 + p) of their shingles in common.
+        lacking = (100 - percent) * (a["n"].astype(np.int64) + b["n"]) // (100 + percent)
+        like = active[differ <= np.minimum(lacking, UNLIKE)]
+        links.append((like, like + step))
+        if step & 15 == 0:
+            root = components.forest_roots(*(np.concatenate(x) for x in zip((root, np.arange(len(root))), *links)), len(root))
+            links = []
+            starts = np.searchsorted(run, run[active])
+            whole = np.maximum.reduceat(root, np.unique(starts)) == np.unique(starts) if len(active) else root[:0]
+            active = active[~whole[np.searchsorted(np.unique(starts), starts)]]
+    return tuple(np.concatenate(x) for x in zip((root, np.arange(len(root))), *links))
+
+
 def _candidates(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, times: np.ndarray) -> DataFrame:
-    """Links between sets of about equal size with a common signature, enough of them to connect all such sets."""
+    """Links that connect all sets of about equal size with a common signature and like sketches."""
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def index(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -132,34 +178,34 @@ def _candidates(docs: DataFrame, size: int, percent: int, frequent: np.ndarray,
             for few in slices(rows):
                 bounds, values, key = _sets(few, size)
                 own, signature = signatures(bounds, values, frequent, times, percent)
-                parts.append((signature, key[own], np.diff(bounds)[own]))
-            signature, key, n = (np.concatenate(x) for x in zip(*parts))
-            entry = np.empty(len(key), [("signature", "<u8"), ("key", "<i8"), ("n", "<u4")])
-            entry["signature"], entry["key"], entry["n"] = signature, key, n
-            bucket = (mix(signature) % np.uint64(buckets)).astype(np.int32)
-            order = np.lexsort((key, signature, bucket))
+                entry, sketch = np.empty(len(own), _ENTRY), _sketches(bounds, values)
+                entry["signature"], entry["key"], entry["n"] = signature, key[own], np.diff(bounds)[own]
+                entry["low"], entry["high"] = sketch[own].T
+                parts.append(entry)
+            entry = np.concatenate(parts)
+            bucket = (mix(entry["signature"]) % np.uint64(buckets)).astype(np.int32)
+            order = np.lexsort((entry["key"], entry["signature"], bucket))
             entry, bucket = entry[order], bucket[order]
-            new = np.concatenate([[True], entry[1:] != entry[:-1]])[: len(entry)]  # copies of a text count once
+            same = (entry["signature"][1:] == entry["signature"][:-1]) & (entry["key"][1:] == entry["key"][:-1])
+            new = np.concatenate([[True], ~same])[: len(entry)]  # copies of a text count once
             entry, bucket = entry[new], bucket[new]
             starts = np.flatnonzero(np.diff(bucket, prepend=-1))
             ends = np.append(starts[1:], len(entry))
             yield {"bucket": bucket[starts], "entries": [entry[a:b].tobytes() for a, b in zip(starts, ends)]}
 
     def meet(bucket: pa.Table) -> pa.Table:
-        kind = [("signature", "<u8"), ("key", "<i8"), ("n", "<u4")]
-        entry = np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in bucket["entries"]])
+        entry = np.concatenate([np.frombuffer(x.as_buffer(), _ENTRY) for x in bucket["entries"]])
         order = np.argsort(entry["signature"])
         same = entry["signature"][order[1:]] == entry["signature"][order[:-1]]
         entry = entry[order[np.concatenate([[False], same]) | np.concatenate([same, [False]])]]
         entry = entry[np.lexsort((entry["key"], entry["n"], entry["signature"]))]
-        if not len(entry):
-            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         n = entry["n"].astype(np.int64)
         apart = (entry["signature"][1:] != entry["signature"][:-1]) | (100 * n[:-1] < percent * n[1:])
-        starts = np.flatnonzero(np.concatenate([[True], apart]))
-        first = np.repeat(np.minimum.reduceat(entry["key"], starts), np.diff(np.append(starts, len(entry))))
-        links = np.unique(np.stack([entry["key"], first])[:, entry["key"] != first], axis=1)
-        return pa.table({"a": links[0], "b": links[1]})
+        a, b = _alike(entry, np.concatenate([[0], np.cumsum(apart)])[: len(entry)], percent)
+        keys, node = np.unique(entry["key"], return_inverse=True)
+        root = components.forest_roots(node[a], node[b], len(keys))
+        linked = np.flatnonzero(root != np.arange(len(keys)))
+        return pa.table({"a": keys[linked], "b": keys[root[linked]]})
 
     indexed = frames.map_arrow(docs, index, "bucket int, entries binary")
     return indexed.groupBy("bucket").applyInArrow(meet, "a bigint, b bigint").distinct()
