@@ -14,9 +14,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from spikewatch import session
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    return to_arrow_schema(T.StructType.fromDDL(schema))
+
+
 def map_parts(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str) -> DataFrame:
     """Apply ``work`` to the Arrow batches of each partition; it yields columns of the result as dicts of arrays."""
-    columns = to_arrow_schema(T.StructType.fromDDL(schema))
+    columns = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (record_batch(out, columns) for out in work(batches))
