@@ -27,15 +27,15 @@ from spikewatch.llm.textbytes import column_bytes, mix, powers, prefix_hash, sli
 
 WINDOW = 50
 #: Bytes of the stretches whose hashes are anchors; any window holds WINDOW - ANCHOR + 1 of them.
-ANCHOR = 20
-#: Distinct text that one suffix array takes, unless the windows of one anchor are more.
-ARRAY_BYTES = 4 << 20
+ANCHOR = 16
+#: Text whose suffixes are sorted at once, unless the windows of one anchor are more.
+ARRAY_BYTES = 2 << 20
 
 _LAST = np.int64((1 << 63) - 1)  # a null id is later than all others
 _SEEN = np.dtype([("anchor", "<u8"), ("row", "<u4")])
 _DOC = np.dtype([("row", "<u8"), ("doc", "<i8"), ("null", "<u1"), ("size", "<u8")])
-_PART = np.dtype([("anchor", "<u8"), ("row", "<u8"), ("doc", "<i8"), ("start", "<u8"), ("size", "<u8")])
-_CUT = np.dtype([("row", "<u8"), ("start", "<u8"), ("end", "<u8")])
+_PART = np.dtype([("anchor", "<u4"), ("row", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("size", "<u4")])
+_CUT = np.dtype([("row", "<u8"), ("start", "<u4"), ("end", "<u4")])
 _DEALT = "bucket int, head binary, body binary"
 
 
@@ -88,64 +88,60 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return least[starts[whole]], text[whole], starts[whole], count[whole]
 
 
-def _first_documents(parts: np.ndarray, data: np.ndarray) -> Iterator[np.ndarray]:
+def _cuts(parts: np.ndarray, data: np.ndarray) -> Iterator[np.ndarray]:
     """Stretches of documents to remove, from parts whose equal windows are all here."""
-    ends = np.cumsum(parts["size"].astype(np.int64))
-    starts = ends - parts["size"].astype(np.int64)
-    total = prefix_hash(data)
-    content = mix(_stretch_hash(total, starts, ends) + parts["size"])
-    order = np.lexsort((parts["doc"], content, parts["anchor"]))
-    parts, starts, content = parts[order], starts[order], content[order]
-    new = np.ones(len(parts), bool)
-    new[1:] = content[1:] != content[:-1]
-    first = np.flatnonzero(new)
-    kind = np.cumsum(new) - 1
-    sizes = parts["size"][first].astype(np.int64)
-    # Distinct stretches in one string, each ended by a character of its own rank; anchors stay together.
-    fill, anchor = np.cumsum(sizes + 1) // ARRAY_BYTES, parts["anchor"][first]
-    same = np.concatenate([[0], np.cumsum(anchor[1:] != anchor[:-1])])
-    shard = np.maximum.accumulate(fill[np.searchsorted(same, same)])
-    for number in np.unique(shard):
-        own = np.flatnonzero(shard == number)
-        width = sizes[own] + 1
-        text = data[np.minimum(_spread(starts[first[own]], width), len(data) - 1)].astype(np.int16) + 1
-        text[np.cumsum(width) - 1] = 0
-        at = np.cumsum(width) - width
-        array = suffix_array(text, WINDOW)
-        owner = np.repeat(np.arange(len(own)), width)
-        windows = array[array - at[owner[array]] <= width[owner[array]] - 1 - WINDOW]
-        group = np.cumsum(np.append(0, ~repeats_previous(text, windows, WINDOW)[1:]))
-        docs = parts["doc"][first[own]][owner[windows]]
-        earliest = np.full(len(text), _LAST)
-        earliest[windows] = np.minimum.reduceat(docs, np.flatnonzero(np.diff(group, prepend=-1)))[group]
-        # Back to every document that has a stretch.
-        mine = np.flatnonzero((kind >= own[0]) & (kind <= own[-1]))
-        for some in np.array_split(mine, 1 + int(parts["size"][mine].sum()) // (4 * ARRAY_BYTES)):
-            count = parts["size"][some].astype(np.int64) - WINDOW + 1
-            which = np.repeat(np.arange(len(some)), count)
-            repeated = earliest[_spread(at[kind[some] - own[0]], count)] < parts["doc"][some][which]
-            edge = np.flatnonzero(np.diff(np.concatenate([[0], repeated * (which + 1), [0]])))
-            a, b = _runs(edge, repeated, which)
-            cut = np.empty(len(a), _CUT)
-            inside = a - (np.cumsum(count) - count)[which[a]]
-            cut["row"] = parts["row"][some][which[a]]
-            cut["start"] = parts["start"][some][which[a]].astype(np.int64) + inside
-            cut["end"] = cut["start"].astype(np.int64) + (b - a) + WINDOW - 1
-            yield cut
-
-
-def _runs(edge: np.ndarray, flag: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    sizes = parts["size"].astype(np.int64)
+    starts, order = np.cumsum(sizes) - sizes, np.argsort(parts["anchor"], kind="stable")
+    anchor, filled = parts["anchor"][order], np.cumsum(sizes[order])
+    begin = 0
+    while begin < len(order):  # some anchors at a time, each whole
+        end = max(begin + 1, int(np.searchsorted(filled, filled[begin] + ARRAY_BYTES)))
+        end = int(np.searchsorted(anchor, anchor[end - 1], "right"))
+        own = order[begin:end]
+        yield _first_documents(parts[own], data[_spread(starts[own], sizes[own])])
+        begin = end
+
+
+def _first_documents(parts: np.ndarray, data: np.ndarray) -> np.ndarray:
+    sizes = parts["size"].astype(np.int64)
+    starts, total = np.cumsum(sizes) - sizes, prefix_hash(data)
+    _, inverse = powers(len(total))
+    content = mix((total[starts + sizes] - total[starts]) * inverse[starts] + parts["size"])
+    order = np.argsort(content)
+    parts, starts, sizes = parts[order], starts[order], sizes[order]
+    new = np.append(True, content[order[1:]] != content[order[:-1]])
+    first, kind = np.flatnonzero(new), np.cumsum(new) - 1
+    # Distinct stretches in one string, each ended by a character of its own, under their first document.
+    width = sizes[first] + 1
+    text = data[np.minimum(_spread(starts[first], width), len(data) - 1)].astype(np.int16) + 1
+    text[np.cumsum(width) - 1] = 0
+    at, owner = np.cumsum(width) - width, np.repeat(np.arange(len(first)), width)
+    array = suffix_array(text, WINDOW)
+    windows = array[array - at[owner[array]] < width[owner[array]] - WINDOW]
+    group = np.cumsum(np.append(0, ~repeats_previous(text, windows, WINDOW)[1:]))
+    docs = np.minimum.reduceat(parts["doc"], first)[owner[windows]]
+    earliest = np.full(len(text), _LAST)
+    earliest[windows] = np.minimum.reduceat(docs, np.flatnonzero(np.diff(group, prepend=-1)))[group]
+    # Back to every document that has a stretch.
+    count = sizes - WINDOW + 1
+    which = np.repeat(np.arange(len(parts)), count)
+    repeated = earliest[_spread(at[kind], count)] < parts["doc"][which]
+    edge = np.flatnonzero(np.diff(np.concatenate([[0], repeated * (which + 1), [0]])))
+    a, b = _runs(edge, repeated)
+    cut = np.empty(len(a), _CUT)
+    cut["row"] = parts["row"][which[a]]
+    start = parts["start"][which[a]] + a - (np.cumsum(count) - count)[which[a]]
+    cut["start"], cut["end"] = start, start + (b - a) + WINDOW - 1
+    return cut
+
+
+def _runs(edge: np.ndarray, flag: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of runs of set flags that stay within one stretch; ``edge`` has all places of change."""
     starts = edge[edge < len(flag)]
     starts = starts[flag[starts]]
     return starts, edge[np.searchsorted(edge, starts, "right")]
 
 
-def _stretch_hash(total: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    _, inverse = powers(len(total))
-    return (total[ends] - total[starts]) * inverse[starts]
-
-
 def _covered(cuts: np.ndarray, starts: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """Which bytes of the texts one after the other are inside a cut; ``rows`` may repeat."""
     edges, order = np.zeros(size + 1, np.int32), np.argsort(rows)
@@ -199,14 +195,14 @@ def _without_repeats(docs: DataFrame, finish: Callable[[np.ndarray, np.ndarray,
         key.sort()
         start = 0
         while start < len(head) and len(key):
-            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + (4 << 20), "right")) - 1)
+            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + (2 << 20), "right")) - 1)
             part, base = data[offsets[start] : offsets[end]], offsets[start]
             anchor, text, at, count = anchored_runs(part, offsets[start : end + 1] - base)
             want = mix(anchor) + (head["row"][start:end][text] & np.uint64(0xFFFFFFFF))
             hit = key[np.minimum(np.searchsorted(key, want), len(key) - 1)] == want
             anchor, text, at, count = anchor[hit], text[hit], at[hit], count[hit]
             parts = np.empty(len(anchor), _PART)
-            parts["anchor"], parts["row"], parts["doc"] = anchor, head["row"][start:end][text], head["doc"][start:end][text]
+            parts["anchor"], parts["row"], parts["doc"] = anchor & np.uint64(0xFFFFFFFF), head["row"][start:end][text], head["doc"][start:end][text]
             parts["start"], parts["size"] = at - (offsets[start:end] - base)[text], count + WINDOW - 1
             for name, values in _deal(anchor, buckets, parts, part, at, count + WINDOW - 1).items():
                 out[name].extend(values)
@@ -215,7 +211,7 @@ def _without_repeats(docs: DataFrame, finish: Callable[[np.ndarray, np.ndarray,
 
     def remove(bucket: pa.Table) -> pa.Table:
         parts, data = _heads(bucket, _PART), _bodies(bucket)
-        cuts = np.concatenate([np.zeros(0, _CUT), *_first_documents(parts, data)]) if len(parts) else np.zeros(0, _CUT)
+        cuts = np.concatenate([np.zeros(0, _CUT), *_cuts(parts, data)]) if len(parts) else np.zeros(0, _CUT)
         return table_of(_deal(cuts["row"] & np.uint64(0xFFFFFFFF), buckets, cuts))
 
     def end(cuts: pa.Table, packed: pa.Table) -> pa.Table:
@@ -233,7 +229,7 @@ def _without_repeats(docs: DataFrame, finish: Callable[[np.ndarray, np.ndarray,
     shared = frames.map_arrow(texts, see, _DEALT).groupBy("bucket").applyInArrow(share, _DEALT)
     packed = frames.map_arrow(texts, pack, _DEALT)
     parts = shared.groupBy("bucket").cogroup(packed.groupBy("bucket")).applyInArrow(take, _DEALT)
-    cuts = frames.written(parts.groupBy("bucket").applyInArrow(remove, _DEALT), "repeated-passages")
+    cuts = parts.groupBy("bucket").applyInArrow(remove, _DEALT)
     return cuts.groupBy("bucket").cogroup(packed.groupBy("bucket")).applyInArrow(end, schema)
 
 

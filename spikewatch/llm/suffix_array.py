@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 
-from spikewatch.llm.textbytes import mix
-
 
 def _groups(chars: np.ndarray, places: np.ndarray, into: list[list[np.ndarray]]) -> None:
     """Append each place to the list of its character, in order."""
@@ -58,48 +56,50 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, letters: i
     return np.concatenate([part for char in range(letters) for part in [*greater[char], *[x[::-1] for x in less[char][::-1]]]] or [none])
 
 
+#: Characters compared at once; nine bits each.
+_AT_ONCE = 7
+
+
+def _by_content(text: np.ndarray, places: np.ndarray, depth: int) -> np.ndarray:
+    """Order suffixes by their first characters; those still equal are sorted again by the next ones."""
+    if not len(places):
+        return places
+    padded = np.append(text, np.zeros(_AT_ONCE, text.dtype))
+    out, group, open_ = places.copy(), np.zeros(len(places), np.int64), np.arange(len(places))
+    for start in range(0, depth, _AT_ONCE):
+        at = np.minimum(out[open_] + start, len(text))
+        word = np.zeros(len(at), np.int64)
+        for k in range(_AT_ONCE):
+            word = (word << 9) | padded[at + k]
+        order = np.argsort(word)
+        if start:
+            order = order[np.argsort(group[open_][order], kind="stable")]
+        word, out[open_] = word[order], out[open_][order]
+        new = np.append(True, (word[1:] != word[:-1]) | (np.diff(group[open_]) != 0))
+        group[open_] = open_[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+        alone = new & np.append(new[1:], True)
+        open_ = open_[~alone]
+        if not len(open_):
+            break
+    return out
+
+
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of all suffixes of ``text`` (small whole numbers), ordered by their first ``depth`` characters at least.
+    """Starts of all suffixes of ``text`` (whole numbers from 0 to 511), ordered by their first ``depth`` characters at least.
 
-    Suffixes are classified as greater or smaller than the next one.  The
-    stretches between leftmost smaller suffixes are sorted by induction and
-    named by rank; the string of those names is a third as long or less and is
-    sorted in its turn, by pairs of ever longer runs of names, as far as
-    ``depth`` asks.  That order then induces all others in linear time.
+    Suffixes are classified as greater or smaller than the next one.  Only the
+    leftmost smaller ones, a third of all or less, are sorted by content, again
+    and again among those that are still equal.  Their order then induces that
+    of all others in linear time.
     """
     if len(text) < 2:
         return np.arange(len(text))
-    letters = int(text.max()) + 1
     # A run of one character is smaller if a greater one follows.
     ends = np.flatnonzero(np.append(text[1:] != text[:-1], True))
     rising = np.append(text[ends[:-1]] < text[ends[:-1] + 1], False)
     smaller = np.repeat(rising, np.diff(ends, prepend=-1))
     left = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    if not len(left):
-        return _induce(text, smaller, left, letters)
-    ordered = _induce(text, smaller, left, letters)
-    is_left = np.zeros(len(text), bool)
-    is_left[left] = True
-    ordered = ordered[is_left[ordered]]
-    # Equal stretches get the same name.  Sums of scrambled (place, character) values tell them apart.
-    number = np.empty(len(text), np.int64)
-    number[left] = np.arange(len(left))
-    until = np.append(left[1:], len(text) - 1) + 1
-    size = until - left
-    at = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
-    parts = mix((at.astype(np.uint64) << np.uint64(16)) + text[np.repeat(left, size) + at].astype(np.uint64) + np.uint64(1))
-    kind = mix(np.add.reduceat(parts, np.cumsum(size) - size) + size.astype(np.uint64))
-    ranked = number[ordered]
-    name = np.empty(len(left), np.int64)
-    name[ranked] = np.cumsum(np.append(False, kind[ranked[1:]] != kind[ranked[:-1]]))
-    step = 1
-    while name.max() + 1 < len(left) and 2 * step <= 2 * depth:  # a name covers a character at least
-        following = np.append(name[step:] + 1, np.zeros(min(step, len(name)), np.int64))[: len(name)]
-        pair = name * (len(name) + 1) + following
-        order = np.argsort(pair)
-        name[order] = np.cumsum(np.append(False, pair[order[1:]] != pair[order[:-1]]))
-        step *= 2
-    return _induce(text, smaller, left[np.argsort(name, kind="stable")], letters)
+    return _induce(text, smaller, _by_content(text, left, depth), int(text.max()) + 1)
 
 
 def repeats_previous(text: np.ndarray, order: np.ndarray, size: int) -> np.ndarray:
