@@ -168,7 +168,7 @@ def _without_repeats(docs: DataFrame, finish: Callable[[np.ndarray, np.ndarray,
                 seen["anchor"], seen["row"] = anchor, rows.column("row").to_numpy().view(np.uint64)[text] & np.uint64(0xFFFFFFFF)
                 found.append(seen)
             seen = np.concatenate(found)
-            yield _deal(seen["anchor"], 2 * buckets, seen)
+            yield _deal(seen["anchor"], buckets, seen)
 
     def share(bucket: pa.Table) -> pa.Table:
         """Anchors that at least two documents have, with these documents."""
