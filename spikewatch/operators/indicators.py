@@ -289,11 +289,9 @@ def _coin_indicators(
     # Previous row: inside the slice, else the last row of the previous slice.
     prev_p = F.when(F.col("_rn") == 1, F.col("_prev.p")).otherwise(F.col("_lp"))
     prev_t = F.when(F.col("_rn") == 1, F.col("_prev.t")).otherwise(F.col("_lt"))
-    minutes = (F.col("_t") - prev_t) / 60.0
-    velocity = F.when(
-        prev_p.isNotNull() & (prev_p > 0) & (minutes > 0),
-        (F.col("current_price") - prev_p) / prev_p * 100.0 / minutes,
-    )
+    # Percent per minute; a first row or one of the same second has no speed.
+    elapsed = F.col("_t") - prev_t
+    velocity = F.when((prev_p > 0) & (elapsed > 0), (F.col("current_price") / prev_p - 1) * (100 * 60) / elapsed)
 
     # RSI: in-slice frame + first-row fix + moves carried from earlier slices.
     need = F.greatest(F.lit(R) - F.col("_rn"), F.lit(0))

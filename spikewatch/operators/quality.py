@@ -165,7 +165,11 @@ def candle_gaps(revisions: DataFrame, intervals: dict[str, int] = INTERVAL_MS) -
     per_day = rows.groupBy("symbol", "interval", "_step", F.floor(F.col("open_time") / DAY_MS).alias("_d")).agg(
         F.count_distinct("open_time").alias("present")
     )
-    j = per_day.join(span, ["symbol", "interval"])
+    # Every day of the span has a row, those without any candle too.
+    days = span.withColumn("_step", step_of[F.col("interval")]).withColumn(
+        "_d", F.explode(F.sequence(F.floor(F.col("_lo") / DAY_MS), F.floor(F.col("_hi") / DAY_MS)))
+    )
+    j = days.join(per_day, ["symbol", "interval", "_step", "_d"], "left").fillna(0, ["present"])
     day_lo = F.greatest(F.col("_d") * DAY_MS, F.col("_lo"))
     day_hi = F.least(F.col("_d") * DAY_MS + DAY_MS - 1, F.col("_hi"))
     # Interval starts in [day_lo, day_hi], counted on the pair's own grid.

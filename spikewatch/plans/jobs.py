@@ -14,6 +14,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spikewatch import schemas, session
 from spikewatch.functions.stamps import utc_date
@@ -180,29 +181,30 @@ def ingest_macro_into(spark: SparkSession, responses: DataFrame, lake: Lake) ->
     )
 
 
-def _read_raw(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
-    return sinks.read(spark, path).select(*columns, *STAMP)
+def _read_raw(rows: DataFrame, path: str) -> DataFrame:
+    """The stored table, which may have no file yet; ``rows`` are what the ingest appends to it."""
+    return sinks.read(rows.sparkSession, path, rows.schema)
 
 
 def ingest_market_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all landed market pages into a fresh lake; return the appended rows."""
     lake = fresh_lake(spark, "ingest-pages")
     ingest_pages_into(spark, tables.market_pages(spark, data_dir), lake)
-    return _read_raw(spark, lake.raw_snapshots, SNAPSHOT_ROW_COLUMNS)
+    return _read_raw(snapshot_rows(tables.market_pages(spark, data_dir)), lake.raw_snapshots)
 
 
 def ingest_candle_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all landed candle responses into a fresh lake; return the appended rows."""
     lake = fresh_lake(spark, "ingest-candles")
     ingest_candles_into(spark, tables.candle_responses(spark, data_dir), lake)
-    return _read_raw(spark, lake.raw_candles, CANDLE_ROW_COLUMNS)
+    return _read_raw(candle_rows(tables.candle_responses(spark, data_dir)), lake.raw_candles)
 
 
 def ingest_macro_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all landed macro responses into a fresh lake; return the appended rows."""
     lake = fresh_lake(spark, "ingest-macro")
     ingest_macro_into(spark, tables.macro_responses(spark, data_dir), lake)
-    return _read_raw(spark, lake.raw_macro, MACRO_ROW_COLUMNS)
+    return _read_raw(macro_rows(tables.macro_responses(spark, data_dir)), lake.raw_macro)
 
 
 def ingest_all(spark: SparkSession, pages: DataFrame, candles: DataFrame, macro: DataFrame, lake: Lake) -> DataFrame:
@@ -227,13 +229,14 @@ def _feed_paths(lake: Lake) -> dict[str, str]:
 
 
 def _count(spark: SparkSession, path: str) -> int:
-    return sinks.read(spark, path).count() if sinks.exists(spark, path) else 0
+    # With a schema, since a folder to which nothing was appended has no file to take it from.
+    return sinks.read(spark, path, T.StructType.fromDDL("ingested_at timestamp")).count() if sinks.exists(spark, path) else 0
 
 
 def _rejects(spark: SparkSession, lake: Lake) -> dict[str, int]:
     if not sinks.exists(spark, lake.quarantine):
         return {}
-    rows = sinks.read(spark, lake.quarantine).groupBy("source").count().collect()
+    rows = sinks.read(spark, lake.quarantine, T.StructType.fromDDL("source string")).groupBy("source").count().collect()
     return {r["source"]: r["count"] for r in rows}
 
 
@@ -468,7 +471,7 @@ def incremental_refresh(
     overwrite, and the fingerprints are stored last, so a run stopped part-way
     is completed by the next one.
     """
-    state = lake.path("state/raw_days")
+    state, pending = lake.path("state/raw_days"), lake.path("state/pending_changes")
     fingerprints = common.materialize(raw_day_fingerprints(snapshots, candles, macro))
     ready = all(sinks.exists(spark, p) for p in (lake.enriched, lake.features, state))
     if not ready:
@@ -488,15 +491,26 @@ def incremental_refresh(
         snaps = snapshots.where(F.col("ingestion_date").isin([d.isoformat() for d in days]))
         new = common.materialize(enrich.enriched(conform.clean_snapshots(snaps), clean_candles, wide))
         old = common.materialize(old_all.where(day.isin(days)))
-        starts = common.materialize(
-            _differing(new, old, ("coin_id", sinks.PARTITION)).groupBy("coin_id").agg(F.min(sinks.PARTITION).alias("_d0"))
-        )
+        # Where each coin's indicators must be recomputed from.  This is stored
+        # before any table is touched: a run that finds it again, because the last
+        # one stopped, does that work too, though the enriched rows agree by then.
+        changes = _differing(new, old, ("coin_id", sinks.PARTITION))
+        if sinks.exists(spark, pending):
+            changes = changes.unionByName(sinks.read(spark, pending, changes.schema))
+        changes = common.materialize(changes)
+        sinks.replace(changes, pending, partition=None)
         rewrite = changed_partitions(new, old)
         sinks.replace_partitions(new.join(F.broadcast(rewrite), sinks.PARTITION, "left_semi"), lake.enriched)
+        # A day that a stopped overwrite took from the feature table is missing there for every coin.
+        since = day >= min(days)
+        stored = read_features(spark, lake).where(since).select(*schemas.ENRICHED_COLUMNS)
+        lost = _differing(read_enriched(spark, lake).where(since), stored, ("coin_id", sinks.PARTITION))
+        starts = common.materialize(changes.unionByName(lost).groupBy("coin_id").agg(F.min(sinks.PARTITION).alias("_d0")))
         if not starts.isEmpty():
             old_features = common.materialize(read_features(spark, lake))
             rows = _affected_features(spark, read_enriched(spark, lake), starts, old_features)
             _write_changed(spark, rows, lake.features)
+        sinks.replace(changes.limit(0), pending, partition=None)
     sinks.replace(fingerprints, state, partition=None)
     return read_features(spark, lake)
 

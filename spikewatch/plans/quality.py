@@ -164,9 +164,12 @@ WITH c AS (SELECT DISTINCT symbol, "interval", open_time,
                   CASE "interval" WHEN '1m' THEN 60000 WHEN '1h' THEN 3600000 END AS step
            FROM price_candles WHERE "interval" IN ('1m', '1h')),
 s AS (SELECT symbol, "interval", min(open_time) AS lo, max(open_time) AS hi FROM c GROUP BY ALL),
-d AS (SELECT symbol, "interval", step, floor(open_time / 86400000) AS dn, count(*) AS present FROM c GROUP BY ALL),
-e AS (SELECT d.*, s.lo, s.hi,
-             greatest(dn * 86400000, lo) AS day_lo, least(dn * 86400000 + 86399999, hi) AS day_hi FROM d JOIN s USING (symbol, "interval")),
+d AS (SELECT symbol, "interval", floor(open_time / 86400000) AS dn, count(*) AS n FROM c GROUP BY ALL),
+a AS (SELECT *, CASE "interval" WHEN '1m' THEN 60000 ELSE 3600000 END AS step,
+             unnest(range(lo // 86400000, hi // 86400000 + 1)) AS dn FROM s),
+e AS (SELECT a.*, coalesce(d.n, 0) AS present,
+             greatest(a.dn * 86400000, lo) AS day_lo, least(a.dn * 86400000 + 86399999, hi) AS day_hi
+      FROM a LEFT JOIN d USING (symbol, "interval", dn)),
 f AS (SELECT *, lo + ceil((day_lo - lo) / step) * step AS first_start FROM e)
 SELECT symbol, "interval", CAST(to_timestamp(dn * 86400) AS DATE) AS day,
        CAST(floor((day_hi - first_start) / step) + 1 AS BIGINT) AS expected, present,
