@@ -54,7 +54,8 @@ def count_tokens(docs: DataFrame, cache: str, model: bytes, special_as_text: boo
     missing = keyed.join(_cached(spark, cache, version), "digest", "left_anti").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     chosen = texts.join(missing.withColumnRenamed("digest", "wanted"), texts["doc_id"].eqNullSafe(missing["doc_id"]))
     chosen = chosen.withColumn("digest", _digest("text")).where("digest = wanted").select("digest", "text")
-    frames.map_arrow(chosen, count, CACHE_SCHEMA).write.mode("append").parquet(cache)
+    counted = frames.map_arrow(chosen, count, CACHE_SCHEMA).dropDuplicates(["digest"])  # repeated rows
+    counted.write.mode("append").parquet(cache)
     return keyed.join(_cached(spark, cache, version), "digest").select("doc_id", "n_bytes", "n_tokens")
 
 
