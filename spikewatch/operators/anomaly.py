@@ -11,9 +11,9 @@ Each snapshot is described by four features:
 The model is learned per coin from the snapshots stamped before
 ``train_until``: the mean and standard deviation of each feature, computed
 with plain aggregates (combined map-side, so a coin holding a large share of
-all rows costs one partial row per map task).  Coins with fewer than
-``min_rows`` training rows fall back to the pooled model of all coins.  A
-snapshot's score is the root mean square of its features' z-scores (features
+all rows costs one partial row per map task).  The pooled moments of all coins
+count as ``prior_rows`` more rows of every coin: a new coin starts from them
+and moves to its own as its history grows.  A snapshot's score is the root mean square of its features' z-scores (features
 that are missing or have no spread in training are skipped); ``is_anomaly``
 flags scores above ``threshold``.
 """
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = ("log_spike", "velocity", "rsi_shift", "log_candle")
-MIN_ROWS = 20
+PRIOR_ROWS = 20
 THRESHOLD = 3.0
 
 
@@ -54,9 +54,9 @@ def feature_rows(snapshot_rows: DataFrame, candles: DataFrame) -> DataFrame:
 
 
 def _moments() -> list[Column]:
-    out = [F.count(F.lit(1)).alias("_rows")]
+    out = []
     for f in FEATURES:
-        out += [F.avg(f).alias(f"_{f}_mu"), F.stddev_samp(f).alias(f"_{f}_sd")]
+        out += [F.count(f).alias(f"_{f}_n"), F.avg(f).alias(f"_{f}_mu"), F.var_pop(f).alias(f"_{f}_var")]
     return out
 
 
@@ -75,28 +75,32 @@ def score(
     features: DataFrame,
     per_coin: DataFrame,
     pooled: dict[str, float | None],
-    min_rows: int = MIN_ROWS,
+    prior_rows: float = PRIOR_ROWS,
     threshold: float = THRESHOLD,
 ) -> DataFrame:
-    """Anomaly score of every row under its coin's model (or the pooled one)."""
+    """Anomaly score of every row under its coin's model; ``own_share`` is how much of that is the coin's own history."""
     j = features.join(per_coin, "coin_id", "left")
-    own = F.coalesce(F.col("_rows"), F.lit(0)) >= min_rows
     sq_sum = F.lit(0.0)
     n = F.lit(0)
     for f in FEATURES:
+        known = F.coalesce(F.col(f"_{f}_n"), F.lit(0))
+        own = known / (known + F.lit(float(prior_rows)))
         g_mu = F.lit(pooled[f"_{f}_mu"]).cast("double")
-        g_sd = F.lit(pooled[f"_{f}_sd"]).cast("double")
-        mu = F.when(own, F.col(f"_{f}_mu")).otherwise(g_mu)
-        sd = F.when(own, F.col(f"_{f}_sd")).otherwise(g_sd)
+        g_var = F.lit(pooled[f"_{f}_var"]).cast("double")
+        own_mu, own_var = F.coalesce(F.col(f"_{f}_mu"), g_mu), F.coalesce(F.col(f"_{f}_var"), g_var)
+        # Moments of both sets of rows taken together.
+        mu = own * own_mu + (1 - own) * g_mu
+        sd = F.sqrt(own * own_var + (1 - own) * g_var + own * (1 - own) * (own_mu - g_mu) ** 2)
         z = F.when(F.col(f).isNotNull() & (sd > 0), (F.col(f) - mu) / sd)
         sq_sum = sq_sum + F.coalesce(z * z, F.lit(0.0))
         n = n + F.when(z.isNotNull(), 1).otherwise(0)
+    rows = F.coalesce(F.col(f"_{FEATURES[1]}_n"), F.lit(0))
     s = F.when(n > 0, F.sqrt(sq_sum / n))
     return j.select(
         "coin_id",
         "ingested_at",
         *FEATURES,
-        own.alias("own_model"),
+        (rows / (rows + F.lit(float(prior_rows)))).alias("own_share"),
         s.alias("anomaly_score"),
         F.coalesce(s > threshold, F.lit(False)).alias("is_anomaly"),
     )

@@ -25,12 +25,14 @@ and each slice is processed locally.  What a slice needs from earlier slices
 comes from small per-slice tables (one row per coin and slice, so their size is
 set by the time span, not by the row count):
 
-* 30-day mean: running sums inside the slice, plus the totals of the previous
-  29 whole slices, plus the part of the slice 30 days back that is still inside
+* 30-day mean: running sums inside the slice, plus the totals of the whole
+  slices between, plus the part of the slice 30 days back that is still inside
   the frame.  That last part is found by replaying the rows of that slice
-  shifted forward by 30 days ("ghost" rows) into the current slice, so the
-  whole frame is a running sum with no per-row lookup.  Integer parts of the
-  volumes are summed as longs, so subtracting the replayed part is exact.
+  shifted forward by 30 days ("ghost" rows) into the current slice and summing
+  them from the newest back, so both parts are running sums with no per-row
+  lookup.  Whole parts of the volumes are summed as decimals, so the result
+  doesn't depend on the order of the rows, and stored features can be compared
+  with new ones.
 * Previous row, RSI frame and rate carry: the last row, the last 13 gains and
   losses and the latest rate of each slice are carried forward over the
   per-slice table and joined back.
@@ -43,7 +45,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spikewatch.functions.stamps import SECONDS_PER_DAY
@@ -52,11 +54,18 @@ RATIO_WINDOW_SECONDS = 30 * SECONDS_PER_DAY
 RATE_WINDOW_SECONDS = 7 * SECONDS_PER_DAY
 RSI_ROWS = 14
 
+#: What a row's indicators without a rate can reach back to: whole days of its
+#: volume frame (and one more, as it starts within a day), and earlier rows.
+REACH_DAYS = RATIO_WINDOW_SECONDS // SECONDS_PER_DAY + 1
+REACH_ROWS = RSI_ROWS
+
 KEY = "coin_id"
 
 
-def _sum0(c: Column) -> Column:
-    return F.coalesce(F.sum(c), F.lit(0))
+def _sum0(c: Column, window: WindowSpec | None = None) -> Column:
+    """Sum of ``c``, 0 over no rows."""
+    total = F.sum(c)
+    return F.coalesce(total if window is None else total.over(window), F.lit(0))
 
 
 def add_indicators(
@@ -76,8 +85,8 @@ def add_indicators(
     which case ``macro_delta_rate`` is NULL).  ``order`` lists tie-break columns
     after ``ingested_at``; rows must be unique per coin in that order.
     """
-    if ratio_window % slice_seconds:
-        raise ValueError("ratio_window must be a whole number of slices")
+    if ratio_window % slice_seconds or ratio_window == slice_seconds:
+        raise ValueError("ratio_window must be a whole number of slices, two at least")
     out_cols = df.columns
     with_coin_steps = _coin_indicators(
         df, list(order), slice_seconds, ratio_window, rate_window, rsi_rows, rate_col
@@ -121,7 +130,10 @@ def _loss(chg: Column) -> Column:
     return F.when(chg < 0, -chg).otherwise(F.lit(0.0))
 
 
-VOLUME_PARTS = ("_vi", "_vf", "_vn", "_vpos", "_vneg")
+#: The volume's whole part, the rest, and whether it is known.
+VOLUME_PARTS = ("_vi", "_vf", "_vn")
+#: Sums have ten digits more.  A volume beyond it has no whole part and is summed as a double.
+WHOLE = "decimal(28,0)"
 
 
 def _slice_context(base: DataFrame, row_order: list[Column], back: int, R: int) -> DataFrame:
@@ -158,7 +170,7 @@ def _slice_context(base: DataFrame, row_order: list[Column], back: int, R: int)
         "_n",
         "_first",
         "_tail",
-        *[F.sum(f"_t{c}").over(by_slice.rangeBetween(-back, -1)).alias(f"_w{c}") for c in VOLUME_PARTS],
+        *[F.sum(f"_t{c}").over(by_slice.rangeBetween(-(back - 1), -1)).alias(f"_w{c}") for c in VOLUME_PARTS],
         prev.alias("_prev"),
         F.max("_lastrate").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)).alias("_raterun"),
     )
@@ -204,17 +216,16 @@ def _coin_indicators(
     rate = F.col(rate_col) if rate_col else F.lit(None).cast("double")
     row_order = [F.col("ingested_at"), *order]
 
+    whole = F.coalesce(vol.try_cast(WHOLE), F.lit(0).cast(WHOLE))
+
     base = df.withColumns(
         {
             "_t": t,
             "_s": F.floor(t / L),
             "_rate": rate,
-            # Volume split into an exactly summed integer part and a fraction.
-            "_vi": F.floor(vol),
-            "_vf": vol - F.floor(vol),
+            "_vi": whole,
+            "_vf": F.coalesce(vol - whole.cast("double"), F.lit(0.0)),
             "_vn": vol.isNotNull().cast("long"),
-            "_vpos": (vol > 0).cast("long"),
-            "_vneg": (vol < 0).cast("long"),
         }
     )
     ctx = _slice_context(base, row_order, back, R)
@@ -246,14 +257,15 @@ def _coin_indicators(
         *[F.col("_u._row").getField(c).alias(c) for c in payload if c != KEY],
     )
 
-    # Real rows count positively and replayed rows negatively, so one running
-    # sum per volume part gives (in-slice part) - (replayed part).  Replayed
-    # rows carry no rate, so the same sort also yields the latest earlier rate
-    # inside the slice (keys of real rows are their whole seconds).
+    # Of the slice's own rows those up to the current second are in the frame,
+    # of the replayed ones those keyed after it.  Replayed rows carry no rate,
+    # so the same sort also yields the latest earlier rate inside the slice
+    # (keys of real rows are their whole seconds).
     by_key = Window.partitionBy(KEY, "_s").orderBy("_k")
     run = by_key.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    sign = F.when(F.col("_ghost"), F.lit(-1)).otherwise(F.lit(1))
-    sums = {f"_d{c}": F.coalesce(F.sum(F.col(c) * sign).over(run), F.lit(0)) for c in VOLUME_PARTS}
+    after = Window.partitionBy(KEY, "_s").orderBy(F.col("_k").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    sums = {f"_d{c}": _sum0(F.when(~F.col("_ghost"), F.col(c)), run) for c in VOLUME_PARTS}
+    sums |= {f"_g{c}": _sum0(F.when(F.col("_ghost"), F.col(c)), after) for c in VOLUME_PARTS}
     sums["_ratelocal"] = F.max(_rate_struct(F.col("_t"), F.col("ingested_at"), F.col("_rate"))).over(
         by_key.rangeBetween(Window.unboundedPreceding, -1)
     )
@@ -276,15 +288,11 @@ def _coin_indicators(
     # ---- join the per-slice context and finish row-local ---------------------
     j = local.join(ctx, [KEY, "_s"], "left")
 
-    def total(c: str, zero) -> Column:
-        return F.col(f"_d{c}") + F.coalesce(F.col(f"_w{c}"), F.lit(zero))
+    def total(c: str) -> Column:
+        return F.col(f"_d{c}") + F.col(f"_g{c}") + F.coalesce(F.col(f"_w{c}"), F.lit(0))
 
-    tot_i, tot_f, tot_n = total("_vi", 0), total("_vf", 0.0), total("_vn", 0)
-    tot_pos, tot_neg = total("_vpos", 0), total("_vneg", 0)
-    summed = tot_i.cast("double") + tot_f
-    mean = F.try_divide(summed, tot_n.cast("double"))
-    positive = F.when(tot_neg == 0, tot_pos > 0).otherwise(summed > 0)
-    ratio = F.when(vol.isNotNull() & (tot_n > 0) & positive, vol / mean)
+    mean = F.try_divide(total("_vi").cast("double") + total("_vf"), total("_vn"))
+    ratio = F.when(vol.isNotNull() & (mean > 0), vol / mean)
 
     # Previous row: inside the slice, else the last row of the previous slice.
     prev_p = F.when(F.col("_rn") == 1, F.col("_prev.p")).otherwise(F.col("_lp"))

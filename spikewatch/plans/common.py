@@ -124,31 +124,25 @@ def snapshot_grain_features_from(snap_features: DataFrame, candles: DataFrame) -
     )
 
 
-# History the indicators of a row can reach: its 30-day volume frame (plus a
-# day for the day boundary) and the 13 rows before it plus the previous row.
-HISTORY_DAYS = 31
-HISTORY_ROWS = 14
-
-
 def raw_snapshots_since(spark: SparkSession, data_dir: str, since: datetime) -> DataFrame:
     """The raw snapshot rows needed to compute exact indicators for rows stamped at or after ``since``.
 
-    Every row from ``HISTORY_DAYS`` days before ``since`` (a day filter that
+    Every row from ``indicators.REACH_DAYS`` days before ``since`` (a day filter that
     reaches the Parquet scan), plus, per coin, the rows of its last
-    ``HISTORY_ROWS`` priced instants before that (a ``dense_rank`` top-k that
+    ``indicators.REACH_ROWS`` priced instants before that (a ``dense_rank`` top-k that
     Spark limits map-side).  A coin and instant always falls on one day, so
     cleaning sees whole keys.
     """
     raw = tables.raw_snapshots(spark, data_dir)
     since = since.astimezone(timezone.utc) if since.tzinfo else since.replace(tzinfo=timezone.utc)
-    cutoff = (since - timedelta(days=HISTORY_DAYS)).date().isoformat()
+    cutoff = (since - timedelta(days=indicators.REACH_DAYS)).date().isoformat()
     recent = raw.where(F.col("ingestion_date") >= cutoff)
     priced = F.col("current_price").isNotNull() & ~F.isnan("current_price")
     newest = Window.partitionBy("id").orderBy(parse_instant("ingested_at").desc())
     tail = (
         raw.where((F.col("ingestion_date") < cutoff) & priced)
         .withColumn("_k", F.dense_rank().over(newest))
-        .where(F.col("_k") <= HISTORY_ROWS)
+        .where(F.col("_k") <= indicators.REACH_ROWS)
         .drop("_k")
     )
     return recent.unionByName(tail)

@@ -358,12 +358,6 @@ def _write_changed(spark: SparkSession, new: DataFrame, path: str) -> None:
     sinks.replace_partitions(new.join(F.broadcast(days), sinks.PARTITION, "left_semi"), path)
 
 
-# Days of history a row's indicators can reach back (30-day mean, plus one
-# day of slack for the day boundary), and rows (RSI frame and previous row).
-REACH_DAYS = 31
-REACH_ROWS = 14
-
-
 def _affected_features(spark: SparkSession, enriched: DataFrame, starts: DataFrame, old_features: DataFrame) -> DataFrame:
     """Feature rows of every day from the earliest changed day on.
 
@@ -377,15 +371,15 @@ def _affected_features(spark: SparkSession, enriched: DataFrame, starts: DataFra
     with_start = enriched.join(starts, "coin_id")
     # The static bound lets a date-partitioned table skip older partitions.
     recent = with_start.where(
-        (day >= F.lit(first_day - timedelta(days=REACH_DAYS))) & (day >= F.date_sub("_d0", REACH_DAYS))
+        (day >= F.lit(first_day - timedelta(days=indicators.REACH_DAYS))) & (day >= F.date_sub("_d0", indicators.REACH_DAYS))
     )
     newest_first = Window.partitionBy("coin_id").orderBy(
         F.col("ingested_at").desc(), F.col("open_time").desc_nulls_last()
     )
     earlier = (
-        with_start.where(day < F.date_sub("_d0", REACH_DAYS))
+        with_start.where(day < F.date_sub("_d0", indicators.REACH_DAYS))
         .withColumn("_r", F.row_number().over(newest_first))
-        .where(F.col("_r") <= REACH_ROWS)
+        .where(F.col("_r") <= indicators.REACH_ROWS)
         .drop("_r")
     )
     history = common.materialize(recent.unionByName(earlier))

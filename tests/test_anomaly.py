@@ -50,10 +50,24 @@ def test_injected_spikes_rank_on_top(spark):
     assert precision > 0.8
 
 
-def test_sparse_coin_uses_pooled_model(spark):
+def test_new_coin_starts_from_the_pooled_model(spark):
     data, _ = rows(5)
     data.append(("newcoin", SPLIT + timedelta(hours=1), 0.0, 0.0, 0.0, None))
     df = spark.createDataFrame(data, SCHEMA)
     per_coin, pooled = anomaly.fit(df, SPLIT)
     r = anomaly.score(df, per_coin, pooled).where("coin_id = 'newcoin'").collect()[0]
-    assert r.own_model is False and r.anomaly_score is not None and r.anomaly_score < 1.0
+    assert r.own_share == 0 and r.anomaly_score is not None and r.anomaly_score < 1.0
+
+
+def test_one_more_training_row_moves_scores_little(spark):
+    """A coin with a spread of its own; made-up rows."""
+    data, _ = rows(5)
+    rnd = random.Random(1)
+    own = [("newcoin", T0 + timedelta(hours=i), rnd.gauss(2, 0.1), rnd.gauss(0, 0.01), 0.0, None) for i in range(40)]
+    probe = ("newcoin", SPLIT + timedelta(hours=1), 3.0, 0.0, 0.0, None)
+    scores = []
+    for n in range(17, 23):
+        df = spark.createDataFrame([*data, *own[:n], probe], SCHEMA)
+        scored = anomaly.score(df, *anomaly.fit(df, SPLIT)).where(f"coin_id = 'newcoin' and ingested_at >= '{SPLIT.isoformat()}'")
+        scores.append(scored.first().anomaly_score)
+    assert max(abs(a / b - 1) for a, b in zip(scores, scores[1:])) < 0.1

@@ -186,3 +186,10 @@ def test_independent_of_input_partitioning(spark):
     base = result(df)
     assert result(df.repartition(7)) == base
     assert result(df.orderBy(F.rand(3)).coalesce(1)) == base
+
+
+def test_ratios_stay_the_same_for_volumes_of_any_size(spark):
+    rnd = random.Random(9)
+    rows = [("a", timedelta(hours=7 * i), 1.0, rnd.uniform(1, 1000), 1.0, None) for i in range(200)]
+    huge = [(c, at, p, v * 1e20, m, r) for c, at, p, v, m, r in rows]
+    assert col(run(spark, huge), "vol_spike_ratio") == pytest.approx(col(run(spark, rows), "vol_spike_ratio"), rel=1e-12)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from conftest import run_folder
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from spikewatch.plans import jobs
@@ -84,13 +86,11 @@ def test_feature_table_untouched_when_enriched_write_fails(spark, tiny_dir):
     lake = fresh(spark)
     raw = (tables.raw_snapshots(spark, tiny_dir), tables.raw_candles(spark, tiny_dir), tables.raw_macro(spark, tiny_dir))
     jobs.refresh_into(spark, *raw, lake)
-    before = jobs.read_features(spark, lake).count()
+    before = sorted(map(str, jobs.read_features(spark, lake).collect()))
     broken = raw[0].withColumn("ingested_at", F.lit("not a time"))  # made-up corrupt stamp
-    try:
+    with pytest.raises(PySparkException):
         jobs.refresh_into(spark, broken, raw[1], raw[2], lake)
-    except Exception:
-        pass
-    assert jobs.read_features(spark, lake).count() == before
+    assert sorted(map(str, jobs.read_features(spark, lake).collect())) == before
 
 
 def test_incremental_absorbs_late_rows_on_old_days(spark, tiny_dir):

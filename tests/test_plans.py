@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from conftest import run_folder
 
 from spikewatch.operators import conform, indicators, monitor
@@ -37,9 +39,8 @@ def test_row_windows_never_partition_by_coin_alone(spark, tiny_dir):
     # Row-level windows are partitioned by coin and time slice; only the small
     # per-slice table is windowed per coin.
     assert "windowspecdefinition(coin_id#" in p
-    for line in p.splitlines():
-        if "Window [" in line and "row_number()" in line and "_rd" not in line:
-            assert ", _s#" in line.split("], [")[1] if "], [" in line else True
+    ranked = [line for line in p.splitlines() if "Window [" in line and "row_number()" in line]
+    assert ranked and all(re.search(r"\], \[coin_id#\d+, _s#\d+L?\], \[", line) for line in ranked)
 
 
 def test_lookback_prunes_day_partitions(spark, tiny_dir):
