@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -38,6 +39,18 @@ def record_batch(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([x if isinstance(x := columns[f.name], pa.Array) else pa.array(x, f.type) for f in schema], schema=schema)
 
 
+def row_key() -> F.Column:
+    """A hash that tells rows of documents apart, also those without an id or with the same one."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
+def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose :func:`row_key` is in ``keys``, repeated rows once, with all their columns."""
+    # The columns travel as one struct, so that their names can't clash with those used here.
+    keyed = docs.select(row_key().alias("row_key"), "doc_id", F.struct("*").alias("doc"))
+    return keyed.join(keys.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key", "doc_id"]).select("doc.*")
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path not yet in use, in the folder that all executors share."""
     return os.path.join(session.lake_dir(spark), f"{name}-{uuid.uuid4().hex}")

@@ -143,7 +143,7 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np
 
 
 def score_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: float = 0.5) -> DataFrame:
-    """``doc_id``, counts of each text, ``base_failed``, ``quality`` (0 to 1) and ``kept``.
+    """``doc_id``, counts of each text, ``base_failed``, ``quality`` (0 to 1), ``kept`` and ``row_key``.
 
     A word is a run without ASCII white space.  ``word_chars`` are the code
     points in words, ``n_symbols`` the characters ``#*$%&|<>``, ``n_dup_lines``
@@ -154,8 +154,8 @@ def score_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: f
     columns other than ``doc_id`` and ``text`` are ignored.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    counted = frames.written(frames.map_arrow(texts, _features, f"doc_id bigint, {FEATURES}"), "text-features")
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), frames.row_key().alias("row_key"))
+    counted = frames.written(frames.map_arrow(texts, _features, f"doc_id bigint, row_key bigint, {FEATURES}"), "text-features")
     voted = counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PCT * F.col("n_words")))
     names = [f"vote_{rule.name}" for rule in rules]
     for name, rule in zip(names, rules):
@@ -171,9 +171,12 @@ def score_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, threshold: f
 
 
 def keep_good(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` whose text is kept, with all their columns."""
-    scored = score_quality(docs, **options)
-    return docs.join(scored.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """The rows of ``docs`` whose text is kept, with all their columns.
+
+    Rows without an id, or with the same one, are judged by their own text;
+    repeated rows stay once.
+    """
+    return frames.keep_rows(docs, score_quality(docs, **options).where("kept"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -277,9 +277,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return {"_row": head["row"][once].view(np.int64), "_kept": texts}
 
     cleaned = _without_repeats(docs, finish, "_row bigint, _kept string")
-    row = F.xxhash64(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")))
-    joined = docs.withColumn("_id", row).withColumn("_had", F.col("text").isNotNull()).drop("text").join(cleaned, F.col("_id") == F.col("_row"))
-    return joined.withColumn("text", F.when(F.col("_had"), F.col("_kept"))).select(*docs.columns)
+    # The other columns travel as one struct, so that their names can't clash with those used here.
+    others = F.struct(*[name for name in docs.columns if name != "text"])
+    joined = docs.select(frames.row_key().alias("_row"), F.col("text").isNotNull().alias("had"), others.alias("doc")).join(cleaned, "_row")
+    text = F.when(F.col("had"), F.col("_kept"))
+    return joined.select(*[(text if name == "text" else F.col("doc")[name]).alias(name) for name in docs.columns])
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

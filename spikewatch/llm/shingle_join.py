@@ -67,7 +67,7 @@ def _survey(docs: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             for rows in slices(batch):
                 bounds, values, key = _sets(rows, size)
-                yield {"doc_id": rows.column("doc_id"), "n": np.diff(bounds), "key": key, "shingle": none(len(key)), "times": none(len(key))}
+                yield {"doc_id": rows.column("doc_id"), "row_key": rows.column("row_key"), "n": np.diff(bounds), "key": key, "shingle": none(len(key)), "times": none(len(key))}
                 seen.append(np.sort(values))
                 if sum(map(len, seen)) > 1 << 22:
                     yield common(seen, none)
@@ -81,9 +81,9 @@ def _survey(docs: DataFrame, size: int) -> DataFrame:
         times = np.diff(np.append(starts, len(values)))
         often = times >= max(2, FREQUENT * len(values))
         n = int(often.sum())
-        return {"doc_id": none(n), "n": none(n), "key": none(n), "shingle": values[starts[often]].view(np.int64), "times": times[often]}
+        return {"doc_id": none(n), "row_key": none(n), "n": none(n), "key": none(n), "shingle": values[starts[often]].view(np.int64), "times": times[often]}
 
-    return frames.map_parts(docs, work, "doc_id bigint, n bigint, key bigint, shingle bigint, times bigint")
+    return frames.map_parts(docs, work, "doc_id bigint, row_key bigint, n bigint, key bigint, shingle bigint, times bigint")
 
 
 def _pairs(shingles: np.ndarray, need: int, classes: int) -> np.ndarray:
@@ -235,14 +235,14 @@ def _similar(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _verified(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links that connect the similar sets of each cluster; ``members`` has ``doc_id, key, cluster``."""
+    """Links that connect the similar sets of each cluster; ``members`` has ``row_key, key, cluster``."""
     tiles = members.groupBy("cluster").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     placed = members.join(tiles, "cluster").withColumn("tile", F.pmod(F.hash("key"), F.col("tiles")))
 
     def read(batch: pa.RecordBatch) -> Iterator[dict]:
         for rows in slices(batch):
             bounds, values, key = _sets(rows, size)
-            right = np.flatnonzero(key == rows.column("key").to_numpy())  # ids may repeat with other texts
+            right = np.flatnonzero(key == rows.column("key").to_numpy())  # other texts may have the same hash
             sets = [values[a:b].tobytes() for a, b in zip(bounds[right].tolist(), bounds[right + 1].tolist())]
             yield {name: rows.column(name).take(pa.array(right)) for name in ("key", "cluster", "tile", "tiles")} | {"shingles": sets}
 
@@ -254,7 +254,7 @@ def _verified(docs: DataFrame, members: DataFrame, size: int, percent: int) -> D
         linked = np.flatnonzero(root != np.arange(len(key)))
         return pa.table({"a": key[linked], "b": key[root[linked]]})
 
-    texts = docs.join(placed.withColumnRenamed("doc_id", "member"), F.col("doc_id") == F.col("member"))
+    texts = docs.join(placed, "row_key")
     sets = frames.map_arrow(texts.select("text", "key", "cluster", "tile", "tiles"), read, "key bigint, cluster bigint, tile int, tiles int, shingles binary")
     # Every two tiles of a cluster meet once; nearly all clusters are one tile.
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
@@ -263,42 +263,48 @@ def _verified(docs: DataFrame, members: DataFrame, size: int, percent: int) -> D
 
 
 def group_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id, n_shingles, component_id, row_key, component`` for every row of ``docs`` (``doc_id``, ``text``).
 
     Words are runs without ASCII white space, with A-Z lower-cased.  A text's
     set has its distinct ``size``-word shingles, or its whole word sequence if
     it has fewer words.  Texts are linked when ``percent`` percent of the union
     of their sets is in both, and ``component_id`` is the smallest id that
     links lead to.  Null texts and those without words have an empty set and
-    are linked with nothing.  Repeated rows give rows of their own; columns
-    other than the two are ignored.
+    are linked with nothing.  ``component`` is the same for all texts of a
+    group, also where none has an id, and null for an empty set.  Repeated rows
+    give rows of their own; columns other than the two are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), frames.row_key().alias("row_key"))
     survey = frames.written(_survey(docs, size), "shingle-survey")
-    sets = survey.where("shingle is null").select("doc_id", "n", "key")
+    sets = survey.where("shingle is null").select("doc_id", "row_key", "n", "key")
     total = sets.agg(F.sum("n")).first()[0] or 0
     frequent = survey.where("shingle is not null").groupBy("shingle").agg(F.sum("times").alias("times"))
     frequent = frequent.where(F.col("times") >= FREQUENT * total / 2).toPandas()
     shingles = frequent["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(shingles)
-    met = components.components(_candidates(docs, size, percent, shingles[order], frequent["times"].to_numpy(np.int64)[order]))
+    met = components.components(_candidates(docs.select("text"), size, percent, shingles[order], frequent["times"].to_numpy(np.int64)[order]))
 
     # One document stands for all that have the same set.
-    classes = frames.written(sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id")), "shingle-classes")
-    members = classes.join(met.withColumnRenamed("node", "key").withColumnRenamed("component", "cluster"), "key")
+    classes = frames.written(sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key")), "shingle-classes")
+    members = classes.select("key", "row_key").join(met.withColumnRenamed("node", "key").withColumnRenamed("component", "cluster"), "key")
     linked = components.components(_verified(docs, members, size, percent))
     known = classes.join(linked.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     smallest = known.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    found = known.join(smallest, "component").select("key", "component_id")
+    found = known.join(smallest, "component").select("key", "component_id", "component")
     named = sets.withColumn("key", F.when(F.col("n") > 0, F.col("key"))).join(found, "key", "left")
-    return named.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return named.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "row_key", "component")
 
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """One row of ``docs`` for each group of similar texts, with all its columns; texts without words all stay."""
+    """One row of ``docs`` for each group of similar texts, with all its columns.
+
+    It is the one with the smallest id; a row without an id stays only if its
+    whole group has none.  Texts without words all stay, repeated rows once.
+    """
     groups = group_similar(docs, **options)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    group = F.coalesce("component", "row_key")
+    return frames.keep_rows(docs, first.groupBy(group).agg(F.min("row_key").alias("row_key")))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,8 +79,12 @@ def with_copies(docs: DataFrame, seed: int = 17, **mix) -> DataFrame:
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as it is taken, with the columns of ``docs``."""
-    taken = with_copies(docs, **options).where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    used = ("doc_id", "text", "source")
+    # The other columns travel as one struct, so that their names can't clash with those used here.
+    others = F.struct(F.lit(0).alias("_"), *[name for name in docs.columns if name not in used])
+    taken = with_copies(docs.select(*used, others.alias("doc")), **options).where("copies > 0")
+    copied = taken.select(*used, "doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return copied.select(*[(F.col(name) if name in used else F.col("doc")[name]).alias(name) for name in docs.columns])
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

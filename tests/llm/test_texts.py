@@ -149,6 +149,30 @@ def test_held_out_languages(spark):
     assert found[900] == found[901] == "und" and all(found[k] == lang for k, _, lang in made if k >= 60)
 
 
+def test_filters_judge_rows_and_keep_their_columns(spark):
+    """Rows without an id or with the same one, and columns named like those used inside; all made up."""
+    rng = random.Random(8)
+    text = lambda: " ".join("".join(rng.choices("aeiorstln", k=6)) for _ in range(90))
+    a, b, c, d = (text() for _ in range(4))
+    rows = [(1, a), (1, b), (2, a + " more"), (None, c), (None, c + " more"), (None, d), (None, a), (3, None), (4, ""), (1, b), (5, "# $ " * 60)]
+    names = ["source", "size", "copies", "row_key", "component", "doc", "key", "_row", "_id", "_group", "_kept", "had"]
+    docs = spark.createDataFrame([(k, x, *[f"{name} {x}" for name in names]) for k, x in rows], "doc_id bigint, text string, " + ", ".join(f"{x} string" for x in names))
+    whole = lambda found: all(r[name] == f"{name} {r['text']}" for r in found for name in names)
+
+    found = shingle_join.keep_one_of_each(docs, size=5, percent=80).collect()
+    kept = collections.Counter((r["doc_id"], r["text"]) for r in found)
+    assert whole(found) and docs.columns == list(found[0].asDict())
+    assert sum(kept[None, x] for x in (c, c + " more")) == 1
+    assert {k: n for k, n in kept.items() if k[1] not in (c, c + " more")} == {k: 1 for k in [(1, a), (1, b), (None, d), (3, None), (4, ""), (5, "# $ " * 60)]}
+
+    found = quality_votes.keep_good(docs).collect()
+    assert whole(found) and sorted((last(r["doc_id"]), r["text"]) for r in found) == sorted({(last(k), x) for k, x in rows if x and len(x) > 300})
+    assert whole(source_mix.mix_documents(docs).collect())
+
+    found = repeated_passages.remove_repeats(docs.where("doc_id in (1, 2, 3)").dropDuplicates(["text"])).collect()
+    assert {r["_id"]: r["text"] for r in found} == {f"_id {a}": a, f"_id {b}": b, f"_id {a} more": " more", "_id None": None}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for made in (shingle_join.group_similar(none), repeated_passages.measure_repeats(none), quality_votes.score_quality(none), source_mix.mix_documents(none)):
