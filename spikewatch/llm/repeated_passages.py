@@ -29,7 +29,9 @@ WINDOW = 50
 #: Bytes of the stretches whose hashes are anchors; any window holds WINDOW - ANCHOR + 1 of them.
 ANCHOR = 16
 #: Text whose suffixes are sorted at once, unless the windows of one anchor are more.
-ARRAY_BYTES = 2 << 20
+ARRAY_BYTES = 3 << 20
+#: Text whose anchors are found at once; the arrays for it fit the processor's cache.
+CACHED_BYTES = 1 << 17
 
 _LAST = np.int64((1 << 63) - 1)  # a null id is later than all others
 _SEEN = np.dtype([("anchor", "<u8"), ("row", "<u4")])
@@ -69,6 +71,16 @@ def _bodies(table: pa.Table) -> np.ndarray:
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring windows with the same anchor: ``(anchor, text, start, number of windows)``."""
+    found, start = [_anchors_of(data[:0], offsets[:1])], 0
+    while start < len(offsets) - 1:
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + CACHED_BYTES, "right")) - 1)
+        anchor, text, at, count = _anchors_of(data[offsets[start] : offsets[end]], offsets[start : end + 1] - offsets[start])
+        found.append((anchor, text + start, at + offsets[start], count))
+        start = end
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _anchors_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     last = offsets[1:] - WINDOW  # start of the last window of each text
     if len(data) < WINDOW or not (last >= offsets[:-1]).any():
         none = np.zeros(0, np.int64)
@@ -88,6 +100,11 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return least[starts[whole]], text[whole], starts[whole], count[whole]
 
 
+def _places(anchor: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """One number for an anchor in a document; two with the same number only cost a stretch of text too many."""
+    return mix(anchor) + row
+
+
 def _cuts(parts: np.ndarray, data: np.ndarray) -> Iterator[np.ndarray]:
     """Stretches of documents to remove, from parts whose equal windows are all here."""
     sizes = parts["size"].astype(np.int64)
@@ -160,22 +177,24 @@ def _without_repeats(docs: DataFrame, finish: Callable[[np.ndarray, np.ndarray,
     texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
 
     def see(batch: pa.RecordBatch) -> Iterator[dict]:
-        for big in slices(batch, most=8 << 20):
-            found = []
-            for rows in slices(big):
-                anchor, text, _, _ = anchored_runs(*column_bytes(rows.column("text")))
-                seen = np.empty(len(anchor), _SEEN)
-                seen["anchor"], seen["row"] = anchor, rows.column("row").to_numpy().view(np.uint64)[text] & np.uint64(0xFFFFFFFF)
-                found.append(seen)
-            seen = np.concatenate(found)
-            yield _deal(seen["anchor"], buckets, seen)
+        for rows in slices(batch, most=8 << 20):
+            anchor, text, _, _ = anchored_runs(*column_bytes(rows.column("text")))
+            seen = np.empty(len(anchor), _SEEN)
+            seen["anchor"], seen["row"] = anchor, rows.column("row").to_numpy().view(np.uint64)[text] & np.uint64(0xFFFFFFFF)
+            yield _deal(anchor, buckets, seen)
 
     def share(bucket: pa.Table) -> pa.Table:
-        """Anchors that at least two documents have, with these documents."""
-        seen = np.unique(_heads(bucket, _SEEN))
-        same = seen["anchor"][1:] == seen["anchor"][:-1]
-        seen = seen[np.append(False, same) | np.append(same, False)]
-        return table_of(_deal(seen["row"].astype(np.uint64), buckets, seen))
+        """Anchors that at least two documents have, dealt out to these documents."""
+        seen = _heads(bucket, _SEEN)
+        seen = seen[np.argsort(seen["anchor"])]
+        anchor, row = seen["anchor"].copy(), seen["row"].astype(np.uint64)
+        first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])[: len(anchor)])
+        several = np.minimum.reduceat(row, first) != np.maximum.reduceat(row, first) if len(first) else first > 0
+        several = np.repeat(several, np.diff(np.append(first, len(row))))
+        row, place = row[several], _places(anchor[several], row[several])
+        order = np.argsort(place)
+        order = order[np.append(True, place[order[1:]] != place[order[:-1]])[: len(order)]]
+        return table_of(_deal(row[order], buckets, place[order]))
 
     def pack(batch: pa.RecordBatch) -> Iterator[dict]:
         for rows in slices(batch, most=8 << 20):
@@ -188,17 +207,15 @@ def _without_repeats(docs: DataFrame, finish: Callable[[np.ndarray, np.ndarray,
 
     def take(shared: pa.Table, packed: pa.Table) -> pa.Table:
         """The stretches of text at shared anchors."""
-        seen, head, data = np.unique(_heads(shared, _SEEN)), _heads(packed, _DOC), _bodies(packed)
+        key, head, data = np.sort(_heads(shared, np.dtype("<u8"))), _heads(packed, _DOC), _bodies(packed)
         offsets = np.concatenate([[0], np.cumsum(head["size"].astype(np.int64))])
         out = {"bucket": [], "head": [], "body": []}
-        key = mix(seen["anchor"]) + seen["row"].astype(np.uint64)
-        key.sort()
         start = 0
         while start < len(head) and len(key):
             end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + (2 << 20), "right")) - 1)
             part, base = data[offsets[start] : offsets[end]], offsets[start]
             anchor, text, at, count = anchored_runs(part, offsets[start : end + 1] - base)
-            want = mix(anchor) + (head["row"][start:end][text] & np.uint64(0xFFFFFFFF))
+            want = _places(anchor, head["row"][start:end][text] & np.uint64(0xFFFFFFFF))
             hit = key[np.minimum(np.searchsorted(key, want), len(key) - 1)] == want
             anchor, text, at, count = anchor[hit], text[hit], at[hit], count[hit]
             parts = np.empty(len(anchor), _PART)
