@@ -1,21 +1,24 @@
 """Language of a text by interpolated Kneser-Ney models of its characters.
 
 Every language has a model of four-character sequences inside words.  A text
-goes to the language whose model needs the fewest bits per character.  All
-models share one sorted array of packed character sequences for each length,
-with a column of log probabilities for each language, so a sequence is looked
-up once for all languages.  Counts come from every labelled text; how sure a
-prediction is gets calibrated on a bounded sample of them.
+goes to the language whose model needs the fewest bits per character.  The
+models keep every sequence counted, however rare, so they are tables in the
+shared folder and no task or driver holds them whole: texts are packed into
+bags, and each bag is joined to the sequences that occur in it.  How sure a
+prediction is gets calibrated on a bounded sample of the labelled texts.
 """
 
 from __future__ import annotations
 
+import pickle
+import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +26,10 @@ from spikewatch.llm import frames
 from spikewatch.llm.textbytes import Words, column_bytes, slices
 
 ORDER = 4
-_BITS = np.uint64(16)
 UNKNOWN = "und"
 
-#: Distinct (language, sequence) pairs that a model holds at most; beyond it the rarest are left out.
-MOST_SEQUENCES = 2_000_000
+#: Bytes of text whose words make up one bag.
+BAG_BYTES = 8 << 20
 #: Labelled texts that calibrate the score.
 CALIBRATION_TEXTS = 2000
 
@@ -44,12 +46,8 @@ class _Letters:
         return cls.table
 
 
-def _sequences(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Packed four-character sequences of the distinct words.
-
-    Returns the words, the distinct word of each, and for every letter and
-    word end its distinct word and its sequence.  Other characters end a word.
-    """
+def _distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray, bytes]:
+    """The words, the number of the distinct word that each is, and the distinct words as one text."""
     words = Words(data, offsets)
     h = words.hashes()
     order = np.argsort(h)
@@ -58,7 +56,14 @@ def _sequences(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray
     kind = np.empty(len(h), np.int64)
     kind[order] = np.cumsum(new) - 1
     raw, first = data.tobytes(), order[new]
-    text = b"\n\n\n".join([b"", *[raw[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())], b""])
+    return words, kind, b"\n\n\n".join([b"", *[raw[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())], b""])
+
+
+def _sequences(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """For every letter and word end of the distinct words its word and its packed four-character sequence.
+
+    Other characters end a word.
+    """
     points = np.frombuffer(text.decode().lower().encode("utf-32-le"), np.uint32)
     letter = _Letters.get()[points]
     folded = np.where(letter, np.where(points < 0x10000, points, points * np.uint32(40503) & np.uint32(0xFFFF)), 0x20).astype(np.uint64)
@@ -69,7 +74,7 @@ def _sequences(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray
     scored[1:] |= letter[:-1]
     at = np.flatnonzero(scored[ORDER - 1 :])
     of = (np.cumsum(points == 10)[ORDER - 1 :] // 3 - 1)[at]
-    return words, kind, of, packed[at]
+    return of, packed[at]
 
 
 def count_sequences(docs: DataFrame) -> DataFrame:
@@ -86,7 +91,8 @@ def count_sequences(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for rows in slices(batch):
-                words, kind, of, packed = _sequences(*column_bytes(rows.column("text")))
+                words, kind, text = _distinct_words(*column_bytes(rows.column("text")))
+                of, packed = _sequences(text)
                 langs = rows.column("lang").to_pylist()
                 for lang in {*langs}:
                     own = np.array([x == lang for x in langs])[words.text] if len(words) else np.zeros(0, bool)
@@ -103,130 +109,163 @@ def count_sequences(docs: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "sequence").agg(F.sum("n").alias("n"))
 
 
+def _last(size: int) -> F.Column:
+    """The last ``size`` characters of a packed sequence."""
+    return F.col("sequence").bitwiseAND(F.lit((1 << 16 * size) - 1 if size < ORDER else -1).cast("bigint"))
+
+
+def _by_lang(column: pa.Array, field: str, langs: int) -> np.ndarray:
+    """A row of numbers by language from each list of ``lang`` and ``field``; 0 where a language isn't listed."""
+    out = np.zeros((len(column), langs))
+    listed = pc.list_flatten(column)
+    out[pc.list_parent_indices(column).to_numpy(), pc.struct_field(listed, "lang").to_numpy()] = pc.struct_field(listed, field).to_numpy()
+    return out
+
+
+def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The words of about ``BAG_BYTES`` of text as one row, with the distinct sequences in them."""
+
+    keys, parts, sequences, size = [], [], [], 0
+
+    def bag() -> dict:
+        return {"bag": [uuid.uuid4().hex], "keys": [keys], "words": [pickle.dumps(parts)], "sequences": [np.unique(np.concatenate(sequences))]}
+
+    for batch in batches:
+        for rows in slices(batch):
+            data, offsets = column_bytes(rows.column("text"))
+            words, kind, text = _distinct_words(data, offsets)
+            # The order of a text's words doesn't matter, and the steps between sorted ones pack well.
+            n_kinds = int(kind.max(initial=0)) + 1
+            steps = np.diff(np.sort(words.text * n_kinds + kind), prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8)
+            parts.append((words.counts, n_kinds, zlib.compress(steps.T.tobytes(), 1), zlib.compress(text, 1)))
+            keys += rows.column("key").to_pylist()
+            sequences.append(np.unique(_sequences(text)[1]).astype(np.int64))
+            size += len(data)
+            if size >= BAG_BYTES:
+                yield bag()
+                keys, parts, sequences, size = [], [], [], 0
+    if parts:
+        yield bag()
+
+
 @dataclass
 class LanguageModels:
-    """Tables by length: sorted sequences with log probabilities, sorted contexts with log weights of the shorter sequence."""
+    """Counts in the shared folder, and the few numbers that every sequence needs.
+
+    ``sequences`` has ``size, sequence, found`` and ``contexts`` has ``size,
+    context, followed``: lists with an entry for each language that has the
+    sequence, or sequences after that context.
+    """
 
     langs: list[str]
-    keys: list[np.ndarray]
-    logs: list[np.ndarray]
-    contexts: list[np.ndarray]
-    weights: list[np.ndarray]
+    sequences: DataFrame
+    contexts: DataFrame
+    #: By size and language.
+    discounts: np.ndarray
+    letters: int
     sharpness: float = 20.0
 
     @classmethod
-    def fit(cls, counts: pd.DataFrame) -> LanguageModels:
+    def fit(cls, counts: DataFrame) -> LanguageModels:
         """From ``lang, sequence, n``.
 
         The longest sequences have their own counts.  A shorter one counts the
         distinct characters seen before it, so that a character known from one
         context only isn't taken as likely elsewhere.
         """
-        langs = sorted(counts["lang"].unique())
-        column = np.searchsorted(langs, counts["lang"].to_numpy())
-        packed, n = counts["sequence"].to_numpy().astype(np.uint64), counts["n"].to_numpy(float)
-        tables: list[tuple[np.ndarray, np.ndarray]] = []
-        for size in range(ORDER, 0, -1):
-            keys, where = np.unique(packed, return_inverse=True)
-            table = np.zeros((len(keys), len(langs)))
-            np.add.at(table, (where, column), n)
-            tables.append((keys, table))
-            key, column = np.nonzero(table)
-            packed, n = keys[key] & np.uint64((1 << 16 * (size - 1)) - 1), np.ones(len(key))
-        made = cls(langs, [], [], [], [])
-        lower_keys, lower = np.zeros(1, np.uint64), np.full((1, len(langs)), 1.0 / max(len(tables[-1][0]), 1))
-        for size, (keys, table) in enumerate(reversed(tables), 1):
-            contexts, where = np.unique(keys >> _BITS, return_inverse=True)
-            total, kinds = np.zeros((len(contexts), len(langs))), np.zeros((len(contexts), len(langs)))
-            np.add.at(total, where, table)
-            np.add.at(kinds, where, table > 0)
-            once, twice = (table == 1).sum(0), (table == 2).sum(0)
-            discount = np.clip((once + 0.5) / (once + 2 * twice + 1), 0.1, 0.9)
-            left = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
-            shorter = lower[np.searchsorted(lower_keys, keys & np.uint64((1 << 16 * (size - 1)) - 1))]
-            p = np.maximum(table - discount, 0) / np.maximum(total[where], 1) + left[where] * shorter
-            made.keys.append(keys)
-            made.logs.append(np.log(p).astype(np.float32))
-            made.contexts.append(contexts)
-            made.weights.append(np.log(left).astype(np.float32))
-            lower_keys, lower = keys, p
-        return made
-
-    def _log_p(self, packed: np.ndarray) -> np.ndarray:
-        """Log probability of the last character of each sequence, by language."""
-        distinct, back = np.unique(packed, return_inverse=True)
-        out = np.zeros((len(distinct), len(self.langs)), np.float32)
-        open_ = np.arange(len(distinct))
-        for size in range(ORDER, 0, -1):
-            key = distinct[open_] & np.uint64((1 << 16 * size) - 1) if size < 4 else distinct[open_]
-            at = np.minimum(np.searchsorted(self.keys[size - 1], key), len(self.keys[size - 1]) - 1)
-            found = self.keys[size - 1][at] == key
-            out[open_[found]] += self.logs[size - 1][at[found]]
-            open_, key = open_[~found], key[~found]
-            context = np.minimum(np.searchsorted(self.contexts[size - 1], key >> _BITS), len(self.contexts[size - 1]) - 1)
-            known = self.contexts[size - 1][context] == key >> _BITS
-            out[open_[known]] += self.weights[size - 1][context[known]]
-        out[open_] -= np.float32(np.log(max(len(self.keys[0]), 1)))
-        return out[back]
-
-    def cross_entropy(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Nats per character of every text in every language, and the characters scored."""
-        words, kind, of, packed = _sequences(data, offsets)
-        n_kinds = int(kind.max(initial=-1)) + 1
-        logs = self._log_p(packed)
-        size = np.bincount(words.text, np.bincount(of, minlength=n_kinds)[kind], words.n_texts)
-        total = np.empty((words.n_texts, len(self.langs)))
-        for k in range(len(self.langs)):
-            total[:, k] = np.bincount(words.text, np.bincount(of, logs[:, k], n_kinds)[kind], words.n_texts)
-        return -total / np.maximum(size, 1)[:, None], size
-
-    def chances(self, entropy: np.ndarray) -> np.ndarray:
-        """Probability of each language from the cross-entropies of a text."""
-        x = -self.sharpness * (entropy - entropy.min(1, keepdims=True))
-        return np.exp(x) / np.exp(x).sum(1, keepdims=True)
-
-
-def train(docs: DataFrame, most: int = MOST_SEQUENCES, calibration: int = CALIBRATION_TEXTS) -> LanguageModels:
-    """Models for every language that labels a row of ``docs`` (``text``, ``lang``).
+        langs = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
+        if not langs:
+            raise ValueError("no labelled text with letters to learn from")
+        rows = counts.select((F.array_position(F.lit(langs), F.col("lang")) - 1).cast("int").alias("lang"), "sequence", "n")
+        every = rows.withColumn("size", F.lit(ORDER))
+        for size in range(ORDER - 1, 0, -1):
+            rows = frames.written(rows.groupBy("lang", _last(size).alias("sequence")).agg(F.count("*").alias("n")), "shorter-sequences")
+            every = every.union(rows.withColumn("size", F.lit(size)))
+        sequences = every.groupBy("size", "sequence").agg(F.collect_list(F.struct("lang", "n")).alias("found"))
+        contexts = every.groupBy("size", F.shiftrightunsigned("sequence", 16).alias("context"), "lang").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+        contexts = contexts.groupBy("size", "context").agg(F.collect_list(F.struct("lang", "total", "kinds")).alias("followed"))
+        discounts = np.zeros((ORDER, len(langs)))
+        for r in every.groupBy("size", "lang").agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect():
+            discounts[r["size"] - 1, r["lang"]] = np.clip((r["once"] + 0.5) / (r["once"] + 2 * r["twice"] + 1), 0.1, 0.9)
+        return cls(langs, frames.written(sequences, "sequences"), frames.written(contexts, "contexts"), discounts, rows.select("sequence").distinct().count())
+
+    def _chances(self, wanted: DataFrame) -> DataFrame:
+        """``sequence, chance``: how likely the last character of each distinct ``sequence`` is after the others, by language."""
+        n_langs, shorter = len(self.langs), None
+        for size in range(1, ORDER + 1):
+            own = wanted.select(_last(size).alias("sequence")).distinct().withColumn("context", F.shiftrightunsigned("sequence", 16))
+            own = own.join(self.sequences.where(F.col("size") == size).drop("size"), "sequence", "left")
+            own = own.join(self.contexts.where(F.col("size") == size).drop("size"), "context", "left")
+            if shorter is None:
+                own = own.withColumn("chance", F.array_repeat(F.lit(1.0 / self.letters), n_langs))
+            else:
+                own = own.withColumn("end", _last(size - 1)).join(shorter.withColumnRenamed("sequence", "end"), "end")
+
+            def work(batch: pa.RecordBatch, discount: np.ndarray = self.discounts[size - 1]) -> Iterator[dict]:
+                n = _by_lang(batch.column("found"), "n", n_langs)
+                total, kinds = (_by_lang(batch.column("followed"), x, n_langs) for x in ("total", "kinds"))
+                left = np.where(total > 0, discount * kinds / np.maximum(total, 1), 1.0)
+                chance = np.maximum(n - discount, 0) / np.maximum(total, 1) + left * batch.column("chance").flatten().to_numpy().reshape(-1, n_langs)
+                yield {"sequence": batch.column("sequence"), "chance": list(chance)}
+
+            found = frames.map_arrow(own.select("sequence", "found", "followed", "chance"), work, "sequence bigint, chance array<double>")
+            shorter = frames.written(found, "chances")
+        return shorter
+
+    def cross_entropies(self, texts: DataFrame) -> DataFrame:
+        """``key, entropy, size`` for every row of ``texts`` (``key``, ``text``): nats per character in every language, and the characters scored."""
+        n_langs, kind = len(self.langs), dict(texts.dtypes)["key"]
+        bags = frames.written(frames.map_parts(texts.select("key", "text"), _bags, f"bag string, keys array<{kind}>, words binary, sequences array<bigint>"), "bags")
+        inside = bags.select(F.col("bag").alias("of_bag"), F.explode("sequences").alias("sequence"))
+        chances = self._chances(frames.written(inside.select("sequence").distinct(), "wanted-sequences"))
+        schema = f"key {kind}, entropy array<double>, size bigint"
+        columns = frames.arrow_schema(schema)
+
+        def score(bag: pa.Table, found: pa.Table) -> pa.Table:
+            found = found.sort_by("sequence").combine_chunks()
+            sequences, logs = found["sequence"].to_numpy(), np.log(found["chance"].combine_chunks().flatten().to_numpy().reshape(-1, n_langs))
+            entropy, sizes = [], []
+            for counts, n_kinds, steps, words in pickle.loads(bag["words"][0].as_py()):
+                steps = np.ascontiguousarray(np.frombuffer(zlib.decompress(steps), np.uint8).reshape(8, -1).T)
+                text, kinds = np.divmod(np.cumsum(steps.view("<i8").ravel()), n_kinds)
+                of, packed = _sequences(zlib.decompress(words))
+                at = np.searchsorted(sequences, packed.astype(np.int64))
+                size = np.bincount(text, np.bincount(of, minlength=n_kinds)[kinds], len(counts))
+                total = np.empty((len(counts), n_langs))
+                for k in range(n_langs):
+                    total[:, k] = np.bincount(text, np.bincount(of, logs[at, k], n_kinds)[kinds], len(counts))
+                entropy.extend(-total / np.maximum(size, 1)[:, None])
+                sizes.append(size.astype(np.int64))
+            return pa.Table.from_batches([frames.record_batch({"key": bag["keys"].combine_chunks().flatten(), "entropy": entropy, "size": np.concatenate(sizes)}, columns)])
+
+        return bags.select("bag", "keys", "words").groupBy("bag").cogroup(inside.join(chances, "sequence").groupBy("of_bag")).applyInArrow(score, schema)
+
+
+def _shares(entropy: np.ndarray, sharpness: float) -> np.ndarray:
+    """Probability of each language from the cross-entropies of a text."""
+    x = -sharpness * (entropy - entropy.min(1, keepdims=True))
+    return np.exp(x) / np.exp(x).sum(1, keepdims=True)
+
+
+def train(docs: DataFrame, calibration: int = CALIBRATION_TEXTS) -> LanguageModels:
+    """Models for every language that labels a row of ``docs`` (``text``, ``lang``) with letters.
 
     Rows without text or label teach nothing.  Repeated rows count each time.
     """
     docs = docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("text is not null and lang is not null")
-    counts = frames.written(count_sequences(docs), "character-counts")
-    by_size = sorted(counts.groupBy(F.floor(F.log2("n")).alias("size")).count().collect(), reverse=True)
-    rows, least = 0, 0
-    for size, n in by_size:
-        rows += n
-        if rows > most:
-            least = 2 ** (size + 1)
-            break
-    found = counts.where(F.col("n") >= least).toPandas()
-    if found.empty:
-        raise ValueError("no labelled text with letters to learn from")
-    models = LanguageModels.fit(found)
+    models = LanguageModels.fit(frames.written(count_sequences(docs), "character-counts"))
     # The sharpness that makes the chances of sample labels most likely.
-    sample = _entropies(docs.orderBy(F.xxhash64("text"), "lang").limit(calibration), models, "lang").toPandas()
-    sample = sample[sample["size"] > 0]
-    entropy, label = np.array(sample["entropy"].tolist()), np.searchsorted(models.langs, sample["lang"])
-    losses = {}
-    for sharpness in 2.0 ** np.arange(0, 9):
-        models.sharpness = float(sharpness)
-        known = label < len(models.langs)
-        losses[models.sharpness] = -np.log(np.maximum(models.chances(entropy[known])[np.arange(known.sum()), label[known]], 1e-6)).mean() if known.any() else 0.0
-    models.sharpness = min(losses, key=losses.get)
+    sample = docs.orderBy(F.xxhash64("text"), "lang").limit(calibration).withColumnRenamed("lang", "key")
+    sample = models.cross_entropies(sample).where("size > 0").toPandas()
+    if len(sample):
+        entropy, label = np.array(sample["entropy"].tolist()), np.searchsorted(models.langs, sample["key"])
+        losses = {}
+        for sharpness in 2.0 ** np.arange(0, 9):
+            losses[float(sharpness)] = -np.log(np.maximum(_shares(entropy, sharpness)[np.arange(len(label)), label], 1e-6)).mean()
+        models.sharpness = min(losses, key=losses.get)
     return models
 
 
-def _entropies(docs: DataFrame, models: LanguageModels, *keep: str) -> DataFrame:
-    def work(batch: pa.RecordBatch) -> Iterator[dict]:
-        for rows in slices(batch):
-            entropy, size = models.cross_entropy(*column_bytes(rows.column("text")))
-            yield {name: rows.column(name) for name in keep} | {"entropy": list(entropy), "size": size.astype(np.int64)}
-
-    kinds = dict(docs.dtypes)
-    return frames.map_arrow(docs.select(*keep, "text"), work, ", ".join(f"{x} {kinds[x]}" for x in keep) + ", entropy array<double>, size bigint")
-
-
 def predict(docs: DataFrame, models: LanguageModels, reject_below: float = 0.5) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -234,17 +273,17 @@ def predict(docs: DataFrame, models: LanguageModels, reject_below: float = 0.5)
     score 0, and for one whose best language has a chance under
     ``reject_below``.  Only the text decides; other columns are ignored.
     """
+    langs, sharpness = models.langs, models.sharpness
 
     def work(batch: pa.RecordBatch) -> Iterator[dict]:
-        for rows in slices(batch):
-            entropy, size = models.cross_entropy(*column_bytes(rows.column("text")))
-            best = entropy.argmin(1)
-            score = np.where(size > 0, models.chances(entropy)[np.arange(len(best)), best], 0.0)
-            known = (size > 0) & (score >= reject_below)
-            yield {"doc_id": rows.column("doc_id"), "lang_pred": [models.langs[k] if ok else UNKNOWN for k, ok in zip(best, known)], "score": score}
-
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    return frames.map_arrow(texts, work, "doc_id bigint, lang_pred string, score double")
+        entropy, size = batch.column("entropy").flatten().to_numpy().reshape(-1, len(langs)), batch.column("size").to_numpy()
+        best = entropy.argmin(1)
+        score = np.where(size > 0, _shares(entropy, sharpness)[np.arange(len(best)), best], 0.0)
+        known = (size > 0) & (score >= reject_below)
+        yield {"doc_id": batch.column("key"), "lang_pred": [langs[k] if ok else UNKNOWN for k, ok in zip(best, known)], "score": score}
+
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("key"), F.col("text").cast("string"))
+    return frames.map_arrow(models.cross_entropies(texts), work, "doc_id bigint, lang_pred string, score double")
 
 
 def is_held_out(doc_id: str = "doc_id") -> F.Column:

@@ -149,6 +149,21 @@ def test_held_out_languages(spark):
     assert found[900] == found[901] == "und" and all(found[k] == lang for k, _, lang in made if k >= 60)
 
 
+def test_rare_languages_keep_their_sequences(spark):
+    """A made-up language with one short text beside one with many; chances add up over all letters seen."""
+    rng = random.Random(6)
+    made = [(k, " ".join("".join(rng.choices(["ka", "to", "mi", "ra"], k=3)) for _ in range(50)), "aa") for k in range(40)]
+    docs = spark.createDataFrame([*made, (100, "zwolg", "bb")], "doc_id bigint, text string, lang string")
+    models = language_models.train(docs)
+    assert models.langs == ["aa", "bb"]
+    assert {r["doc_id"]: r["lang_pred"] for r in language_models.predict(docs, models, reject_below=0.0).collect()} == {k: "aa" for k in range(40)} | {100: "bb"}
+    # After "lg" of the one text every letter, seen or not, has its share of one whole.
+    start = sum(ord(c) << 16 * k for k, c in zip((3, 2, 1), "olg"))
+    wanted = spark.createDataFrame([(start + ord(c),) for c in "katomirzwlg "], "sequence bigint")
+    total = np.sum([r["chance"] for r in models._chances(wanted).collect()], axis=0)
+    assert np.allclose(total, 1)
+
+
 def test_filters_judge_rows_and_keep_their_columns(spark):
     """Rows without an id or with the same one, and columns named like those used inside; all made up."""
     rng = random.Random(8)
