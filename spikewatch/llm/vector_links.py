@@ -24,6 +24,8 @@ GRID = 2
 CELL = 4
 #: Rows of a cell that are compared at once.
 TILE = 1024
+#: A cell with more rows is split into parts of about so many; every two parts meet in a group of their own.
+PART_ROWS = 1 << 14
 
 
 def _rotation(size: int) -> np.ndarray:
@@ -47,7 +49,21 @@ def _links(left: np.ndarray, right: np.ndarray, parts: list[np.ndarray], block:
     return a[own], b[own]
 
 
-def link_vectors(vectors: DataFrame, least: float = 0.98, blocks: int = BLOCKS) -> DataFrame:
+def _split_cells(placed: DataFrame, most: int) -> DataFrame:
+    """``placed`` with the group of each row (``i``, ``j``) in its cell, and whether it ``looks`` for links there or is ``seen``.
+
+    Every row of a cell looks in one group at each row at home there, so no
+    group grows with its cell.
+    """
+    cell = ["label", "size", "block", "x", "y"]
+    large = placed.groupBy(*cell).count().where(F.col("count") > most).select(*cell, F.ceil(F.col("count") / most).alias("parts"))
+    rows = placed.join(F.broadcast(large), cell, "left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("bigint"))).withColumn("part", F.expr("pmod(id, parts)"))
+    looks = "transform(sequence(0L, parts - 1), k -> struct(part as i, k as j, true as looks, home and k = part as seen))"
+    seen = "transform(filter(sequence(0L, parts - 1), k -> home and k <> part), k -> struct(k as i, part as j, false as looks, true as seen))"
+    return rows.select(*cell, "id", "n", "unit", F.inline(F.expr(f"concat({looks}, {seen})")))
+
+
+def link_vectors(vectors: DataFrame, least: float = 0.98, blocks: int = BLOCKS, part_rows: int = PART_ROWS) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors`` (``vec_id``, ``embedding``, ``label``).
 
     Rows are linked when their labels are equal and their cosine, in double
@@ -101,17 +117,18 @@ def link_vectors(vectors: DataFrame, least: float = 0.98, blocks: int = BLOCKS)
     placed = frames.map_arrow(classes, place, f"label {kind}, size int, block int, x bigint, y bigint, home boolean, id bigint, n bigint, unit array<double>")
 
     def join(cell: pa.Table) -> pa.Table:
-        """Count each row's links with the rows at home in the cell, and keep one link to each root it leads to."""
+        """Count the links of the rows that look with those that are seen, and keep one link to each root they lead to."""
         unit = cell["unit"].combine_chunks().flatten().to_numpy().reshape(cell.num_rows, -1)
         ids, n = cell["id"].to_numpy(), cell["n"].to_numpy()
-        home, block = np.flatnonzero(cell["home"].to_numpy()), cell["block"][0].as_py()
+        looks, home = (np.flatnonzero(cell[x].to_numpy()) for x in ("looks", "seen"))
+        block = cell["block"][0].as_py()
         turn = _rotation(unit.shape[1])
         parts = [turn[:, part] for part in np.array_split(np.arange(unit.shape[1]), blocks)]
         links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for i in range(0, len(ids), TILE):
+        for i in range(0, len(looks), TILE):
             for j in range(0, len(home), TILE):
-                a, b = _links(unit[i : i + TILE], unit[home[j : j + TILE]], parts, block, least, budget)
-                a, b = a + i, home[b + j]
+                a, b = _links(unit[looks[i : i + TILE]], unit[home[j : j + TILE]], parts, block, least, budget)
+                a, b = looks[a + i], home[b + j]
                 other = ids[a] != ids[b]
                 a, b = a[other], b[other]
                 np.add.at(links, a, n[b])
@@ -119,7 +136,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.98, blocks: int = BLOCKS)
         some = np.flatnonzero((links > 0) | (root != np.arange(len(ids))))
         return pa.table({"id": ids[some], "root": ids[root[some]], "links": links[some]})
 
-    found = placed.groupBy("label", "size", "block", "x", "y").applyInArrow(join, "id bigint, root bigint, links bigint")
+    found = _split_cells(placed, part_rows).groupBy("label", "size", "block", "x", "y", "i", "j").applyInArrow(join, "id bigint, root bigint, links bigint")
     found = frames.written(found, "vector-links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     member = components.components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))

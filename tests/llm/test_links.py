@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from spikewatch.llm import components, quoted_replies, vector_links
 
 
-def test_vector_links_equal_brute_force(spark):
+@pytest.mark.parametrize("part_rows", [vector_links.PART_ROWS, 3])
+def test_vector_links_equal_brute_force(spark, part_rows):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(30, 16))
     vectors = [*base, *(base[:20] + rng.normal(scale=0.12, size=(20, 16))), *(3 * base[:5]), base[0]]
     rows = [(k, [float(x) for x in v], k % 2 if k < 30 else (k - 30) % 20 % 2) for k, v in enumerate(vectors)]
     rows += [(100, None, 1), (101, [0.0] * 16, 1), (102, [float("nan")] * 16, 1), (103, rows[0][1], None), (104, [1.0, None], 0)]
-    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_links.link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()}
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_links.link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"), part_rows=part_rows).collect()}
     unit = np.array([v / np.linalg.norm(v) for v in vectors])
     label = np.array([r[2] for r in rows[: len(vectors)]])
     near = (unit @ unit.T >= 0.98) & (label[:, None] == label)
