@@ -96,12 +96,18 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     message id in it.  ``position`` counts from 1 in order of time, so a reply
     follows its parent.  Null and empty texts are messages without quotes; a
     null ``at`` comes first.  Rows that repeat a message id are one message,
-    of which the greatest row stays; other columns are ignored.
+    of which the greatest row stays; other columns are ignored.  Each row
+    without a message id is a message that nothing can name: it stands alone,
+    at position 1 of a conversation without an id.
     """
     rows = messages.select(F.col("message_id").cast("bigint"), F.coalesce(F.col("at").cast("bigint"), F.lit(-(1 << 62))).alias("at"), F.col("text").cast("string"))
+    nameless = rows.where("message_id is null")
     rows = rows.where("message_id is not null").groupBy("message_id").agg(F.max(F.struct("at", "text")).alias("row")).select("message_id", "row.*")
     kind = "message_id bigint, at bigint, own_text string, passages array<struct<level: int, digest: binary, size: int>>"
-    parsed = frames.written(frames.map_arrow(rows, _parsed, kind), "parsed-messages")
+    parsed = frames.written(frames.map_arrow(rows.union(nameless), _parsed, kind), "parsed-messages")
+    none = F.lit(None).cast("bigint")
+    alone = parsed.where("message_id is null").select(none.alias("conversation_id"), F.lit(1).cast("bigint").alias("position"), "message_id", none.alias("parent_id"), "own_text")
+    parsed = parsed.where("message_id is not null")
     found = _latest_author(parsed.select("message_id", "at", F.inline("passages")))
     shares = found.groupBy("message_id", "level", F.col("author.message_id").alias("parent_id")).agg(F.sum("size").alias("size"), F.max("author.at").alias("parent_at"))
     best = F.max_by("parent_id", F.struct(-F.col("level"), "size", "parent_at", "parent_id"))
@@ -114,4 +120,4 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     sizes = threads.groupBy("conversation_id", "slice").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
     inside = F.row_number().over(Window.partitionBy("conversation_id", "slice").orderBy("at", "message_id"))
     placed = threads.withColumn("inside", inside).join(sizes.drop("n"), ["conversation_id", "slice"])
-    return placed.select("conversation_id", (F.col("before") + F.col("inside")).alias("position"), "message_id", "parent_id", "own_text")
+    return placed.select("conversation_id", (F.col("before") + F.col("inside")).alias("position"), "message_id", "parent_id", "own_text").union(alone)

@@ -41,3 +41,9 @@ def test_quotes_lead_to_conversations(spark):
     found = quoted_replies.thread_messages(spark.createDataFrame(messages, "message_id bigint, at bigint, text string")).collect()
     assert {r["message_id"]: (r["conversation_id"], r["position"], r["parent_id"]) for r in found} == {1: (1, 1, None), 2: (1, 2, 1), 3: (1, 3, 2), 4: (4, 1, None), 5: (5, 1, None)}
     assert {r["message_id"]: r["own_text"] for r in found}[2] == "Yes."
+
+
+def test_messages_without_an_id_stay(spark):
+    messages = [(1, 1, "Shall we?"), (None, 2, "Yes.\n\n> Shall we?"), (None, 2, "No."), (None, None, None)]
+    found = quoted_replies.thread_messages(spark.createDataFrame(messages, "message_id bigint, at bigint, text string")).collect()
+    assert sorted((r["message_id"] or 0, r["conversation_id"] or 0, r["position"], r["own_text"]) for r in found) == [(0, 0, 1, ""), (0, 0, 1, "No."), (0, 0, 1, "Yes."), (1, 1, 1, "Shall we?")]
