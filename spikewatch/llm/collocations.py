@@ -30,7 +30,7 @@ _BITS_A_ROW = 1 << 15
 #: A word is common if it makes up more than one in so many words, so there are fewer common words than that.
 COMMON_SHARE = 1000
 #: Words of text for each group of places that is sorted at once.
-GROUP_WORDS = 4_000_000
+GROUP_WORDS = 2_000_000
 
 _SPLITS = np.zeros(256, bool)
 _SPLITS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -55,18 +55,43 @@ def _pairs(hashes: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, mix(hashes[at] * np.uint64(3) + hashes[at + 1])
 
 
-def _count_words_and_pairs(batch: pa.RecordBatch) -> Iterator[dict]:
+def _count_words(batch: pa.RecordBatch) -> Iterator[dict]:
     for rows in slices(batch):
-        data, words, hashes, piece = _placed(rows)
-        if not len(words):
-            continue
+        data, words, hashes, _ = _placed(rows)
         keys, first, n = np.unique(hashes, return_index=True, return_counts=True)
         raw = data.tobytes()
         text = [raw[a:b].decode() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
         yield {"lang": rows.column("lang").take(pa.array(words.text[first])), "word": text, "key": keys.view(np.int64), "n": n}
-        keys, n = np.unique(_pairs(hashes, piece)[1], return_counts=True)
-        none = pa.nulls(len(keys), pa.string())
-        yield {"lang": none, "word": none, "key": keys.view(np.int64), "n": n}
+
+
+def _dealt(group: np.ndarray, columns: dict[str, np.ndarray]) -> dict:
+    """A row for each group, with its values of every column as a list: far fewer rows than values."""
+    order = np.argsort(group, kind="stable")
+    groups, first = np.unique(group[order], return_index=True)
+    ends = pa.array(np.append(first, len(group)).astype(np.int32))
+    return {"part": groups} | {name: pa.ListArray.from_arrays(ends, pa.array(values[order])) for name, values in columns.items()}
+
+
+def _joined(table: pa.Table, name: str) -> np.ndarray:
+    """All values of a column of lists."""
+    return table.column(name).combine_chunks().flatten().to_numpy()
+
+
+def _frequent_pairs(texts: DataFrame, groups: int, least: int) -> DataFrame:
+    """``key`` of every pair of neighbouring words that occurs ``least`` times."""
+
+    def work(batch: pa.RecordBatch) -> Iterator[dict]:
+        for rows in slices(batch):
+            _, _, hashes, piece = _placed(rows)
+            keys, n = np.unique(_pairs(hashes, piece)[1], return_counts=True)
+            yield _dealt((keys % np.uint64(groups)).astype(np.int64), {"key": keys.view(np.int64), "n": n.astype(np.int32)})
+
+    def total(table: pa.Table) -> pa.Table:
+        keys, back = np.unique(_joined(table, "key"), return_inverse=True)
+        return pa.table({"key": keys[np.bincount(back, _joined(table, "n"), len(keys)) >= least]})
+
+    counted = frames.map_arrow(texts, work, "part bigint, key array<bigint>, n array<int>")
+    return counted.groupBy("part").applyInArrow(total, "key bigint")
 
 
 def _frequent_pair_bits(pairs: DataFrame) -> np.ndarray:
@@ -111,7 +136,8 @@ def _places(bits: np.ndarray, common: np.ndarray, groups: int):
             _, first, n = np.unique(_combined(phrases, MOST_WORDS), return_index=True, return_counts=True)
             phrases = phrases[first]
             group = _combined(phrases, _leading(phrases, common)) % np.uint64(groups)
-            yield {"part": group.astype(np.int64), "n": n} | {f"w{k}": phrases[:, k].view(np.int64) for k in range(MOST_WORDS)}
+            words = {f"w{k}": np.ascontiguousarray(phrases[:, k]).view(np.int64) for k in range(MOST_WORDS)}
+            yield _dealt(group.astype(np.int64), {"n": n.astype(np.int64)} | words)
 
     return work
 
@@ -153,8 +179,8 @@ def _sorted_counts(common: np.ndarray, least: int):
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(size)]).astype(np.int32)), pa.array(phrases[inside].view(np.int64)))
 
     def work(table: pa.Table) -> pa.Table:
-        phrases = np.stack([table.column(f"w{k}").to_numpy().view(np.uint64) for k in range(MOST_WORDS)], axis=1)
-        n, leading, out = table.column("n").to_numpy(), _leading(phrases, common), []
+        phrases = np.stack([_joined(table, f"w{k}").view(np.uint64) for k in range(MOST_WORDS)], axis=1)
+        n, leading, out = _joined(table, "n"), _leading(phrases, common), []
         for size in range(1, MOST_WORDS + 1):
             rows = np.flatnonzero(leading == size)
             own, times = phrases[rows], n[rows]
@@ -175,16 +201,15 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame,
     ``words`` lists the keys of a phrase's words.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col("text").cast("string"))
-    counted = frames.map_arrow(texts, _count_words_and_pairs, "lang string, word string, key bigint, n bigint")
-    counted = counted.groupBy("lang", "word", "key").agg(F.sum("n").alias("n")).where(F.col("word").isNotNull() | (F.col("n") >= least))
-    counted = frames.written(counted, "word-counts")
-    words = counted.where("word is not null")
+    counted = frames.map_arrow(texts, _count_words, "lang string, word string, key bigint, n bigint")
+    words = frames.written(counted.groupBy("lang", "word", "key").agg(F.sum("n").alias("n")), "word-counts")
     total = words.agg(F.sum("n")).first()[0] or 0
     # Fewer than COMMON_SHARE rows.
     common = np.array([r["key"] for r in words.where(F.col("n") * COMMON_SHARE > total).select("key").collect()], np.int64).view(np.uint64)
-    bits = _frequent_pair_bits(counted.where("word is null"))
-    schema = "part bigint, n bigint, " + ", ".join(f"w{k} bigint" for k in range(MOST_WORDS))
-    places = frames.map_arrow(texts, _places(bits, common, 1 + total // GROUP_WORDS), schema)
+    groups = 1 + total // GROUP_WORDS
+    bits = _frequent_pair_bits(_frequent_pairs(texts, groups, least))
+    schema = "part bigint, n array<bigint>, " + ", ".join(f"w{k} array<bigint>" for k in range(MOST_WORDS))
+    places = frames.map_arrow(texts, _places(bits, common, groups), schema)
     found = places.groupBy("part").applyInArrow(_sorted_counts(common, least), "words array<bigint>, n bigint")
     found = found.groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     return words, frames.written(found, "phrase-counts")

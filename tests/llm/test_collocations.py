@@ -50,7 +50,7 @@ def rows():
     return [*out, *out[5:30]]
 
 
-@pytest.mark.parametrize("share,group", [(1000, 4_000_000), (20, 300)])
+@pytest.mark.parametrize("share,group", [(1000, 2_000_000), (20, 300)])
 def test_phrases_equal_plain_counts(spark, rows, monkeypatch, share, group):
     """Also with common words, whose phrases are counted in several groups."""
     monkeypatch.setattr(collocations, "COMMON_SHARE", share)
