@@ -30,6 +30,8 @@ UNKNOWN = "und"
 
 #: Bytes of text whose words make up one bag.
 BAG_BYTES = 8 << 20
+#: Bytes of text counted at once, and counts that a task holds before it hands them on to be summed.
+COUNTED_BYTES, HELD_COUNTS = 1 << 20, 500_000
 #: Labelled texts that calibrate the score.
 CALIBRATION_TEXTS = 2000
 
@@ -80,30 +82,34 @@ def _sequences(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 def count_sequences(docs: DataFrame) -> DataFrame:
     """``lang, sequence, n`` over all texts of ``docs`` (``text``, ``lang``), summed in each task first."""
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        kept: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, n = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(keys)
+        starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]) != 0)
+        return keys[order[starts]], np.add.reduceat(n[order], starts) if len(starts) else n[:0]
 
-        def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-            keys, n = (np.concatenate(x) for x in zip(*parts))
-            order = np.argsort(keys)
-            starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]) != 0)
-            return keys[order[starts]], np.add.reduceat(n[order], starts) if len(starts) else n[:0]
+    def summed(kept: dict[str, list[tuple[np.ndarray, np.ndarray]]]) -> Iterator[dict]:
+        for lang, parts in kept.items():
+            keys, n = merged(parts)
+            yield {"lang": [lang] * len(keys), "sequence": keys.view(np.int64), "n": n}
 
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        kept, held = {}, 0
         for batch in batches:
-            for rows in slices(batch):
+            for rows in slices(batch, most=COUNTED_BYTES):
                 words, kind, text = _distinct_words(*column_bytes(rows.column("text")))
                 of, packed = _sequences(text)
-                langs = rows.column("lang").to_pylist()
-                for lang in {*langs}:
-                    own = np.array([x == lang for x in langs])[words.text] if len(words) else np.zeros(0, bool)
-                    times = np.bincount(kind[own], minlength=int(kind.max(initial=-1)) + 1)[of] if len(of) else np.zeros(0, np.int64)
-                    parts = kept.setdefault(lang, [])
-                    parts.append((packed[times > 0], times[times > 0]))
-                    if len(parts) > 8:
-                        kept[lang] = [merged(parts)]
-        for lang, parts in kept.items():
-            keys, n = merged(parts)
-            yield {"lang": [lang] * len(keys), "sequence": keys.astype(np.int64), "n": n.astype(np.int64)}
+                langs = rows.column("lang").dictionary_encode()
+                spoken = langs.indices.to_numpy()[words.text]
+                for k, lang in enumerate(langs.dictionary.to_pylist()):
+                    times = np.bincount(kind[spoken == k], minlength=int(kind.max(initial=-1)) + 1)[of] if len(of) else np.zeros(0, np.int64)
+                    part = merged([(packed[times > 0], times[times > 0].astype(np.int64))])
+                    kept.setdefault(lang, []).append(part)
+                    held += len(part[0])
+                if held > HELD_COUNTS:
+                    yield from summed(kept)
+                    kept, held = {}, 0
+        yield from summed(kept)
 
     counted = frames.map_parts(docs.select("lang", "text"), work, "lang string, sequence bigint, n bigint")
     return counted.groupBy("lang", "sequence").agg(F.sum("n").alias("n"))
@@ -174,8 +180,6 @@ class LanguageModels:
         context only isn't taken as likely elsewhere.
         """
         langs = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
-        if not langs:
-            raise ValueError("no labelled text with letters to learn from")
         rows = counts.select((F.array_position(F.lit(langs), F.col("lang")) - 1).cast("int").alias("lang"), "sequence", "n")
         every = rows.withColumn("size", F.lit(ORDER))
         for size in range(ORDER - 1, 0, -1):
@@ -251,12 +255,13 @@ def train(docs: DataFrame, calibration: int = CALIBRATION_TEXTS) -> LanguageMode
     """Models for every language that labels a row of ``docs`` (``text``, ``lang``) with letters.
 
     Rows without text or label teach nothing.  Repeated rows count each time.
+    Without any labelled text the models know no language.
     """
     docs = docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("text is not null and lang is not null")
     models = LanguageModels.fit(frames.written(count_sequences(docs), "character-counts"))
     # The sharpness that makes the chances of sample labels most likely.
     sample = docs.orderBy(F.xxhash64("text"), "lang").limit(calibration).withColumnRenamed("lang", "key")
-    sample = models.cross_entropies(sample).where("size > 0").toPandas()
+    sample = models.cross_entropies(sample).where("size > 0").toPandas() if models.langs else ()
     if len(sample):
         entropy, label = np.array(sample["entropy"].tolist()), np.searchsorted(models.langs, sample["key"])
         losses = {}
@@ -271,9 +276,12 @@ def predict(docs: DataFrame, models: LanguageModels, reject_below: float = 0.5)
 
     ``lang_pred`` is ``und`` for a text that is null or has no letter, with
     score 0, and for one whose best language has a chance under
-    ``reject_below``.  Only the text decides; other columns are ignored.
+    ``reject_below``.  Models that know no language give ``und`` for every
+    text.  Only the text decides; other columns are ignored.
     """
     langs, sharpness = models.langs, models.sharpness
+    if not langs:
+        return docs.select(F.col("doc_id").cast("bigint"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     def work(batch: pa.RecordBatch) -> Iterator[dict]:
         entropy, size = batch.column("entropy").flatten().to_numpy().reshape(-1, len(langs)), batch.column("size").to_numpy()

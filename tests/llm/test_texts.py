@@ -164,6 +164,43 @@ def test_rare_languages_keep_their_sequences(spark):
     assert np.allclose(total, 1)
 
 
+def test_chances_equal_a_plain_kneser_ney_calculation(spark, monkeypatch):
+    """Also when every count is handed on at once; sequences are written as strings here."""
+    monkeypatch.setattr(language_models, "HELD_COUNTS", 0)
+    monkeypatch.setattr(language_models, "COUNTED_BYTES", 100)
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choices(rng.choice(["abcd", "abxy"]), k=rng.randint(1, 6))) for _ in range(12)) for _ in range(40)]
+    counts = [collections.Counter() for _ in range(5)]
+    for word in " ".join(texts).split():
+        padded = "   " + word + " "
+        counts[4].update(padded[k - 3 : k + 1] for k in range(3, len(padded)))
+    for size in (3, 2, 1):
+        counts[size].update(x[1:] for x in counts[size + 1])
+
+    def chance(text):
+        if not text:
+            return 1 / len(counts[1])
+        own = counts[len(text)]
+        once, twice = (sum(n == k for n in own.values()) for k in (1, 2))
+        discount = min(max((once + 0.5) / (once + 2 * twice + 1), 0.1), 0.9)
+        after = [n for x, n in own.items() if x[:-1] == text[:-1]]
+        if not after:
+            return chance(text[1:])
+        return (max(own[text] - discount, 0) + discount * len(after) * chance(text[1:])) / sum(after)
+
+    models = language_models.train(spark.createDataFrame([(x, "aa") for x in texts], "text string, lang string").repartition(3))
+    wanted = [*counts[4], "zzza", " zab", "abca", "xxxx"]
+    packed = {sum(ord(c) << 16 * k for k, c in zip((3, 2, 1, 0), x)): x for x in wanted}
+    found = models._chances(spark.createDataFrame([(k,) for k in packed], "sequence bigint")).collect()
+    assert {packed[r["sequence"]]: pytest.approx(r["chance"][0]) for r in found} == {x: chance(x) for x in wanted}
+
+
+def test_without_labels_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, "aa")], "doc_id bigint, text string, lang string")
+    for known in (docs, docs.limit(0)):
+        assert [tuple(r)[1:] for r in language_models.predict(docs, language_models.train(known)).collect()] == [("und", 0.0)] * 2
+
+
 def test_filters_judge_rows_and_keep_their_columns(spark):
     """Rows without an id or with the same one, and columns named like those used inside; all made up."""
     rng = random.Random(8)
