@@ -260,7 +260,10 @@ def train(docs: DataFrame, calibration: int = CALIBRATION_TEXTS) -> LanguageMode
     docs = docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("text is not null and lang is not null")
     models = LanguageModels.fit(frames.written(count_sequences(docs), "character-counts"))
     # The sharpness that makes the chances of sample labels most likely.
-    sample = docs.orderBy(F.xxhash64("text"), "lang").limit(calibration).withColumnRenamed("lang", "key")
+    mark = F.xxhash64("text", "lang")
+    # Find out first which texts come first, so that few are moved.
+    last = docs.select(mark.alias("mark")).orderBy("mark").limit(calibration).agg(F.max("mark")).first()[0]
+    sample = docs.where(mark <= F.lit(last)).orderBy(mark).limit(calibration).withColumnRenamed("lang", "key")
     sample = models.cross_entropies(sample).where("size > 0").toPandas() if models.langs else ()
     if len(sample):
         entropy, label = np.array(sample["entropy"].tolist()), np.searchsorted(models.langs, sample["key"])
@@ -283,15 +286,14 @@ def predict(docs: DataFrame, models: LanguageModels, reject_below: float = 0.5)
     if not langs:
         return docs.select(F.col("doc_id").cast("bigint"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
 
-    def work(batch: pa.RecordBatch) -> Iterator[dict]:
-        entropy, size = batch.column("entropy").flatten().to_numpy().reshape(-1, len(langs)), batch.column("size").to_numpy()
-        best = entropy.argmin(1)
-        score = np.where(size > 0, _shares(entropy, sharpness)[np.arange(len(best)), best], 0.0)
-        known = (size > 0) & (score >= reject_below)
-        yield {"doc_id": batch.column("key"), "lang_pred": [langs[k] if ok else UNKNOWN for k, ok in zip(best, known)], "score": score}
-
     texts = docs.select(F.col("doc_id").cast("bigint").alias("key"), F.col("text").cast("string"))
-    return frames.map_arrow(models.cross_entropies(texts), work, "doc_id bigint, lang_pred string, score double")
+    scored = models.cross_entropies(texts).withColumn("least", F.array_min("entropy"))
+    # The same share of the best language as in calibration.
+    others = F.aggregate("entropy", F.lit(0.0), lambda total, x: total + F.exp(sharpness * (F.col("least") - x)))
+    scored = scored.withColumn("score", F.when(F.col("size") > 0, 1 / others).otherwise(0.0))
+    best = F.element_at(F.lit(langs), F.array_position("entropy", F.col("least")).cast("int"))
+    known = (F.col("size") > 0) & (F.col("score") >= reject_below)
+    return scored.select(F.col("key").alias("doc_id"), F.when(known, best).otherwise(UNKNOWN).alias("lang_pred"), "score")
 
 
 def is_held_out(doc_id: str = "doc_id") -> F.Column:
