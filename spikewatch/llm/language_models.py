@@ -143,7 +143,7 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             # The order of a text's words doesn't matter, and the steps between sorted ones pack well.
             n_kinds = int(kind.max(initial=0)) + 1
             steps = np.diff(np.sort(words.text * n_kinds + kind), prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8)
-            parts.append((words.counts, n_kinds, zlib.compress(steps.T.tobytes(), 1), zlib.compress(text, 1)))
+            parts.append((words.counts, n_kinds, zlib.compress(steps.T.tobytes(), 5), zlib.compress(text, 5)))
             keys += rows.column("key").to_pylist()
             sequences.append(np.unique(_sequences(text)[1]).astype(np.int64))
             size += len(data)
