@@ -1,4 +1,4 @@
-"""The five per-asset indicators, computed without a per-coin hot task.
+"""The five per-asset indicators, computed without a hot task for a busy coin.
 
 Definitions (``t`` = ``ingested_at`` in whole epoch seconds, rounded down):
 
@@ -16,26 +16,22 @@ Definitions (``t`` = ``ingested_at`` in whole epoch seconds, rounded down):
 * ``mcap_dominance_pct``: ``market_cap`` as a percent of the batch total, the
   batch being all rows sharing the full ``ingested_at`` value.
 
-How it scales.  A plain ``Window.partitionBy("coin_id")`` sends a coin's whole
-history to one task, and the heaviest coins carry a large share of all rows;
-Spark also re-aggregates a sliding range frame for every row, so the 30-day mean
-would cost rows x frame.  Instead rows are hash-partitioned once by
-``(coin_id, slice)``, a slice being a fixed span of time (a UTC day by default),
-and each slice is processed locally.  What a slice needs from earlier slices
-comes from small per-slice tables (one row per coin and slice, so their size is
-set by the time span, not by the row count):
-
-* 30-day mean: running sums inside the slice, plus the totals of the whole
-  slices between, plus the part of the slice 30 days back that is still inside
-  the frame.  That last part is found by replaying the rows of that slice
-  shifted forward by 30 days ("ghost" rows) into the current slice and summing
-  them from the newest back, so both parts are running sums with no per-row
-  lookup.  Whole parts of the volumes are summed as decimals, so the result
-  doesn't depend on the order of the rows, and stored features can be compared
-  with new ones.
-* Previous row, RSI frame and rate carry: the last row, the last 13 gains and
-  losses and the latest rate of each slice are carried forward over the
-  per-slice table and joined back.
+A row may stand for several equal ones in a row (its ``weight``).  Snapshots
+that are repeated once for each candle of their day are thus computed once,
+with the results that the repeated rows would have.
+
+How it scales.  A window over a coin's whole history would put the busiest
+coins, a large share of all rows, in one task each.  Rows are dealt by coin
+and slice of time instead.  A slice is a day, for busier coins an hour or a
+minute, so that it stays small however many rows a coin has.  What a slice
+needs from earlier ones comes from a table with a row for each coin and slice:
+
+* 30-day mean: every volume is added when it is seen and taken off when it has
+  left the frame, so the mean follows from running sums: within the slice, and
+  over the slices before it.  Volumes are summed as decimals, which leaves
+  nothing behind when a volume is taken off and doesn't depend on the order.
+* Previous row and relative strength: the last 14 rows of earlier slices.
+* Rate: the latest rate of earlier slices.
 
 Rows are ordered within a coin by ``order`` (``ingested_at`` at full precision,
 then any tie-break such as ``open_time`` with NULLs first).
@@ -45,7 +41,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikewatch.functions.stamps import SECONDS_PER_DAY
@@ -55,28 +51,58 @@ RATE_WINDOW_SECONDS = 7 * SECONDS_PER_DAY
 RSI_ROWS = 14
 
 #: What a row's indicators without a rate can reach back to: whole days of its
-#: volume frame (and one more, as it starts within a day), and earlier rows.
+#: volume frame (and one more, as it starts within a day), and earlier instants.
 REACH_DAYS = RATIO_WINDOW_SECONDS // SECONDS_PER_DAY + 1
 REACH_ROWS = RSI_ROWS
 
 KEY = "coin_id"
 
+#: Lengths of a slice in seconds; each divides the one before it.
+SLICE_LENGTHS = (SECONDS_PER_DAY, 3600, 60)
+#: Rows of a slice, if a coin's rows are spread evenly over its busiest day.
+SLICE_ROWS = 500_000
+
+#: Volumes are summed as a whole part and a fraction.  Sums have ten digits more.
+#: A volume beyond these digits is summed as a double and counted.
+WHOLE, FRACTION = "decimal(28,0)", "decimal(28,28)"
+SUMS = ("_whole", "_fraction", "_huge", "_n_huge", "_n")
+
+
+def volume_parts(volume: Column, weight: Column | None = None) -> dict[str, Column]:
+    """The columns ``SUMS`` of a row; their sums give a mean by :func:`mean_volume`."""
+    whole = volume.try_cast(WHOLE)
+    huge = volume.isNotNull() & whole.isNull()
+    times = F.lit(1) if weight is None else weight
+    exact = times.cast("decimal(5,0)")
+    return {
+        "_whole": F.coalesce(whole, F.lit(0).cast(WHOLE)) * exact,
+        "_fraction": F.coalesce((volume - whole.cast("double")).try_cast(FRACTION), F.lit(0).cast(FRACTION)) * exact,
+        "_huge": F.when(huge, volume * times).otherwise(0.0),
+        "_n_huge": F.when(huge, times).otherwise(0).cast("long"),
+        "_n": F.when(volume.isNotNull(), times).otherwise(0).cast("long"),
+    }
 
-def _sum0(c: Column, window: WindowSpec | None = None) -> Column:
-    """Sum of ``c``, 0 over no rows."""
-    total = F.sum(c)
-    return F.coalesce(total if window is None else total.over(window), F.lit(0))
+
+def mean_volume(total: dict[str, Column]) -> Column:
+    """The mean of the volumes whose parts add up to ``total``; NULL for none."""
+    huge = F.when(total["_n_huge"] > 0, total["_huge"]).otherwise(0.0)
+    return F.try_divide(total["_whole"].cast("double") + total["_fraction"].cast("double") + huge, total["_n"])
+
+
+def spike_ratio(volume: Column, mean: Column) -> Column:
+    return F.when(volume.isNotNull() & (mean > 0), volume / mean)
 
 
 def add_indicators(
     df: DataFrame,
     order: Sequence[Column] = (),
     *,
-    slice_seconds: int = SECONDS_PER_DAY,
+    weight: str | None = None,
+    slice_seconds: int | None = None,
     ratio_window: int = RATIO_WINDOW_SECONDS,
     rate_window: int = RATE_WINDOW_SECONDS,
-    rsi_rows: int = RSI_ROWS,
     rate_col: str | None = "fed_funds_rate",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Append the five indicator columns to ``df``, keeping every row.
 
@@ -84,251 +110,147 @@ def add_indicators(
     ``total_volume`` and ``market_cap`` (and ``rate_col`` unless it is None, in
     which case ``macro_delta_rate`` is NULL).  ``order`` lists tie-break columns
     after ``ingested_at``; rows must be unique per coin in that order.
+    ``weight`` names a column that says how many equal rows each row stands
+    for; the indicators are those of the first of them.  ``slice_seconds``
+    fixes the slice of every coin, by default found from its busiest day.
+    ``keep`` lists further columns to return: ``recent``, the 14 rows before
+    each for :func:`relative_strength`, and ``frame`` plus a name of ``SUMS``,
+    what the volumes of the 30 days add up to for :func:`mean_volume`.
     """
-    if ratio_window % slice_seconds or ratio_window == slice_seconds:
-        raise ValueError("ratio_window must be a whole number of slices, two at least")
-    out_cols = df.columns
-    with_coin_steps = _coin_indicators(
-        df, list(order), slice_seconds, ratio_window, rate_window, rsi_rows, rate_col
-    )
-    result = add_mcap_dominance(with_coin_steps)
-    return result.select(
-        *out_cols,
+    with_coin_steps = _coin_indicators(df, list(order), weight, slice_seconds, ratio_window, rate_window, rate_col)
+    return add_mcap_dominance(with_coin_steps, weight).select(
+        *df.columns,
         "vol_spike_ratio",
         "price_velocity",
         "rsi_14",
         "macro_delta_rate",
         "mcap_dominance_pct",
+        *keep,
     )
 
 
-def add_mcap_dominance(df: DataFrame) -> DataFrame:
+def add_mcap_dominance(df: DataFrame, weight: str | None = None) -> DataFrame:
     """Share of the batch's total market cap, in percent (batch = same ``ingested_at``).
 
     A batch is one ingest run of about one page of coins, so this partitioning
     is fine-grained and has no hot key.
     """
-    total = F.sum("market_cap").over(Window.partitionBy("ingested_at"))
-    return df.withColumn(
-        "mcap_dominance_pct",
-        F.when(
-            F.col("market_cap").isNotNull() & (total > 0),
-            F.col("market_cap") / total * 100.0,
-        ),
-    )
-
-
-def _rate_struct(t: Column, at: Column, rate: Column) -> Column:
-    return F.when(rate.isNotNull(), F.struct(t.alias("t"), at.alias("at"), rate.alias("r")))
+    cap = F.col("market_cap")
+    total = F.sum(cap if weight is None else cap * F.col(weight)).over(Window.partitionBy("ingested_at"))
+    return df.withColumn("mcap_dominance_pct", F.when(cap.isNotNull() & (total > 0), cap / total * 100.0))
 
 
-def _gain(chg: Column) -> Column:
-    return F.when(chg > 0, chg).otherwise(F.lit(0.0))
+def relative_strength(recent: Column, price: Column, repeats: Column | int = 0) -> Column:
+    """The RSI of a row with ``price`` after the ``recent`` rows.
 
+    ``repeats`` is how many equal rows come between the row's own price change
+    and the row itself.  A change counts while it is fewer than 14 rows old.
+    """
+    age = F.lit(repeats) if isinstance(repeats, int) else repeats
+    none = F.struct(price.alias("later"), age.cast("long").alias("age"), F.lit(0.0).alias("gain"), F.lit(0.0).alias("loss"))
 
-def _loss(chg: Column) -> Column:
-    return F.when(chg < 0, -chg).otherwise(F.lit(0.0))
-
+    def older(total: Column, row: Column) -> Column:
+        change = F.when(total["age"] < RSI_ROWS, total["later"] - row["price"]).otherwise(0.0)
+        return F.struct(
+            row["price"].alias("later"),
+            (total["age"] + row["weight"]).alias("age"),
+            (total["gain"] + F.greatest(change, F.lit(0.0))).alias("gain"),
+            (total["loss"] + F.greatest(-change, F.lit(0.0))).alias("loss"),
+        )
 
-#: The volume's whole part, the rest, and whether it is known.
-VOLUME_PARTS = ("_vi", "_vf", "_vn")
-#: Sums have ten digits more.  A volume beyond it has no whole part and is summed as a double.
-WHOLE = "decimal(28,0)"
+    def strength(total: Column) -> Column:
+        return F.when(total["loss"] == 0, 100.0).otherwise(100.0 - 100.0 / (1.0 + total["gain"] / total["loss"]))
 
+    return F.aggregate(F.reverse(recent), none, older, strength)
 
-def _slice_context(base: DataFrame, row_order: list[Column], back: int, R: int) -> DataFrame:
-    """One row per (coin, slice) with everything the slice needs from earlier slices.
 
-    Built from narrow aggregates of the input (combined map-side, so the
-    shuffle carries about one row per coin, slice and map task) and from the
-    last ``R`` rows of each slice (``row_number`` filter, limited map-side
-    too), then carried forward with per-coin windows over this small table.
-    """
-    order_struct = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(row_order)])
-    per_slice = base.groupBy(KEY, "_s").agg(
-        *[_sum0(F.col(c)).alias(f"_t{c}") for c in VOLUME_PARTS],
-        F.count(F.lit(1)).alias("_n"),
-        F.min(F.struct(order_struct.alias("o"), F.col("current_price").alias("p"))).alias("_first"),
-        F.max(F.struct(order_struct.alias("o"), F.col("current_price").alias("p"), F.col("_t").alias("t"))).alias("_last"),
-        F.max(_rate_struct(F.col("_t"), F.col("ingested_at"), F.col("_rate"))).alias("_lastrate"),
-    )
-    newest = Window.partitionBy(KEY, "_s").orderBy(F.col("o").desc())
+def _with_slices(df: DataFrame, seconds: int | None) -> DataFrame:
+    """Add ``_t``, whole epoch seconds, and ``_slice``, the second at which the row's slice starts."""
+    t = F.unix_seconds("ingested_at")
+    if seconds is None:
+        a_day = df.groupBy(KEY, F.floor(t / SECONDS_PER_DAY)).count().groupBy(KEY).agg(F.max("count").alias("_busiest"))
+        # Fewer coins than rows of the table / SLICE_ROWS.
+        busy = a_day.where(F.col("_busiest") > SLICE_ROWS)
+        length = F.lit(SLICE_LENGTHS[0])
+        for longer, shorter in zip(SLICE_LENGTHS, SLICE_LENGTHS[1:]):
+            length = F.when(F.col("_busiest") * longer > SLICE_ROWS * SECONDS_PER_DAY, shorter).otherwise(length)
+        df = df.join(F.broadcast(busy), KEY, "left").withColumn("_length", length).drop("_busiest")
+    else:
+        df = df.withColumn("_length", F.lit(seconds))
+    return df.withColumns({"_t": t, "_slice": t - F.pmod(t, F.col("_length"))}).drop("_length")
+
+
+def _slice_context(base: DataFrame, row_order: list[str], ratio_window: int) -> DataFrame:
+    """One row per coin and slice with all that the slice needs from earlier ones."""
+    by_slice = Window.partitionBy(KEY, "_slice")
     tails = (
-        base.select(KEY, "_s", order_struct.alias("o"), F.col("current_price").alias("p"))
-        .withColumn("_rd", F.row_number().over(newest))
-        .where(F.col("_rd") <= R)
-        .groupBy(KEY, "_s")
-        .agg(F.array_sort(F.collect_list(F.struct("o", "p"))).alias("_tail"))
-    )
-    ctx = per_slice.join(tails, [KEY, "_s"])
-
-    by_slice = Window.partitionBy(KEY).orderBy("_s")
-    prev = F.lag("_last").over(by_slice)
-    ctx = ctx.select(
-        KEY,
-        "_s",
-        "_n",
-        "_first",
-        "_tail",
-        *[F.sum(f"_t{c}").over(by_slice.rangeBetween(-(back - 1), -1)).alias(f"_w{c}") for c in VOLUME_PARTS],
-        prev.alias("_prev"),
-        F.max("_lastrate").over(by_slice.rowsBetween(Window.unboundedPreceding, -1)).alias("_raterun"),
-    )
-    # Gain and loss of the slice's first row, against the previous slice's last row.
-    first_chg = F.col("_first.p") - F.col("_prev.p")
-    ctx = ctx.withColumns({"_fg": _gain(first_chg), "_fl": _loss(first_chg)})
-    # Gains and losses between consecutive rows of the tail; the tail's first
-    # element is the slice's first row only when the slice has at most R rows.
-    tail = F.col("_tail")
-    pairs = F.transform(
-        F.sequence(F.lit(2), F.greatest(F.size(tail), F.lit(2))),
-        lambda i: F.struct(
-            _gain(F.element_at(tail, i)["p"] - F.element_at(tail, i - 1)["p"]).alias("g"),
-            _loss(F.element_at(tail, i)["p"] - F.element_at(tail, i - 1)["p"]).alias("l"),
-        ),
+        base.select(KEY, "_slice", *row_order, "_row")
+        .withColumn("_rank", F.row_number().over(by_slice.orderBy(*[F.col(c).desc() for c in row_order])))
+        .where(F.col("_rank") <= RSI_ROWS)
+        .groupBy(KEY, "_slice")
+        .agg(F.sort_array(F.collect_list(F.struct("_rank", "_row")), asc=False)["_row"].alias("_tail"))
     )
-    pairs = F.when(F.size(tail) >= 2, pairs).otherwise(F.array().cast("array<struct<g:double,l:double>>"))
-    head = F.array(F.struct(F.col("_fg").alias("g"), F.col("_fl").alias("l")))
-    moves = F.when(F.col("_n") <= R, F.concat(head, pairs)).otherwise(pairs)
-    ctx = ctx.withColumn("_moves", moves)
-    # The last R-1 moves before the slice, oldest first.
-    before = F.flatten(F.collect_list("_moves").over(by_slice.rowsBetween(-(R - 1), -1)))
-    ctx = ctx.withColumn("_before", before)
-    ctx = ctx.withColumn(
-        "_before",
-        F.slice("_before", F.greatest(F.size("_before") - (R - 2), F.lit(1)), R - 1),
-    )
-    return ctx.drop("_tail", "_moves", "_first", "_n")
+    totals = base.groupBy(KEY, "_slice").agg(*[F.sum(c).alias(c) for c in SUMS], F.max("_rated").alias("_rated"))
+    # Volumes leave the frame together one frame later, where the coin may have no row.
+    leaving = totals.select(KEY, (F.col("_slice") + ratio_window).alias("_slice"), *[(-F.col(c)).alias(c) for c in SUMS])
+    in_turn = Window.partitionBy(KEY).orderBy("_slice")
+    earlier = in_turn.rangeBetween(Window.unboundedPreceding, -1)
+    every = totals.join(tails, [KEY, "_slice"]).unionByName(leaving, allowMissingColumns=True)
+    every = every.withColumns({f"{c}_before": F.sum(c).over(earlier) for c in SUMS} | {"_rated_before": F.max("_rated").over(earlier)})
+    before = F.flatten(F.collect_list("_tail").over(in_turn.rowsBetween(-RSI_ROWS, -1)))
+    return every.where(F.col("_tail").isNotNull()).select(KEY, "_slice", *[f"{c}_before" for c in SUMS], "_rated_before", _newest(before).alias("_tail_before"))
+
+
+def _newest(rows: Column) -> Column:
+    """The last 14 elements of an array."""
+    return F.slice(rows, F.greatest(F.size(rows) - (RSI_ROWS - 1), F.lit(1)), RSI_ROWS)
 
 
 def _coin_indicators(
-    df: DataFrame,
-    order: list[Column],
-    L: int,
-    W: int,
-    RW: int,
-    R: int,
-    rate_col: str | None,
+    df: DataFrame, order: list[Column], weight: str | None, slice_seconds: int | None, ratio_window: int, rate_window: int, rate_col: str | None
 ) -> DataFrame:
-    back = W // L  # slices between a row's slice and the slice 30 days back
-    t = F.unix_seconds("ingested_at")
-    vol = F.col("total_volume")
+    volume, price = F.col("total_volume"), F.col("current_price")
     rate = F.col(rate_col) if rate_col else F.lit(None).cast("double")
-    row_order = [F.col("ingested_at"), *order]
-
-    whole = F.coalesce(vol.try_cast(WHOLE), F.lit(0).cast(WHOLE))
-
-    base = df.withColumns(
+    times = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    base = _with_slices(df, slice_seconds).withColumns(volume_parts(volume, times if weight else None))
+    ties = {f"_tie{k}": c for k, c in enumerate(order)}
+    base = base.withColumns(
         {
-            "_t": t,
-            "_s": F.floor(t / L),
-            "_rate": rate,
-            "_vi": whole,
-            "_vf": F.coalesce(vol - whole.cast("double"), F.lit(0.0)),
-            "_vn": vol.isNotNull().cast("long"),
+            "_rated": F.when(rate.isNotNull(), F.struct(F.col("_t").alias("t"), F.col("ingested_at").alias("at"), rate.alias("rate"))),
+            "_row": F.struct(price.alias("price"), F.col("_t").alias("t"), times.alias("weight")),
+            **ties,
         }
     )
-    ctx = _slice_context(base, row_order, back, R)
-
-    # ---- one pass over the rows: each row plus its replay 30 days later ----
-    # The replay ("ghost") lands in the slice ``back`` slices later, keyed one
-    # second after t + W, and carries only the volume parts.
-    payload = [c for c in base.columns if c not in ("_s",)]
-    real = F.struct(
-        F.col("_s").alias("_s"),
-        F.col("_t").alias("_k"),
-        F.lit(False).alias("_ghost"),
-        F.struct(*[F.col(c) for c in payload]).alias("_row"),
-    )
-    ghost = F.struct(
-        (F.col("_s") + back).alias("_s"),
-        (F.col("_t") + W + 1).alias("_k"),
-        F.lit(True).alias("_ghost"),
-        F.struct(
-            *[F.col(c) if c in VOLUME_PARTS or c == KEY else F.lit(None).cast(base.schema[c].dataType).alias(c) for c in payload]
-        ).alias("_row"),
-    )
-    twin = F.when(vol.isNotNull(), F.array(real, ghost)).otherwise(F.array(real))
-    u = base.select(F.explode(twin).alias("_u")).select(
-        F.col("_u._row").getField(KEY).alias(KEY),
-        "_u._s",
-        "_u._k",
-        "_u._ghost",
-        *[F.col("_u._row").getField(c).alias(c) for c in payload if c != KEY],
-    )
+    row_order = ["ingested_at", *ties]
+    context = _slice_context(base, row_order, ratio_window)
 
-    # Of the slice's own rows those up to the current second are in the frame,
-    # of the replayed ones those keyed after it.  Replayed rows carry no rate,
-    # so the same sort also yields the latest earlier rate inside the slice
-    # (keys of real rows are their whole seconds).
-    by_key = Window.partitionBy(KEY, "_s").orderBy("_k")
-    run = by_key.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    after = Window.partitionBy(KEY, "_s").orderBy(F.col("_k").desc()).rangeBetween(Window.unboundedPreceding, -1)
-    sums = {f"_d{c}": _sum0(F.when(~F.col("_ghost"), F.col(c)), run) for c in VOLUME_PARTS}
-    sums |= {f"_g{c}": _sum0(F.when(F.col("_ghost"), F.col(c)), after) for c in VOLUME_PARTS}
-    sums["_ratelocal"] = F.max(_rate_struct(F.col("_t"), F.col("ingested_at"), F.col("_rate"))).over(
-        by_key.rangeBetween(Window.unboundedPreceding, -1)
+    # Every volume comes once more, one frame later, to be taken off.  Doubled
+    # seconds leave room to do so right after the last second of the frame.
+    leaving = base.where(volume.isNotNull()).select(
+        KEY, (F.col("_slice") + ratio_window).alias("_slice"), (2 * (F.col("_t") + ratio_window) + 1).alias("_key"), *[(-F.col(c)).alias(c) for c in SUMS]
     )
-    u = u.withColumns(sums).where(~F.col("_ghost")).drop("_ghost", "_k")
-
-    # ---- row windows inside the slice ---------------------------------------
-    in_slice = Window.partitionBy(KEY, "_s").orderBy(*row_order)
-    local = u.withColumns(
-        {
-            "_rn": F.row_number().over(in_slice),
-            "_lp": F.lag("current_price").over(in_slice),
-            "_lt": F.lag("_t").over(in_slice),
-        }
-    )
-    chg = F.col("current_price") - F.col("_lp")
-    local = local.withColumns({"_g": _gain(chg), "_l": _loss(chg)})
-    rsi_frame = in_slice.rowsBetween(-(R - 1), 0)
-    local = local.withColumns({"_sg": F.sum("_g").over(rsi_frame), "_sl": F.sum("_l").over(rsi_frame)})
-
-    # ---- join the per-slice context and finish row-local ---------------------
-    j = local.join(ctx, [KEY, "_s"], "left")
-
-    def total(c: str) -> Column:
-        return F.col(f"_d{c}") + F.col(f"_g{c}") + F.coalesce(F.col(f"_w{c}"), F.lit(0))
-
-    mean = F.try_divide(total("_vi").cast("double") + total("_vf"), total("_vn"))
-    ratio = F.when(vol.isNotNull() & (mean > 0), vol / mean)
-
-    # Previous row: inside the slice, else the last row of the previous slice.
-    prev_p = F.when(F.col("_rn") == 1, F.col("_prev.p")).otherwise(F.col("_lp"))
-    prev_t = F.when(F.col("_rn") == 1, F.col("_prev.t")).otherwise(F.col("_lt"))
+    events = base.withColumns({"_key": 2 * F.col("_t"), "_seen": F.lit(True)}).unionByName(leaving, allowMissingColumns=True)
+    by_key = Window.partitionBy(KEY, "_slice").orderBy("_key")
+    sums = {c: F.sum(c).over(by_key.rangeBetween(Window.unboundedPreceding, 0)) for c in SUMS}
+    sums["_rated"] = F.max("_rated").over(by_key.rangeBetween(Window.unboundedPreceding, -2))
+    rows = events.withColumns(sums).where("_seen")
+    in_slice = Window.partitionBy(KEY, "_slice").orderBy(*row_order)
+    rows = rows.withColumn("_recent", F.collect_list("_row").over(in_slice.rowsBetween(-RSI_ROWS, -1)))
+
+    rows = rows.join(context, [KEY, "_slice"])
+    total = {c: F.col(c) + F.coalesce(F.col(f"{c}_before"), F.lit(0)) for c in SUMS}
+    rows = rows.withColumn("recent", _newest(F.concat("_tail_before", "_recent")))
+    last = F.get("recent", F.size("recent") - 1)
     # Percent per minute; a first row or one of the same second has no speed.
-    elapsed = F.col("_t") - prev_t
-    velocity = F.when((prev_p > 0) & (elapsed > 0), (F.col("current_price") / prev_p - 1) * (100 * 60) / elapsed)
-
-    # RSI: in-slice frame + first-row fix + moves carried from earlier slices.
-    need = F.greatest(F.lit(R) - F.col("_rn"), F.lit(0))
-    avail = F.size("_before")
-    take = F.least(need, avail)
-    spill = F.slice("_before", avail - take + 1, take)
-    spill_g = F.aggregate(spill, F.lit(0.0), lambda acc, e: acc + e["g"])
-    spill_l = F.aggregate(spill, F.lit(0.0), lambda acc, e: acc + e["l"])
-    has_first = F.col("_rn") <= R
-    zero = F.lit(0.0)
-    sg = F.col("_sg") + F.when(has_first, F.col("_fg")).otherwise(zero) + F.when(take > 0, spill_g).otherwise(zero)
-    sl = F.col("_sl") + F.when(has_first, F.col("_fl")).otherwise(zero) + F.when(take > 0, spill_l).otherwise(zero)
-    cnt = F.least(F.col("_rn"), F.lit(R)) + take
-    g_mean = sg / cnt
-    l_mean = sl / cnt
-    rsi = F.when(l_mean == 0, F.lit(100.0)).otherwise(100.0 - 100.0 / (1.0 + g_mean / l_mean))
-
-    # Rate carry: latest earlier rate, at most RW seconds old.
-    prev_rate = F.greatest(F.col("_ratelocal"), F.col("_raterun"))
-    delta = F.when(
-        F.col("_rate").isNotNull() & prev_rate.isNotNull() & (prev_rate["t"] >= F.col("_t") - RW),
-        F.col("_rate") - prev_rate["r"],
-    )
-
-    return j.withColumns(
+    elapsed = F.col("_t") - last["t"]
+    velocity = F.when((last["price"] > 0) & (elapsed > 0), (price / last["price"] - 1) * (100 * 60) / elapsed)
+    rated = F.greatest("_rated", "_rated_before")
+    return rows.withColumns(
         {
-            "vol_spike_ratio": ratio,
+            **{f"frame{c}": total[c] for c in SUMS},
+            "vol_spike_ratio": spike_ratio(volume, mean_volume(total)),
             "price_velocity": velocity,
-            "rsi_14": rsi,
-            "macro_delta_rate": delta,
+            "rsi_14": relative_strength(F.col("recent"), price),
+            "macro_delta_rate": F.when(rate.isNotNull() & (rated["t"] >= F.col("_t") - rate_window), rate - rated["rate"]),
         }
     )

@@ -36,16 +36,15 @@ def utc(x: datetime) -> datetime:
     return x.replace(tzinfo=timezone.utc) if x.tzinfo is None else x.astimezone(timezone.utc)
 
 
-def lookback(df: DataFrame, as_of: datetime, span: timedelta = DAY, prune_dates: bool = False) -> DataFrame:
+def lookback(df: DataFrame, as_of: datetime, span: timedelta = DAY) -> DataFrame:
     """Rows stamped within ``span`` up to ``as_of``, both ends included.
 
-    With ``prune_dates`` the same window is also stated on ``ingestion_date``
-    (the UTC day of the stamp), so a table partitioned by that column is
-    pruned at the scan.
+    If ``df`` has an ``ingestion_date`` (the UTC day of the stamp), the window
+    is stated on it too, so a table partitioned by day is pruned at the scan.
     """
     as_of = utc(as_of)
     cond = in_window(as_of, span)
-    if prune_dates:
+    if "ingestion_date" in df.columns:
         cond = cond & F.col("ingestion_date").between(F.lit((as_of - span).date()), F.lit(as_of.date()))
     return df.where(cond)
 

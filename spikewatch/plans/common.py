@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spikewatch import schemas, session
 from spikewatch.functions.stamps import parse_instant
-from spikewatch.operators import conform, enrich, indicators
+from spikewatch.operators import conform, enrich, indicators, monitor
 from spikewatch.sources import tables
 
 # Moment the bundled monitoring queries are evaluated at: the landed history
@@ -70,13 +70,56 @@ def enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def joined_grain_features(enriched: DataFrame) -> DataFrame:
-    """Indicators over the enriched rows themselves (a snapshot counts once per candle).
+def _candle_days(candles: DataFrame) -> DataFrame:
+    """Per coin and day its clean candles in time order: no more rows than mapped pairs times days."""
+    candle = F.struct("open_time", *[c for c in schemas.CANDLE_ATTACH_COLUMNS if c != "open_time"])
+    return candles.groupBy("coin_id", "ingestion_date").agg(F.array_sort(F.collect_list(candle)).alias("_candles"))
+
 
-    Rows of a coin are ordered by ``ingested_at`` and then ``open_time`` with
-    NULLs first.
+def features_with_candles(snapshots: DataFrame, candles: DataFrame) -> DataFrame:
+    """Feature rows of ``snapshots`` (with macro values), each repeated for every candle of its day.
+
+    The indicators are those over the repeated rows, where a snapshot counts
+    once per candle: rows of a coin are ordered by ``ingested_at`` and then
+    ``open_time``.  They are computed on the snapshots, weighed by their
+    candles, so repeated rows are neither shuffled nor sorted.  Rows after a
+    snapshot's first have no time since the one before, so no velocity, and
+    their relative strength reaches less far back.
     """
-    return indicators.add_indicators(enriched, order=[F.col("open_time")]).select(*schemas.FEATURE_COLUMNS)
+    days = _candle_days(candles)
+    weighed = snapshots.join(F.broadcast(days.select("coin_id", "ingestion_date", F.size("_candles").alias("_weight"))), ["coin_id", "ingestion_date"], "left")
+    weighed = materialize(weighed.withColumn("_weight", F.coalesce("_weight", F.lit(1))))
+    rows = indicators.add_indicators(weighed, weight="_weight", keep=["recent"])
+    rows = rows.join(F.broadcast(days), ["coin_id", "ingestion_date"], "left").select("*", F.posexplode_outer("_candles").alias("_nth", "_candle"))
+    repeated = F.coalesce(F.col("_nth") > 0, F.lit(False))
+    strength = indicators.relative_strength(F.col("recent"), F.col("current_price"), F.col("_nth"))
+    return rows.withColumns(
+        {
+            "price_velocity": F.when(~repeated, F.col("price_velocity")),
+            "rsi_14": F.when(repeated, strength).otherwise(F.col("rsi_14")),
+            **{c: F.col(f"_candle.{c}") for c in schemas.CANDLE_ATTACH_COLUMNS},
+        }
+    ).select(*schemas.FEATURE_COLUMNS)
+
+
+def joined_grain_features(enriched: DataFrame) -> DataFrame:
+    """Feature rows of the enriched rows, which hold a snapshot once per candle of its day."""
+    candles = enriched.where("open_time is not null").select("coin_id", "ingestion_date", *schemas.CANDLE_ATTACH_COLUMNS).distinct()
+    first = candles.groupBy("coin_id", "ingestion_date").agg(F.min("open_time").alias("_first"))
+    # One row of each snapshot: the one with the day's first candle, or with none.
+    once = enriched.join(F.broadcast(first), ["coin_id", "ingestion_date"], "left").where(F.col("open_time").eqNullSafe(F.col("_first")))
+    return features_with_candles(once.select(*schemas.CLEAN_SNAPSHOT_COLUMNS, *schemas.MACRO_VALUE_COLUMNS), candles)
+
+
+def raw_snapshots_of(spark: SparkSession, data_dir: str, as_of: datetime, span: timedelta) -> DataFrame:
+    """Raw snapshot rows of the days that ``span`` up to ``as_of`` touches: a filter on the scan."""
+    as_of = monitor.utc(as_of)
+    return tables.raw_snapshots(spark, data_dir).where(F.col("ingestion_date").between((as_of - span).date().isoformat(), as_of.date().isoformat()))
+
+
+def recent_enriched_rows(spark: SparkSession, data_dir: str, as_of: datetime, span: timedelta) -> DataFrame:
+    """Enriched rows of the days that ``span`` up to ``as_of`` touches."""
+    return enriched_from_raw(raw_snapshots_of(spark, data_dir, as_of, span), tables.raw_candles(spark, data_dir), tables.raw_macro(spark, data_dir))
 
 
 def enriched_with_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +134,8 @@ def enriched_with_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows as the rebuild job computes them (joined grain)."""
-    return joined_grain_features(materialize(enriched_rows(spark, data_dir)))
+    snapshots = enrich.attach_macro(clean_snapshots(spark, data_dir), wide_macro(spark, data_dir))
+    return features_with_candles(snapshots, materialize(clean_candles(spark, data_dir)))
 
 
 SNAPSHOT_FEATURE_COLUMNS = (
@@ -150,19 +194,11 @@ def raw_snapshots_since(spark: SparkSession, data_dir: str, since: datetime) ->
 
 def feature_rows_since(spark: SparkSession, data_dir: str, since: datetime) -> DataFrame:
     """Joined-grain feature rows, exact for rows stamped at or after ``since``."""
-    enriched = enriched_from_raw(
-        raw_snapshots_since(spark, data_dir, since), tables.raw_candles(spark, data_dir), tables.raw_macro(spark, data_dir)
-    )
-    return joined_grain_features(materialize(enriched))
+    clean = conform.clean_snapshots(raw_snapshots_since(spark, data_dir, since))
+    return features_with_candles(enrich.attach_macro(clean, wide_macro(spark, data_dir)), materialize(clean_candles(spark, data_dir)))
 
 
 def snapshot_indicators_since(spark: SparkSession, data_dir: str, since: datetime) -> DataFrame:
     """Snapshot-grain indicators (no macro), exact for rows stamped at or after ``since``."""
     clean = conform.clean_snapshots(raw_snapshots_since(spark, data_dir, since))
     return indicators.add_indicators(materialize(clean), rate_col=None)
-
-
-def snapshot_features_since(spark: SparkSession, data_dir: str, since: datetime) -> DataFrame:
-    """Snapshot-grain serving rows, exact for rows stamped at or after ``since``."""
-    clean = conform.clean_snapshots(raw_snapshots_since(spark, data_dir, since))
-    return snapshot_features_from(clean, wide_macro(spark, data_dir))

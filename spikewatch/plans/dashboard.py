@@ -13,15 +13,16 @@ not the length of the history.
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikewatch import session
 from spikewatch.functions.codes import AMBER_RATIO, RED_RATIO
-from spikewatch.operators import indicators, monitor
-from spikewatch.plans import common
+from spikewatch.operators import conform, indicators, monitor
+from spikewatch.plans import common, jobs
 from spikewatch.plans.oracle_sql import FEATURES_CTE, SNAPSHOT_FEATURES_CTE, window
 from spikewatch.sources import sinks
 
@@ -33,7 +34,7 @@ def price_history(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 
     Reads no indicator, so it reads the enriched rows the features are built on.
     """
-    return monitor.price_history(common.enriched_rows(spark, data_dir), as_of)
+    return monitor.price_history(common.recent_enriched_rows(spark, data_dir, as_of, monitor.DAY), as_of)
 
 
 PRICE_HISTORY_SQL = f"""
@@ -65,7 +66,7 @@ SPIKE_HEATMAP_SQL = _heatmap_sql(
 
 def spike_heatmap_latest(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Per coin and symbol, the ratio of its latest snapshot within 1, 4 and 24 hours."""
-    return monitor.spike_heatmap_latest(common.snapshot_features_since(spark, data_dir, as_of - monitor.DAY), as_of)
+    return monitor.spike_heatmap_latest(common.snapshot_indicators_since(spark, data_dir, as_of - monitor.DAY), as_of)
 
 
 SPIKE_HEATMAP_LATEST_SQL = _heatmap_sql(
@@ -77,7 +78,8 @@ SPIKE_HEATMAP_LATEST_SQL = _heatmap_sql(
 
 def dominance_trend(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Hourly mean dominance of bitcoin and ethereum over 7 days (joined-grain rows)."""
-    return monitor.dominance_trend(common.enriched_with_dominance(spark, data_dir), as_of)
+    rows = common.recent_enriched_rows(spark, data_dir, as_of, monitor.WEEK)
+    return monitor.dominance_trend(indicators.add_mcap_dominance(rows), as_of)
 
 
 def dominance_trend_snapshot_grain(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -85,7 +87,8 @@ def dominance_trend_snapshot_grain(spark: SparkSession, data_dir: str, as_of: da
 
     Reads no indicator but the batch share, so only that one is computed.
     """
-    shares = indicators.add_mcap_dominance(common.clean_snapshots(spark, data_dir))
+    snapshots = conform.clean_snapshots(common.raw_snapshots_of(spark, data_dir, as_of, monitor.WEEK))
+    shares = indicators.add_mcap_dominance(snapshots)
     return monitor.dominance_trend(shares, as_of)
 
 
@@ -130,7 +133,7 @@ LIMIT 100"""
 
 def alert_severity_feed(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every amber or red snapshot of the last 24 hours, graded, without a row limit."""
-    return monitor.alert_severity_feed(common.snapshot_features_since(spark, data_dir, as_of - monitor.DAY), as_of)
+    return monitor.alert_severity_feed(common.snapshot_indicators_since(spark, data_dir, as_of - monitor.DAY), as_of)
 
 
 ALERT_SEVERITY_FEED_SQL = f"""
@@ -142,7 +145,7 @@ FROM snapshot_features WHERE vol_spike_ratio > {AMBER_RATIO} AND {window("24 HOU
 
 def daily_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest: per UTC day, alerts, red alerts and distinct alerting coins."""
-    return monitor.daily_alert_counts(common.snapshot_features(spark, data_dir))
+    return monitor.daily_alert_counts(common.snapshot_indicators(spark, data_dir))
 
 
 DAILY_ALERT_COUNTS_SQL = f"""
@@ -154,7 +157,21 @@ SELECT CAST(ingested_at AS DATE) AS day,
 FROM snapshot_features GROUP BY 1 ORDER BY 1"""
 
 
-DATASETS = ("price_tracker", "volume_spikes", "mcap_dominance", "spike_alerts")
+#: The four panels of the dashboard, each a function of feature rows and a moment.
+PANELS = {
+    "price_tracker": monitor.price_history,
+    "volume_spikes": monitor.spike_heatmap,
+    "mcap_dominance": monitor.dominance_trend,
+    "spike_alerts": partial(monitor.spike_alerts, rounded=True),
+}
+
+
+def stored_panel(spark: SparkSession, lake: jobs.Lake, name: str, as_of: datetime | None = None) -> DataFrame:
+    """One of the ``PANELS`` over the feature table stored in ``lake``, as of now unless a moment is given.
+
+    Only the days that the panel shows are read.
+    """
+    return PANELS[name](jobs.read_features(spark, lake), as_of or datetime.now(timezone.utc))
 
 
 def publish_datasets(spark: SparkSession, features: DataFrame, out_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -162,16 +179,10 @@ def publish_datasets(spark: SparkSession, features: DataFrame, out_dir: str, as_
 
     All four read the same feature rows.  Each dataset replaces its table.
     """
-    built = {
-        "price_tracker": monitor.price_history(features, as_of),
-        "volume_spikes": monitor.spike_heatmap(features, as_of),
-        "mcap_dominance": monitor.dominance_trend(features, as_of),
-        "spike_alerts": monitor.spike_alerts(features, as_of, rounded=True),
-    }
     sizes = []
-    for name in DATASETS:
+    for name, panel in PANELS.items():
         path = os.path.join(out_dir, name)
-        sinks.replace(built[name], path, partition=None)
+        sinks.replace(panel(features, as_of), path, partition=None)
         sizes.append((name, sinks.read(spark, path).count()))
     return spark.createDataFrame(sizes, "dataset string, rows bigint")
 

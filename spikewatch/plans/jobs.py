@@ -186,6 +186,16 @@ def _read_raw(rows: DataFrame, path: str) -> DataFrame:
     return sinks.read(rows.sparkSession, path, rows.schema)
 
 
+def appended_rows(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """The rows that ingests appended for a raw ``table`` at ``path``."""
+    made, responses = {
+        "market_snapshots": (snapshot_rows, "market_pages"),
+        "price_candles": (candle_rows, "candle_responses"),
+        "macro_observations": (macro_rows, "macro_responses"),
+    }[table]
+    return _read_raw(made(spark.createDataFrame([], schemas.RAW_TABLES[responses])), path)
+
+
 def ingest_market_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all landed market pages into a fresh lake; return the appended rows."""
     lake = fresh_lake(spark, "ingest-pages")
@@ -373,12 +383,10 @@ def _affected_features(spark: SparkSession, enriched: DataFrame, starts: DataFra
     recent = with_start.where(
         (day >= F.lit(first_day - timedelta(days=indicators.REACH_DAYS))) & (day >= F.date_sub("_d0", indicators.REACH_DAYS))
     )
-    newest_first = Window.partitionBy("coin_id").orderBy(
-        F.col("ingested_at").desc(), F.col("open_time").desc_nulls_last()
-    )
+    newest_first = Window.partitionBy("coin_id").orderBy(F.col("ingested_at").desc())
     earlier = (
         with_start.where(day < F.date_sub("_d0", indicators.REACH_DAYS))
-        .withColumn("_r", F.row_number().over(newest_first))
+        .withColumn("_r", F.dense_rank().over(newest_first))
         .where(F.col("_r") <= indicators.REACH_ROWS)
         .drop("_r")
     )

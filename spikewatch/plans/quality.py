@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spikewatch.operators import approx, conform
 from spikewatch.operators import quality as q
 from spikewatch.plans import common, jobs
-from spikewatch.plans.oracle_sql import ENRICHED_CTE, FEATURES_CTE
+from spikewatch.plans.oracle_sql import FEATURES_CTE
 from spikewatch.sources import tables
 
 
@@ -19,20 +19,19 @@ def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             "candles": tables.raw_candles(spark, data_dir),
             "macro": tables.raw_macro(spark, data_dir),
             "enriched": common.enriched_rows(spark, data_dir),
-            # Feature rows are the enriched rows one to one.
-            "features": common.enriched_with_dominance(spark, data_dir),
+            "features": common.feature_rows(spark, data_dir),
         }
     )
 
 
 CHECK_ROW_COUNTS_SQL = f"""
-WITH {ENRICHED_CTE},
+WITH {FEATURES_CTE},
 c AS (
   SELECT 'rows_snapshots' AS "check", (SELECT count(*) FROM market_snapshots) AS n
   UNION ALL SELECT 'rows_candles', (SELECT count(*) FROM price_candles)
   UNION ALL SELECT 'rows_macro', (SELECT count(*) FROM macro_observations)
   UNION ALL SELECT 'rows_enriched', (SELECT count(*) FROM enriched)
-  UNION ALL SELECT 'rows_features', (SELECT count(*) FROM enriched))
+  UNION ALL SELECT 'rows_features', (SELECT count(*) FROM features))
 SELECT "check", CAST(n AS DOUBLE) AS observed, n > 0 AS passed FROM c"""
 
 

@@ -112,8 +112,17 @@ MACRO_RESPONSES = T.StructType(
     ]
 )
 
+PAGE_LANDINGS = T.StructType(
+    [
+        T.StructField("landing_id", L),
+        T.StructField("ingested_at", S),
+        T.StructField("landed_at", T.TimestampType()),
+    ]
+)
+
 RAW_TABLES = {
     "market_snapshots": RAW_SNAPSHOTS,
+    "page_landings": PAGE_LANDINGS,
     "price_candles": RAW_CANDLES,
     "macro_observations": RAW_MACRO,
     "market_pages": MARKET_PAGES,

@@ -8,14 +8,15 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("market_snapshots", "price_candles", "macro_observations", "market_pages", "candle_responses", "macro_responses")
+TABLES = ("market_snapshots", "page_landings", "price_candles", "macro_observations", "market_pages", "candle_responses", "macro_responses")
 
 
-def duck(data_dir: str, sql: str) -> pd.DataFrame:
+def duck(data_dir: str, sql: str, files: dict[str, str] | None = None) -> pd.DataFrame:
+    """The result over the tables of ``data_dir``; ``files`` names others to take some of them from."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t + '.parquet')}')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{(files or {}).get(t, os.path.join(data_dir, t + '.parquet'))}')")
     return con.execute(sql).df()
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
+from spikewatch.operators import indicators
 from spikewatch.operators.indicators import add_indicators
 
 T0 = datetime(2026, 1, 15, tzinfo=timezone.utc)
@@ -193,3 +194,32 @@ def test_ratios_stay_the_same_for_volumes_of_any_size(spark):
     rows = [("a", timedelta(hours=7 * i), 1.0, rnd.uniform(1, 1000), 1.0, None) for i in range(200)]
     huge = [(c, at, p, v * 1e20, m, r) for c, at, p, v, m, r in rows]
     assert col(run(spark, huge), "vol_spike_ratio") == pytest.approx(col(run(spark, rows), "vol_spike_ratio"), rel=1e-12)
+
+
+def test_busy_coins_get_shorter_slices(spark, monkeypatch):
+    """No slice holds a busy coin's day, quiet coins keep theirs whole, and the results stay the same."""
+    monkeypatch.setattr(indicators, "SLICE_ROWS", 30)
+    rnd = random.Random(11)
+    rows = [("busy", timedelta(seconds=97 * i), rnd.uniform(1, 9), rnd.uniform(0, 1e6), 1.0, None) for i in range(1500)]
+    rows += [("quiet", timedelta(hours=5 * i), rnd.uniform(1, 9), rnd.uniform(0, 1e6), 1.0, 4.0 + i % 3) for i in range(20)]
+    df = frame(spark, rows)
+    sliced = indicators._with_slices(df, None).groupBy("coin_id", "_slice").count().groupBy("coin_id").agg(F.max("count").alias("most"), F.count("*").alias("slices"))
+    found = {r["coin_id"]: (r["most"], r["slices"]) for r in sliced.collect()}
+    assert found["busy"][0] <= 2 * 30 and found["quiet"] == (5, 4)
+    got, want = (x.orderBy("coin_id", "ingested_at").select(*brute.NAMES).collect() for x in (add_indicators(df), brute.indicators(df)))
+    assert len(got) == len(rows)
+    for a, b in zip(got, want):
+        assert list(a) == [None if x is None else pytest.approx(x, rel=1e-9, abs=1e-9) for x in b]
+
+
+def test_weighted_rows_equal_repeated_ones(spark):
+    """A row that stands for several has the indicators of the first of them."""
+    rnd = random.Random(12)
+    made = [("a", T0 + i * 3 * H, rnd.uniform(1, 9), rnd.uniform(0, 1e6), rnd.uniform(1, 9), None, rnd.choice([1, 1, 2, 5, 16])) for i in range(120)]
+    df = spark.createDataFrame(made, SCHEMA + ", times int")
+    repeated = df.select("*", F.explode(F.expr("sequence(1, times)")).alias("nth"))
+    want = brute.indicators(repeated, order=[F.col("nth")]).where("nth = 1").orderBy("ingested_at").select(*brute.NAMES).collect()
+    got = add_indicators(df, weight="times").orderBy("ingested_at").select(*brute.NAMES).collect()
+    # A single coin makes up its whole batch, repeated or not: its share is 100 over its repeats.
+    for a, b in zip(got, want, strict=True):
+        assert list(a) == [None if x is None else pytest.approx(x, rel=1e-9, abs=1e-9) for x in b]

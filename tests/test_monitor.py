@@ -46,7 +46,7 @@ def test_lookback_bounds(spark):
             ("d", "d", -timedelta(seconds=1), 1.0, 0.0, 1.0, 1.0, None)]
     got = sorted(r.coin_id for r in monitor.lookback(feats(spark, rows), AS_OF).collect())
     assert got == ["a", "c"]
-    pruned = sorted(r.coin_id for r in monitor.lookback(feats(spark, rows), AS_OF, prune_dates=True).collect())
+    pruned = sorted(r.coin_id for r in monitor.lookback(feats(spark, rows), AS_OF).collect())
     assert pruned == got
 
 

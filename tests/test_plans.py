@@ -40,17 +40,17 @@ def test_row_windows_never_partition_by_coin_alone(spark, tiny_dir):
     # per-slice table is windowed per coin.
     assert "windowspecdefinition(coin_id#" in p
     ranked = [line for line in p.splitlines() if "Window [" in line and "row_number()" in line]
-    assert ranked and all(re.search(r"\], \[coin_id#\d+, _s#\d+L?\], \[", line) for line in ranked)
+    assert ranked and all(re.search(r"\], \[coin_id#\d+, _slice#\d+L?\], \[", line) for line in ranked)
 
 
 def test_lookback_prunes_day_partitions(spark, tiny_dir):
     lake = jobs.Lake(run_folder(spark, "prune"))
     sinks.replace(common.clean_snapshots(spark, tiny_dir), lake.enriched)
     table = sinks.read(spark, lake.enriched)
-    p = plan(monitor.lookback(table, common.DEFAULT_AS_OF, prune_dates=True))
+    p = plan(monitor.lookback(table, common.DEFAULT_AS_OF))
     assert "PartitionFilters: [isnotnull(ingestion_date" in p and "ingestion_date#" in p
     assert table.select("ingestion_date").distinct().count() > 2
-    kept = monitor.lookback(table, common.DEFAULT_AS_OF, prune_dates=True).select("ingestion_date").distinct().count()
+    kept = monitor.lookback(table, common.DEFAULT_AS_OF).select("ingestion_date").distinct().count()
     assert kept <= 2
 
 
