@@ -10,10 +10,9 @@ each micro-batch:
    after it;
 3. recomputes the spike ratio of the affected coins from the store, reading
    only the days that the affected frames can reach (partition pruning);
-4. rewrites the affected day partitions of the alert table: alerts of
-   affected (coin, day) pairs are replaced by the recomputed ones, and alerts
-   that no longer hold are kept as withdrawn (``active = false``), so a day
-   partition never has to be deleted.
+4. adds a new revision of every alert that appeared, changed or no longer
+   holds (``active = false``).  Alerts of other coins and days aren't touched,
+   and a batch that is done again after a stop finds nothing left to change.
 
 Readers take ``active_alerts``.
 """
@@ -30,7 +29,10 @@ from spikewatch.functions.codes import AMBER_RATIO, RED_RATIO
 from spikewatch.functions.stamps import parse_instant, utc_date
 from spikewatch.operators import conform, indicators
 from spikewatch.sources import sinks
+from spikewatch.streaming import revisions
 
+ALERT_SCHEMA = "coin_id string, symbol string, ingested_at timestamp, current_price double, total_volume double, vol_spike_ratio double, severity string, active boolean, ingestion_date date"
+ALERT_KEY = ("coin_id", "ingested_at")
 ALERT_COLUMNS = ("coin_id", "symbol", "ingested_at", "current_price", "total_volume", "vol_spike_ratio", "severity")
 REACH_DAYS = indicators.RATIO_WINDOW_SECONDS // 86_400
 
@@ -72,21 +74,14 @@ def process_batch(spark: SparkSession, batch: DataFrame, store_path: str, alerts
     bounds = affected.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     store = sinks.read(spark, store_path, batch.schema)
     fresh = recompute_alerts(store, affected, bounds["lo"], bounds["hi"])
-    days = affected.select(F.col("day").alias("ingestion_date")).distinct()
-    if sinks.exists(spark, alerts_path):
-        old = sinks.read(spark, alerts_path).join(days, "ingestion_date", "left_semi")
-        touched = affected.withColumnRenamed("day", "ingestion_date")
-        kept = old.join(touched, ["coin_id", "ingestion_date"], "left_anti")
-        withdrawn = (
-            old.join(touched, ["coin_id", "ingestion_date"], "left_semi")
-            .join(fresh.select("coin_id", "ingested_at"), ["coin_id", "ingested_at"], "left_anti")
-            .withColumn("active", F.lit(False))
-        )
-        rows = kept.unionByName(withdrawn).unionByName(fresh)
-    else:
-        rows = fresh
-    # The alert table is read above and rewritten below: materialize first.
-    sinks.replace_partitions(_materialize(rows), alerts_path)
+    # The alerts that the affected coins and days had so far; the days bound what is read.
+    stored = revisions.newest(spark, alerts_path, ALERT_KEY, ALERT_SCHEMA).where("active")
+    stored = stored.where(F.col("ingestion_date").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+    stored = stored.join(affected.withColumnRenamed("day", "ingestion_date"), ["coin_id", "ingestion_date"], "left_semi").select(*fresh.columns)
+    withdrawn = stored.join(fresh, list(ALERT_KEY), "left_anti").withColumn("active", F.lit(False))
+    # The table is read above and added to below: settle the changes first.
+    changes = _materialize(fresh.exceptAll(stored).unionByName(withdrawn))
+    revisions.append(changes, alerts_path)
 
 
 def start_spike_alerts(
@@ -102,4 +97,5 @@ def start_spike_alerts(
 
 
 def active_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    return sinks.read(spark, alerts_path).where("active").select(*ALERT_COLUMNS)
+    """The alerts that hold now."""
+    return revisions.newest(spark, alerts_path, ALERT_KEY, ALERT_SCHEMA).where("active").select(*ALERT_COLUMNS)

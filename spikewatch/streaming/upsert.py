@@ -4,11 +4,9 @@ The survivor of each candle key is a streaming aggregation
 (``max(struct(fetch stamp, values...))`` per ``(symbol, open_time)``), so
 Spark's checkpointed state store holds the current revision of every key and
 late or replayed fetches can only win when they really are newer.  Each
-micro-batch then replaces the clean table with the state's full result.
+micro-batch adds only the candles that it changed, as new revisions.
 
-Size bound: the table holds one row per (mapped pair, hourly candle), i.e.
-``len(PAIR_TO_COIN) * 24`` rows per day of history whatever the data volume,
-so rewriting it per micro-batch is cheap and makes every batch idempotent.
+Readers take ``clean_candles``.
 """
 
 from __future__ import annotations
@@ -19,8 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spikewatch.functions.codes import PAIR_TO_COIN, lookup
 from spikewatch.functions.stamps import nan_to_null, parse_day, parse_instant
-from spikewatch.sources import sinks
+from spikewatch.streaming import revisions
 
+CANDLE_SCHEMA = "coin_id string, symbol string, open_time bigint, open double, high double, low double, close double, volume double, num_trades bigint, ingestion_date date"
 VALUES = ("open", "high", "low", "close", "volume", "num_trades")
 
 
@@ -51,17 +50,19 @@ def clean_candle_state(raw_stream: DataFrame, pairs: dict[str, str] = PAIR_TO_CO
 def start_clean_candle_upsert(
     spark: SparkSession, raw_stream: DataFrame, table: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Maintain ``table`` (partitioned by ingestion_date) as the clean hourly candles."""
-
-    def step(batch: DataFrame, _epoch: int) -> None:
-        sinks.replace(batch, table)
+    """Maintain ``table`` (partitioned by ingestion_date) as the revisions of the clean hourly candles."""
 
     w = (
         clean_candle_state(raw_stream)
         .writeStream.queryName("clean_candles_upsert")
-        .outputMode("complete")
-        .foreachBatch(step)
+        .outputMode("update")
+        .foreachBatch(lambda batch, _epoch: revisions.append(batch, table))
         .option("checkpointLocation", checkpoint)
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
+
+
+def clean_candles(spark: SparkSession, table: str) -> DataFrame:
+    """The latest revision of every candle."""
+    return revisions.newest(spark, table, ["symbol", "open_time"], CANDLE_SCHEMA)

@@ -8,14 +8,16 @@ from __future__ import annotations
 import os
 import time
 
+import pytest
 from conftest import run_folder
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from spikewatch import schemas
 from spikewatch.operators import conform, indicators
 from spikewatch.plans import jobs
 from spikewatch.sources import sinks, tables
-from spikewatch.streaming import alerts, ingest, upsert
+from spikewatch.streaming import alerts, ingest, revisions, runs, upsert
 
 
 def scratch(spark, name):
@@ -48,12 +50,12 @@ def test_upsert_ignores_older_and_volumeless_fetches(spark):
     land(mk([candle("BTCUSDT", 0, 9.0, 4.0, "2026-01-01T00:10:00+00:00"),
              candle("BTCUSDT", 0, 8.0, None, "2026-01-03T00:10:00+00:00")]), folder)
     run()
-    rows = sinks.read(spark, table).collect()
+    rows = upsert.clean_candles(spark, table).collect()
     assert [(r.close, str(r.ingestion_date)) for r in rows] == [(10.0, "2026-01-02")]
     # A newer fetch with volume moves the candle to its day.
     land(mk([candle("BTCUSDT", 0, 11.0, 6.0, "2026-01-04T00:10:00+00:00")]), folder)
     run()
-    rows = sinks.read(spark, table).collect()
+    rows = upsert.clean_candles(spark, table).collect()
     assert [(r.close, str(r.ingestion_date)) for r in rows] == [(11.0, "2026-01-04")]
 
 
@@ -89,3 +91,26 @@ def test_alerts_follow_late_pages(spark, tiny_dir):
     feats = indicators.add_indicators(conform.clean_snapshots(raw), rate_col=None)
     want = sorted((r.coin_id, r.ingested_at, round(r.vol_spike_ratio, 9)) for r in feats.where("vol_spike_ratio > 2.5").collect())
     assert got == want
+
+
+def test_a_stop_while_alerts_are_written_loses_nothing(spark, tiny_dir, monkeypatch):
+    root = scratch(spark, "stopped-alerts")
+    folder, store, table, ckpt = (os.path.join(root, x) for x in ("in", "store", "alerts", "ckpt"))
+    raw = tables.raw_snapshots(spark, tiny_dir)
+
+    def run():
+        stream = spark.readStream.schema(schemas.RAW_SNAPSHOTS).parquet(folder)
+        alerts.start_spike_alerts(spark, stream, store, table, ckpt, available_now=True).awaitTermination()
+
+    land(raw.where(F.xxhash64("id") % 2 == 0), folder)
+    run()
+    before = sorted(map(tuple, alerts.active_alerts(spark, table).collect()))
+    land(raw.where(F.xxhash64("id") % 2 != 0), folder)
+    with monkeypatch.context() as m:
+        m.setattr(revisions, "append", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(StreamingQueryException):
+            run()
+    assert before and sorted(map(tuple, alerts.active_alerts(spark, table).collect())) == before
+    run()
+    want = runs.stream_spike_alerts(spark, tiny_dir).collect()
+    assert sorted(map(tuple, alerts.active_alerts(spark, table).collect())) == sorted(map(tuple, want))
