@@ -34,9 +34,10 @@ def feature_rows(snapshot_rows: DataFrame, candles: DataFrame) -> DataFrame:
     """Snapshot rows with the four model features.
 
     ``candles`` are clean hourly candles; their size is bounded by the pair
-    map (pairs x hours of history), so they are broadcast.
+    map (pairs x hours of history), so they are broadcast.  A snapshot is given
+    the last hour that had closed by then, as its own hour's volume isn't known yet.
     """
-    hour_ms = F.floor(F.unix_seconds("ingested_at") / 3600) * 3_600_000
+    hour_ms = (F.floor(F.unix_seconds("ingested_at") / 3600) - 1) * 3_600_000
     c = candles.select("coin_id", F.col("open_time").alias("_hour"), F.log1p(F.greatest(F.col("volume"), F.lit(0.0))).alias("log_candle"))
     ratio = F.col("vol_spike_ratio")
     return (

@@ -12,19 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from spikewatch import schemas
+from spikewatch.sources import sinks
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     path = os.path.join(data_dir, f"{name}.parquet")
-    if os.path.exists(path) or "://" in data_dir:
-        return path
     # Tables written by the jobs are plain folders named after the table.
-    return os.path.join(data_dir, name)
+    return path if sinks.exists(spark, path) else os.path.join(data_dir, name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one known table of a data folder with its declared schema."""
-    return spark.read.schema(schemas.RAW_TABLES[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(schemas.RAW_TABLES[name]).parquet(table_path(spark, data_dir, name))
 
 
 def raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

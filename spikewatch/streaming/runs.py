@@ -23,7 +23,7 @@ FILES_PER_BATCH = 100
 
 def _table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # A table may be one file, while Spark takes the path of a stream for a folder, unless it is a pattern.
-    path = tables.table_path(data_dir, name)
+    path = tables.table_path(spark, data_dir, name)
     return ingest.read_landing(spark, f"{path[:-1]}[{path[-1]}]", schemas.RAW_TABLES[name], FILES_PER_BATCH)
 
 
