@@ -16,27 +16,27 @@ from spikewatch.llm import boundary_bpe, frames, pieces, quality_votes, repeated
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that the quality rules, weighed together, find good."""
+    """Keep documents that the quality rules, weighed together, find good; null and empty texts go."""
     return quality_votes.keep_good(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80 % of its five-word shingles."""
+    """Keep the first document of each group that shares 80 % of its five-word shingles, and all without words."""
     return shingle_join.keep_one_of_each(docs, size=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 50 bytes or more that an earlier document has."""
+    """Cut passages of 50 bytes or more that an earlier document has; null and empty texts stay as they are."""
     return repeated_passages.remove_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take documents until every source has its share of the words; some are taken twice."""
+    """Take documents until every source has its share of the words; some are taken twice. Texts without words add nothing to it and may come along."""
     return source_mix.mix_documents(docs)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document, and the bytes that they decode to."""
+    """Token ids of each document, and the bytes that they decode to; a null text counts as empty."""
     return boundary_bpe.encode_documents(docs, pieces.read_bytes(pieces.tokenizer_path("byte_bpe_multi_50k.tiktoken")))
 
 
