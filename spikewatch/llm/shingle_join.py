@@ -9,6 +9,12 @@ as pairs, which are far rarer than either.  Sets that meet in the index and
 have like sketches form candidate clusters, and every cluster is then verified
 on the whole sets.
 
+A short sketch says little about a large set.  So large sets are halved, by
+ranges of shingle hashes, until parts of similar sets may differ in LIKE
+shingles at most.  What two sets lack is spread over their parts, so at least
+one part lacks no more than its share: it is enough to index and sketch each
+part for that share, and no similar pair is lost.
+
 A class of frequent shingles can always lose one without a pair, so a prefix is
 complete when its rare shingles, and those of each class but one, outnumber the
 shingles that a similar set may lack.
@@ -39,10 +45,14 @@ COLUMNS = 8192
 
 #: A sketch has a bit for each of so many ranges of hashes, drawn from the
 #: smallest shingle of the range.  A shingle that only one of two sets has
-#: changes one bit at most, half of the time.  Sets at the threshold thus differ
-#: in about 10 bits; more than UNLIKE happens to one such pair in 10 ** 8.
+#: changes one bit at most.  Unlike sets differ in about half of the bits.
 SKETCH_BITS = 128
-UNLIKE = 32
+#: Shingles that may differ between parts of similar sets.
+LIKE = 32
+#: Low bits of a signature that tell how often its set was halved.
+HALVINGS = np.uint64(31)
+#: Signatures that one task should hold at once.
+ENTRIES = 1 << 20
 
 _ENTRY = np.dtype([("signature", "<u8"), ("key", "<i8"), ("n", "<u4"), ("low", "<u8"), ("high", "<u8")])
 
@@ -105,37 +115,72 @@ def _pairs(shingles: np.ndarray, need: int, classes: int) -> np.ndarray:
     return np.concatenate(found) if found else shingles[:0]
 
 
-def signatures(bounds: np.ndarray, values: np.ndarray, frequent: np.ndarray, times: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """``(set, signature)``: similar sets have a signature in common.
+def _halvings(n: np.ndarray, percent: int) -> np.ndarray:
+    """How often a set of ``n`` shingles, the larger of two similar ones, is halved."""
+    share = 2 * (100 - percent) * n // ((100 + percent) * (LIKE + 1))
+    return np.frexp(share.astype(float))[1]
+
+
+def _parts(bounds: np.ndarray, values: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """Sets cut into parts by hash: ``(set, halvings, range, bounds, values)``.
+
+    A set whose larger partners are halved more often comes in both forms.
+    """
+    n = np.diff(bounds)
+    own, larger = _halvings(n, percent), _halvings(100 * n // percent, percent)
+    forms = [(np.arange(len(n)), own)]
+    for more in range(1, int((larger - own).max(initial=0)) + 1):
+        also = np.flatnonzero(larger >= own + more)
+        forms.append((also, own[also] + more))
+    chosen, halved = (np.concatenate(x) for x in zip(*forms))
+    of = np.repeat(np.arange(len(chosen)), n[chosen])
+    first = np.concatenate([[0], np.cumsum(n[chosen])])
+    values = values[np.arange(len(of)) - first[of] + bounds[chosen][of]]
+    part = np.concatenate([[0], np.cumsum(1 << halved)])
+    # A shift by 64 is undefined, so the one bit that always goes is shifted on its own.
+    place = part[of] + ((values >> np.uint64(1)) >> (63 - halved[of]).astype(np.uint64)).astype(np.int64)
+    owner = np.repeat(np.arange(len(chosen)), 1 << halved)
+    return chosen[owner], halved[owner], np.arange(len(owner)) - part[owner], np.searchsorted(place, np.arange(len(owner) + 1)), values
+
+
+def signatures(bounds: np.ndarray, values: np.ndarray, frequent: np.ndarray, times: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(set, signature, sketch)``: similar sets have a signature in common, with sketches that are like.
 
     ``frequent`` holds the frequent shingles in ascending order and ``times``
     how often each occurs; the join is complete whatever they are.
     """
-    n = np.diff(bounds)
-    need = (100 - percent) * n // 100 + 1
+    whole = np.diff(bounds)
+    of, halved, place, bounds, values = _parts(bounds, values, percent)
+    n, whole = np.diff(bounds), whole[of]
+    # Similar sets differ in (100 - p) / p of either's shingles at most, and a part in its share of them.
+    lack = np.minimum((100 - percent) * whole // percent >> halved, LIKE)
+    need = np.minimum(lack, (100 - percent) * whole // 100) + 1
     at = np.minimum(np.searchsorted(frequent, values), max(len(frequent) - 1, 0))
     often = frequent[at] == values if len(frequent) else np.zeros(len(values), bool)
     rare = np.concatenate([[0], np.cumsum(~often)])
     owner = np.repeat(np.arange(len(n)), n)
     single = ~often & (rare[1:] - rare[bounds[:-1]][owner] <= need[owner])
-    sets, found = [owner[single]], [values[single]]
+    # Parts so small that similar ones may share too little are indexed by their place; hashing hardly ever makes any.
+    small = np.flatnonzero((halved > 0) & (7 * n <= 9 * lack + 8))
+    parts, found = [owner[single], small], [values[single], mix(place[small].astype(np.uint64) + _TAG)]
     short = need - (rare[bounds[1:]] - rare[bounds[:-1]])
     for k in np.flatnonzero((short > 0) & (n > 1)).tolist():
         part = slice(bounds[k], bounds[k + 1])
         chosen = values[part][often[part]]
         chosen = chosen[np.lexsort((chosen, times[at[part][often[part]]]))]
-        # Classes grow with the size of the sets; a similar set may lie in the next range of sizes.
-        for scale in {int(percent * n[k] // 100).bit_length(), int(n[k]).bit_length(), int(n[k] * 100 // percent).bit_length()}:
+        # Classes grow with the size of the parts; a similar part may lie in another range of sizes.
+        for scale in range(int(max(n[k] - lack[k], 0)).bit_length(), int(n[k] + lack[k]).bit_length() + 1):
             pairs = _pairs(chosen, int(short[k]), max(1, (1 << scale) >> 4))
-            sets.append(np.full(len(pairs), k))
+            parts.append(np.full(len(pairs), k))
             found.append(pairs)
-    return np.concatenate(sets), np.concatenate(found)
+    part, signature = np.concatenate(parts), np.concatenate(found)
+    return of[part], signature & ~HALVINGS | halved[part].astype(np.uint64), _sketches(bounds, values, halved)[part]
 
 
-def _sketches(bounds: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Two 64-bit words for each set."""
+def _sketches(bounds: np.ndarray, values: np.ndarray, halved: np.ndarray) -> np.ndarray:
+    """Two 64-bit words for each part of a set."""
     owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    place = owner * SKETCH_BITS + (values >> np.uint64(57)).astype(np.int64)
+    place = owner * SKETCH_BITS + ((values << halved[owner].astype(np.uint64)) >> np.uint64(57)).astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]])[: len(place)])
     bits = np.zeros((len(bounds) - 1) * SKETCH_BITS, np.uint8)
     bits[place[first]] = (mix(values[first]) & np.uint64(1)).astype(np.uint8)
@@ -157,7 +202,7 @@ def _alike(entry: np.ndarray, run: np.ndarray, percent: int) -> tuple[np.ndarray
         differ = np.bitwise_count(a["low"] ^ b["low"]).astype(np.int64) + np.bitwise_count(a["high"] ^ b["high"])
         # At the threshold the sets lack (100 - p) / (100 + p) of their shingles in common.
         lacking = (100 - percent) * (a["n"].astype(np.int64) + b["n"]) // (100 + percent)
-        like = active[differ <= np.minimum(lacking, UNLIKE)]
+        like = active[differ <= lacking >> (a["signature"] & HALVINGS).astype(np.int64)]
         links.append((like, like + step))
         if step & 15 == 0:
             root = components.forest_roots(*(np.concatenate(x) for x in zip((root, np.arange(len(root))), *links)), len(root))
@@ -168,19 +213,23 @@ def _alike(entry: np.ndarray, run: np.ndarray, percent: int) -> tuple[np.ndarray
     return tuple(np.concatenate(x) for x in zip((root, np.arange(len(root))), *links))
 
 
-def _candidates(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, times: np.ndarray) -> DataFrame:
-    """Links that connect all sets of about equal size with a common signature and like sketches."""
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _candidates(docs: DataFrame, size: int, percent: int, frequent: np.ndarray, times: np.ndarray, total: int) -> DataFrame:
+    """Links that connect all sets of about equal size with a common signature and like sketches.
+
+    ``total`` is the size of all sets together, which the number of signatures follows.
+    """
+    expected = total * (100 - percent) // percent
+    buckets = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), expected // ENTRIES)
 
     def index(batch: pa.RecordBatch) -> Iterator[dict]:
         for rows in slices(batch, most=8 << 20):
             parts = []
             for few in slices(rows):
                 bounds, values, key = _sets(few, size)
-                own, signature = signatures(bounds, values, frequent, times, percent)
-                entry, sketch = np.empty(len(own), _ENTRY), _sketches(bounds, values)
+                own, signature, sketch = signatures(bounds, values, frequent, times, percent)
+                entry = np.empty(len(own), _ENTRY)
                 entry["signature"], entry["key"], entry["n"] = signature, key[own], np.diff(bounds)[own]
-                entry["low"], entry["high"] = sketch[own].T
+                entry["low"], entry["high"] = sketch.T
                 parts.append(entry)
             entry = np.concatenate(parts)
             bucket = (mix(entry["signature"]) % np.uint64(buckets)).astype(np.int32)
@@ -282,7 +331,7 @@ def group_similar(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LEA
     frequent = frequent.where(F.col("times") >= FREQUENT * total / 2).toPandas()
     shingles = frequent["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(shingles)
-    met = components.components(_candidates(docs.select("text"), size, percent, shingles[order], frequent["times"].to_numpy(np.int64)[order]))
+    met = components.components(_candidates(docs.select("text"), size, percent, shingles[order], frequent["times"].to_numpy(np.int64)[order], total))
 
     # One document stands for all that have the same set.
     classes = frames.written(sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key")), "shingle-classes")

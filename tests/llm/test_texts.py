@@ -56,17 +56,36 @@ def test_groups_equal_brute_force(docs, rows):
     assert sorted((last(r[0]), r[1], last(r[2])) for r in shingle_join.group_similar(docs).collect()) == want
 
 
-def test_similar_sets_share_a_signature_whatever_is_frequent():
-    rng = np.random.default_rng(5)
-    for n in [2, 3, 7, 20, 147, 900]:
-        for share in (0.0, 0.5, 1.0):
-            a = np.unique(rng.integers(1, 1 << 62, n).astype(np.uint64))
-            b = np.sort(a[: max(1, -(-85 * len(a) // 100))])
-            frequent = np.sort(rng.choice(a, int(share * len(a)), replace=False))
-            bounds = np.array([0, len(a), len(a) + len(b)])
-            own, found = shingle_join.signatures(bounds, np.concatenate([a, b]), frequent, rng.integers(9, 99, len(frequent)), 85)
-            if 100 * len(b) >= 85 * len(a) and len(b) > 1:
-                assert set(found[own == 0]) & set(found[own == 1]), (n, share)
+@pytest.mark.parametrize("percent", [80, 85])
+@pytest.mark.parametrize("n", [2, 3, 7, 20, 147, 230, 900, 6000])
+def test_similar_sets_meet_whatever_is_frequent(n, percent):
+    rng = np.random.default_rng(n)
+    for share in (0.0, 0.5, 1.0):
+        for swapped in (False, True):  # shingles replaced, or only left out
+            a = np.unique(rng.integers(0, 1 << 64, n, dtype=np.uint64))
+            gone = (100 - percent) * n // (100 + percent) if swapped else (100 - percent) * n // 100
+            b = np.sort(np.append(rng.permutation(a)[gone:], rng.integers(0, 1 << 64, gone * swapped, dtype=np.uint64)))
+            common = len(np.intersect1d(a, b))
+            assert 100 * common >= percent * (len(a) + len(b) - common)
+            frequent = np.sort(rng.choice(a, int(share * n), replace=False))
+            bounds = np.array([0, n, n + len(b)])
+            own, found, sketch = shingle_join.signatures(bounds, np.concatenate([a, b]), frequent, rng.integers(9, 99, len(frequent)), percent)
+            entry = np.zeros(len(own), shingle_join._ENTRY)
+            entry["signature"], entry["key"], entry["n"], entry["low"], entry["high"] = found, own, np.diff(bounds)[own], *sketch.T
+            entry = np.unique(entry[np.argsort(found)])
+            left, right = shingle_join._alike(entry, np.unique(entry["signature"], return_inverse=True)[1], percent)
+            assert (entry["key"][left] != entry["key"][right]).any(), (share, swapped)
+
+
+def test_long_texts_at_the_threshold_are_linked_and_others_are_not(spark):
+    rng = np.random.default_rng(3)
+    words = [f"w{k}" for k in rng.integers(0, 1 << 40, 9000)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[: 2 + 85 * 8997 // 100 + 2])), (3, " ".join(words[:7600]))]
+    found = spark.createDataFrame(rows, "doc_id bigint, text string").transform(shingle_join.group_similar)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == {1: (8997, 1), 2: (7648, 1), 3: (7597, 1)}
+    apart = [(1, rows[0][1]), (2, " ".join(words[: 85 * 8997 // 100 + 3]))]
+    found = spark.createDataFrame(apart, "doc_id bigint, text string").transform(shingle_join.group_similar)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 2}
 
 
 def test_repeats_equal_brute_force(docs, rows):
