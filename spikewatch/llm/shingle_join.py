@@ -194,15 +194,19 @@ def _alike(entry: np.ndarray, run: np.ndarray, percent: int) -> tuple[np.ndarray
     """
     ends = np.searchsorted(run, run, "right")
     active, links, root = np.arange(len(entry)), [], np.arange(len(entry))
+    low, high, n = entry["low"].copy(), entry["high"].copy(), entry["n"].astype(np.int64)
+    halved = (entry["signature"] & HALVINGS).astype(np.int64)
     for step in range(1, len(entry)):
         active = active[active + step < ends[active]]
         if not len(active):
             break
-        a, b = entry[active], entry[active + step]
-        differ = np.bitwise_count(a["low"] ^ b["low"]).astype(np.int64) + np.bitwise_count(a["high"] ^ b["high"])
+        other = active + step
+        differ = np.bitwise_count(low[active] ^ low[other]) + np.bitwise_count(high[active] ^ high[other])
+        near = differ <= LIKE
+        like, other = active[near], other[near]
         # At the threshold the sets lack (100 - p) / (100 + p) of their shingles in common.
-        lacking = (100 - percent) * (a["n"].astype(np.int64) + b["n"]) // (100 + percent)
-        like = active[differ <= lacking >> (a["signature"] & HALVINGS).astype(np.int64)]
+        lacking = (100 - percent) * (n[like] + n[other]) // (100 + percent) >> halved[like]
+        like = like[differ[near] <= lacking]
         links.append((like, like + step))
         if step & 15 == 0:
             root = components.forest_roots(*(np.concatenate(x) for x in zip((root, np.arange(len(root))), *links)), len(root))
