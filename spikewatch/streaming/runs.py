@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spikewatch import schemas, session
 from spikewatch.plans import jobs
-from spikewatch.plans.oracle_sql import SNAPSHOT_INDICATORS_CTE
+from spikewatch.plans.oracle_sql import CLEAN_SNAPSHOTS_CTE, SNAPSHOT_INDICATORS_CTE
 from spikewatch.sources import tables
-from spikewatch.streaming import alerts, ingest, upsert
+from spikewatch.streaming import alerts, coin_days, ingest, upsert
 
 #: Files of a table that one micro-batch takes in at most.
 FILES_PER_BATCH = 100
@@ -62,3 +62,19 @@ WITH {SNAPSHOT_INDICATORS_CTE}
 SELECT coin_id, symbol, ingested_at, current_price, total_volume, vol_spike_ratio,
        CASE WHEN vol_spike_ratio > 5 THEN 'red' ELSE 'amber' END AS severity
 FROM snapshot_ind WHERE vol_spike_ratio > 2.5"""
+
+
+def stream_coin_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a summary row of every coin and day current as snapshot pages arrive; return the summaries."""
+    run = session.new_run_dir(spark, "stream-coin-days")
+    store, table, checkpoint = (os.path.join(run, x) for x in ("store", "days", "checkpoint"))
+    coin_days.start_coin_days(spark, _table_stream(spark, data_dir, "market_snapshots"), store, table, checkpoint, available_now=True).awaitTermination()
+    return coin_days.coin_days(spark, table)
+
+
+STREAM_COIN_DAYS_SQL = f"""
+WITH {CLEAN_SNAPSHOTS_CTE}
+SELECT coin_id, CAST(ingested_at AS DATE) AS day, count(*) AS snapshots, count(total_volume) AS volumes, sum(total_volume) AS volume_sum,
+       first(current_price ORDER BY ingested_at) AS open_price, max(current_price) AS high_price,
+       min(current_price) AS low_price, last(current_price ORDER BY ingested_at) AS close_price
+FROM clean_snapshots GROUP BY ALL"""

@@ -17,7 +17,7 @@ from spikewatch import schemas
 from spikewatch.operators import conform, indicators
 from spikewatch.plans import jobs
 from spikewatch.sources import sinks, tables
-from spikewatch.streaming import alerts, ingest, revisions, runs, upsert
+from spikewatch.streaming import alerts, coin_days, ingest, revisions, runs, upsert
 
 
 def scratch(spark, name):
@@ -114,3 +114,32 @@ def test_a_stop_while_alerts_are_written_loses_nothing(spark, tiny_dir, monkeypa
     run()
     want = runs.stream_spike_alerts(spark, tiny_dir).collect()
     assert sorted(map(tuple, alerts.active_alerts(spark, table).collect())) == sorted(map(tuple, want))
+
+
+def test_coin_days_follow_late_and_repeated_pages_and_stops(spark, monkeypatch):
+    root = scratch(spark, "coin-days")
+    folder, store, table, ckpt = (os.path.join(root, x) for x in ("in", "store", "days", "ckpt"))
+
+    def page(at, price, volume, symbol="a"):
+        row = {"id": "acoin", "symbol": symbol, "current_price": price, "total_volume": volume, "ingested_at": f"2026-01-{at}:00:00+00:00", "ingestion_date": f"2026-01-{at[:2]}"}
+        return tuple(row.get(c) for c in schemas.RAW_SNAPSHOTS.names)
+
+    def arrive(*rows):
+        if rows:
+            land(spark.createDataFrame(rows, schemas.RAW_SNAPSHOTS), folder)
+        stream = spark.readStream.schema(schemas.RAW_SNAPSHOTS).parquet(folder)
+        coin_days.start_coin_days(spark, stream, store, table, ckpt, available_now=True).awaitTermination()
+        return {r.day.day: tuple(r)[2:] for r in coin_days.coin_days(spark, table).collect()}
+
+    noon, night = page("05T12", 4.0, 10.0), page("06T01", 9.0, None)
+    first = arrive(noon, night)
+    assert first == {5: (1, 1, 10.0, 4.0, 4.0, 4.0, 4.0), 6: (1, 0, None, 9.0, 9.0, 9.0, 9.0)}
+    assert arrive(noon, noon) == first
+    late = page("05T08", 6.0, 1.0)
+    with monkeypatch.context() as m:
+        m.setattr(revisions, "append", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(StreamingQueryException):
+            arrive(late)
+    assert arrive() == first | {5: (2, 2, 11.0, 6.0, 6.0, 4.0, 4.0)}
+    # The same instant again under a later ticker replaces the snapshot.
+    assert arrive(page("05T12", 7.0, 2.0, "b"))[5] == (2, 2, 3.0, 6.0, 7.0, 6.0, 7.0)
