@@ -24,6 +24,8 @@ GRID = 2
 CELL = 4
 #: Rows of a cell that are compared at once.
 TILE = 1024
+#: Pairs of whole vectors that are compared at once.
+PAIRS = 1 << 16
 #: A cell with more rows is split into parts of about so many; every two parts meet in a group of their own.
 PART_ROWS = 1 << 14
 
@@ -34,19 +36,26 @@ def _rotation(size: int) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
-def _links(left: np.ndarray, right: np.ndarray, parts: list[np.ndarray], block: int, least: float, budget: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows with a cosine of ``least`` or more that no earlier block finds."""
-    cosine = left @ right.T
-    a, b = np.nonzero(cosine >= least - 1e-9)
-    exact = np.einsum("ij,ij->i", left[a], right[b])
-    keep = exact >= least
-    a, b = a[keep], b[keep]
-    first = np.full(len(a), len(parts))
-    for k in range(len(parts) - 1, -1, -1):
-        gap = left[a] @ parts[k] - right[b] @ parts[k]
-        first[np.einsum("ij,ij->i", gap, gap) <= budget] = k
-    own = first == block
-    return a[own], b[own]
+def _links(unit: np.ndarray, blocks: list[np.ndarray], left: np.ndarray, right: np.ndarray, block: int, least: float, budget: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a row of ``left`` and one of ``right`` with a cosine of ``least`` or more that no earlier block finds.
+
+    Whole vectors are compared only where the few coordinates of the block lie
+    within its budget.
+    """
+    x, y = blocks[block][left], blocks[block][right]
+    apart = np.einsum("ij,ij->i", x, x)[:, None] + np.einsum("ij,ij->i", y, y) - 2 * (x @ y.T)
+    near, found = np.flatnonzero(apart <= budget + 1e-9), []
+    for start in range(0, len(near), PAIRS):
+        i, j = np.divmod(near[start : start + PAIRS], len(right))
+        i, j = left[i], right[j]
+        keep = np.einsum("ij,ij->i", unit[i], unit[j]) >= least
+        i, j = i[keep], j[keep]
+        for k in range(block + 1):
+            gap = blocks[k][i] - blocks[k][j]
+            keep = (np.einsum("ij,ij->i", gap, gap) <= budget) == (k == block)
+            i, j = i[keep], j[keep]
+        found.append((i, j))
+    return tuple(np.concatenate(z) for z in zip((left[:0], left[:0]), *found))
 
 
 def _split_cells(placed: DataFrame, most: int) -> DataFrame:
@@ -122,13 +131,11 @@ def link_vectors(vectors: DataFrame, least: float = 0.98, blocks: int = BLOCKS,
         ids, n = cell["id"].to_numpy(), cell["n"].to_numpy()
         looks, home = (np.flatnonzero(cell[x].to_numpy()) for x in ("looks", "seen"))
         block = cell["block"][0].as_py()
-        turn = _rotation(unit.shape[1])
-        parts = [turn[:, part] for part in np.array_split(np.arange(unit.shape[1]), blocks)]
+        parts = np.array_split(unit @ _rotation(unit.shape[1]), blocks, axis=1)
         links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for i in range(0, len(looks), TILE):
             for j in range(0, len(home), TILE):
-                a, b = _links(unit[looks[i : i + TILE]], unit[home[j : j + TILE]], parts, block, least, budget)
-                a, b = looks[a + i], home[b + j]
+                a, b = _links(unit, parts, looks[i : i + TILE], home[j : j + TILE], block, least, budget)
                 other = ids[a] != ids[b]
                 a, b = a[other], b[other]
                 np.add.at(links, a, n[b])
