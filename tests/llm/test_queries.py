@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from spikewatch.llm import boundary_bpe, language_models, pieces, quality_votes, source_mix, token_counts
+from spikewatch.llm import boundary_bpe, components, language_models, pieces, quality_votes, repeated_passages, shingle_join, source_mix, token_counts, token_files, vector_links
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -45,6 +45,53 @@ def test_digests_of_encoded_documents(spark, tiny_dir, texts):
         assert r["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_groups_of_documents(spark, tiny_dir, texts):
+    ids, sets = sorted(texts), []
+    for k in ids:
+        w = WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), texts[k]["text"] or ""))
+        sets.append({tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))} if w else set())
+    alike = [(a, b) for a in range(len(ids)) for b in range(a) if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    root = components.forest_roots(*np.array(alike).T, len(ids))
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in shingle_join.document_groups(spark, tiny_dir).collect()}
+    assert alike and found == {k: (len(sets[i]), ids[root[i]]) for i, k in enumerate(ids)}
+
+
+def test_token_files_of_documents(spark, tiny_dir, texts):
+    from tokenizers import Tokenizer
+
+    direct, start, want = Tokenizer.from_file(pieces.tokenizer_path("byte_bpe_50k.json")), 0, []
+    for k in sorted(texts):
+        ids = [*direct.encode(texts[k]["text"] or "", add_special_tokens=False).ids, 0]
+        want.append((k, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
+        start += len(ids)
+    assert sorted(tuple(r)[:4] for r in token_files.token_file_digests(spark, tiny_dir).collect()) == want
+
+
+def test_repeats_of_documents(spark, tiny_dir, texts):
+    first, want = {}, {}
+    for k in sorted(texts):
+        text = (texts[k]["text"] or "").encode()
+        gone = bytearray(len(text))
+        for i in range(len(text) - 49):
+            if first.setdefault(text[i : i + 50], k) < k:
+                gone[i : i + 50] = b"\1" * 50
+        kept = bytes(c for c, g in zip(text, gone) if not g)
+        want[k] = (len(text), sum(gone), len(re.findall(b"\1+", bytes(gone))), hashlib.sha256(kept).hexdigest())
+    assert {r["doc_id"]: tuple(r)[1:5] for r in repeated_passages.document_repeats(spark, tiny_dir).collect()} == want
+
+
+def test_links_of_embeddings(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").orderBy("vec_id").collect()
+    unit = np.array([r["embedding"] for r in rows], float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    label = np.array([-1 if r["label"] is None else r["label"] for r in rows])
+    near = (unit @ unit.T >= 0.98) & (label[:, None] == label) & (label >= 0)
+    np.fill_diagonal(near, False)
+    root = components.forest_roots(*np.nonzero(near), len(rows))
+    want = {r["vec_id"]: (int(near[k].sum()), rows[root[k]]["vec_id"], bool(root[k] == k)) for k, r in enumerate(rows)}
+    assert {r["vec_id"]: tuple(r)[1:4] for r in vector_links.embedding_links(spark, f"{data_root}/sf0.1").collect()} == want
+
+
 def test_sources_are_mixed_to_their_targets(spark, tiny_dir, texts):
     sizes = defaultdict(int)
     for r in texts.values():
