@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spikewatch.functions.codes import AMBER_RATIO, RED_RATIO
 from spikewatch.functions.stamps import parse_instant, utc_date
 from spikewatch.operators import conform, indicators
+from spikewatch.plans import common
 from spikewatch.sources import sinks
 from spikewatch.streaming import revisions
 
@@ -45,9 +46,11 @@ def _materialize(df: DataFrame) -> DataFrame:
 def recompute_alerts(store: DataFrame, affected: DataFrame, lo, hi) -> DataFrame:
     """Alerts of the ``affected`` (coin_id, day) pairs, from store days ``[lo - 30 d, hi]``."""
     hist = store.where(F.col("ingestion_date").between(F.lit(lo - timedelta(days=REACH_DAYS + 1)), F.lit(hi + timedelta(days=1))))
+    # One id per coin, so a small broadcast.  A join by shuffle would put all rows of a busy coin
+    # in one task, for this and all later steps.
     coins = affected.select(F.col("coin_id").alias("id")).distinct()
-    hist = hist.join(coins, "id", "left_semi")
-    feats = indicators.add_indicators(conform.clean_snapshots(hist), rate_col=None)
+    hist = hist.join(F.broadcast(coins), "id", "left_semi")
+    feats = indicators.add_indicators(common.materialize(conform.clean_snapshots(hist)), rate_col=None)
     feats = feats.withColumn("day", utc_date("ingested_at")).join(affected, ["coin_id", "day"], "left_semi")
     return feats.where(F.col("vol_spike_ratio") > AMBER_RATIO).select(
         "coin_id",
@@ -73,7 +76,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, store_path: str, alerts
     )
     bounds = affected.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     store = sinks.read(spark, store_path, batch.schema)
-    fresh = recompute_alerts(store, affected, bounds["lo"], bounds["hi"])
+    fresh = _materialize(recompute_alerts(store, affected, bounds["lo"], bounds["hi"]))
     # The alerts that the affected coins and days had so far; the days bound what is read.
     stored = revisions.newest(spark, alerts_path, ALERT_KEY, ALERT_SCHEMA).where("active")
     stored = stored.where(F.col("ingestion_date").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))

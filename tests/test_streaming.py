@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import time
+from datetime import date
 
 import pytest
 from conftest import run_folder
@@ -143,3 +144,27 @@ def test_coin_days_follow_late_and_repeated_pages_and_stops(spark, monkeypatch):
     assert arrive() == first | {5: (2, 2, 11.0, 6.0, 6.0, 4.0, 4.0)}
     # The same instant again under a later ticker replaces the snapshot.
     assert arrive(page("05T12", 7.0, 2.0, "b"))[5] == (2, 2, 3.0, 6.0, 7.0, 6.0, 7.0)
+
+
+def test_alerts_do_not_gather_a_busy_coin_in_one_task(spark, monkeypatch):
+    """However many coins a batch touches, the rows of one aren't dealt out by its id alone."""
+    days = [f"2026-01-{d:02d}" for d in range(1, 29)]
+    # Made-up snapshots of one coin.
+    rows = [{"id": "busy", "symbol": "b", "current_price": 1.0, "total_volume": 1.0 + 99 * (d == days[-1]), "ingested_at": f"{d}T12:00:00+00:00", "ingestion_date": d} for d in days]
+    store = spark.createDataFrame([tuple(r.get(c) for c in schemas.RAW_SNAPSHOTS.names) for r in rows], schemas.RAW_SNAPSHOTS)
+    affected = spark.createDataFrame([("busy", date.fromisoformat(d)) for d in days], "coin_id string, day date")
+    plans = []
+
+    def clean(raw, real=conform.clean_snapshots):
+        plans.append(raw._jdf.queryExecution().executedPlan().toString())
+        return real(raw)
+
+    monkeypatch.setattr(conform, "clean_snapshots", clean)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = alerts.recompute_alerts(store, affected, date(2026, 1, 1), date(2026, 1, 28)).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert [(r.coin_id, r.ingested_at.day, r.severity) for r in found] == [("busy", 28, "red")]
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
