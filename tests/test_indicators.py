@@ -223,3 +223,11 @@ def test_weighted_rows_equal_repeated_ones(spark):
     # A single coin makes up its whole batch, repeated or not: its share is 100 over its repeats.
     for a, b in zip(got, want, strict=True):
         assert list(a) == [None if x is None else pytest.approx(x, rel=1e-9, abs=1e-9) for x in b]
+
+
+def test_rows_are_dealt_by_batch_before_they_carry_earlier_rows(spark):
+    rows = spark.createDataFrame([], "coin_id string, ingested_at timestamp, current_price double, total_volume double, market_cap double")
+    plan = indicators.add_indicators(rows, rate_col=None, keep=["recent"], slice_seconds=3600)._jdf.queryExecution().sparkPlan().toString()
+    # A plan shows its last step first.
+    last_window = next(line for line in plan.splitlines() if "Window [" in line)
+    assert "coin_id" in last_window.rpartition("], [")[0].rpartition("[")[2], last_window
