@@ -231,3 +231,13 @@ def test_rows_are_dealt_by_batch_before_they_carry_earlier_rows(spark):
     # A plan shows its last step first.
     last_window = next(line for line in plan.splitlines() if "Window [" in line)
     assert "coin_id" in last_window.rpartition("], [")[0].rpartition("[")[2], last_window
+
+
+def test_strengths_of_repeated_rows_are_found_once(spark):
+    recent = [(float(p), 60 * i, w) for i, (p, w) in enumerate([(5, 1), (9, 3), (4, 2), (8, 1), (7, 4), (6, 1)])]
+    schema = "recent array<struct<price: double, t: bigint, weight: bigint>>, price double, weight int"
+    rows = spark.createDataFrame([(recent, 7.5, 24), (recent, 7.5, 3), (recent, 7.5, 1), ([], 7.5, 2)], schema)
+    one_by_one = F.transform(F.sequence(F.lit(1), F.lit(13)), lambda k: indicators.relative_strength(F.col("recent"), F.col("price"), k))
+    got = rows.select(indicators.repeated_strengths(F.col("recent"), F.col("price"), F.col("weight")), one_by_one).collect()
+    assert got[0][0] == got[0][1] and got[1][0] == got[1][1][:2]
+    assert got[2][0] is None and got[3][0] == [100.0]
