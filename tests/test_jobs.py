@@ -102,3 +102,19 @@ def test_incremental_absorbs_late_rows_on_old_days(spark, tiny_dir):
     got = jobs.incremental_refresh(spark, *raw, lake)
     want = jobs.refresh_into(spark, *raw, fresh(spark))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_incremental_computes_changed_features_once(spark, tiny_dir, monkeypatch):
+    """Changed days are found and written from stored rows, not by two runs of the indicators."""
+    lake = fresh(spark)
+    raw = (tables.raw_snapshots(spark, tiny_dir), tables.raw_candles(spark, tiny_dir), tables.raw_macro(spark, tiny_dir))
+    jobs.refresh_into(spark, *[df.where(F.col("ingestion_date") < "2026-02-20") for df in raw], lake)
+    plans = []
+
+    def write(spark, new, path, real=jobs._write_changed):
+        plans.append(new._jdf.queryExecution().executedPlan().toString())
+        real(spark, new, path)
+
+    monkeypatch.setattr(jobs, "_write_changed", write)
+    jobs.incremental_refresh(spark, *raw, lake)
+    assert len(plans) == 1 and "Window" not in plans[0]
